@@ -47,7 +47,7 @@ def load_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_parameters(Tables(spark, data_dir).config)
 
 
-def employees(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_silver_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pipeline(spark, data_dir).employees
 
 
@@ -63,7 +63,7 @@ def trailing_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.trailing_activity_counts(p.activities, p.params.fenetre_activites_j)
 
 
-def gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def compute_benefits_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pipeline(spark, data_dir).gold
 
 
@@ -296,7 +296,7 @@ def check_gold_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.check_rules(Q.suite_rules("gold"), p.params, gold=p.gold)
 
 
-def quality_results(spark: SparkSession, data_dir: str, suite: str = "all", run_id: str = QUALITY_RUN_ID,
+def run_quality_suite(spark: SparkSession, data_dir: str, suite: str = "all", run_id: str = QUALITY_RUN_ID,
                     run_at: dt.datetime = RUN_AT, keep_order: bool = False) -> DataFrame:
     p = Pipeline(spark, data_dir)
     return Q.run_quality_suite(suite, p.params, run_id, run_at, employees=p.employees,
@@ -304,7 +304,7 @@ def quality_results(spark: SparkSession, data_dir: str, suite: str = "all", run_
 
 
 def quality_gate(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
-    return Q.quality_gate(quality_results(spark, data_dir, keep_order=True), fail_fast)
+    return Q.quality_gate(run_quality_suite(spark, data_dir, keep_order=True), fail_fast)
 
 
 def quality_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
