@@ -26,6 +26,9 @@ def build_session(master: str | None = None, app_name: str = "perkspark",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Top-k above a million rows becomes a distributed sort plus limit, never a
+        # per-task priority queue of the whole limit.
+        "spark.sql.execution.topKSortFallbackThreshold": "1000000",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }

@@ -59,7 +59,7 @@ def export_csv(datasets: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
     """Each dataset as UTF-8 CSV files with a header and byte-order mark, one folder each.
 
     Fields holding a delimiter, quote or line break are quoted with quotes doubled;
-    NULL is an empty field. The byte-order mark is the first character of the first
+    NULL is an empty field; values keep their leading and trailing spaces. The byte-order mark is the first character of the first
     header name, so every file of the folder starts with it. Rows keep the dataset's
     order (a sorted dataset is range-partitioned, files follow the ranges).
     """
@@ -71,6 +71,7 @@ def export_csv(datasets: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
         (out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
          .option("header", True).option("quote", '"').option("escape", '"')
          .option("emptyValue", "").option("nullValue", "").option("encoding", "UTF-8")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(f"{out_dir.rstrip('/')}/{name}"))
         counts[name] = int(obs.get.get("rows", 0) or 0)
     return counts
