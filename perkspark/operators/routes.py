@@ -83,27 +83,33 @@ def refresh_route_cache(employees: DataFrame, cache: DataFrame, routes: DataFram
 
 
 def attach_distances(employees: DataFrame, cache: DataFrame, routes: DataFrame | None,
-                     office: str | None) -> DataFrame:
+                     office: str | None, mode_col: str = "mode_deplacement",
+                     address_col: str = "adresse_domicile") -> DataFrame:
     """Add ``coords_lat``, ``coords_lng``, ``distance_bureau_km`` to every employee.
 
     A cache entry wins (its values as stored, even NULL); otherwise the provider
     table's answer; otherwise NULL. Employees that need no lookup get NULL.
+    One pass over the employees: each row carries its route key, and rows that
+    need no lookup carry a key that matches nothing and is spread by employee id,
+    so they never gather in one join partition.
     """
-    trips = commute_trips(employees, office).select("id", "adresse_hash")
-    c = cache.select("adresse_hash", F.col("distance_km").alias("c_km"),
+    mode = route_mode(F.col(mode_col))
+    addr = strip(address_col)
+    needs = mode.isin(LOOKUP_MODES) & F.col(address_col).isNotNull() & (addr != "")
+    key = F.when(needs, route_key(addr, strip(F.lit(office)), mode))
+    e = employees.withColumn("_key", F.coalesce(key, F.concat(F.lit("-"), F.col("id"))))
+    c = cache.select(F.col("adresse_hash").alias("_key"), F.col("distance_km").alias("c_km"),
                      F.col("lat_origine").alias("c_lat"), F.col("lng_origine").alias("c_lng"),
                      F.lit(True).alias("c_hit"))
-    looked = trips.join(c, "adresse_hash", "left")
+    e = e.join(c, "_key", "left")
+    hit = F.col("c_hit").isNotNull()
     if routes is not None:
-        looked = looked.join(provider_answers(routes), "adresse_hash", "left")
-        hit = F.col("c_hit").isNotNull()
-        looked = looked.select(
-            "id",
-            F.when(hit, F.col("c_lat")).otherwise(F.col("lat")).alias("coords_lat"),
-            F.when(hit, F.col("c_lng")).otherwise(F.col("lng")).alias("coords_lng"),
-            F.when(hit, F.col("c_km")).otherwise(F.col("distance_km")).alias("distance_bureau_km"))
+        a = provider_answers(routes).withColumnRenamed("adresse_hash", "_key")
+        e = e.join(a, "_key", "left")
+        lat = F.when(hit, F.col("c_lat")).otherwise(F.col("lat"))
+        lng = F.when(hit, F.col("c_lng")).otherwise(F.col("lng"))
+        km = F.when(hit, F.col("c_km")).otherwise(F.col("distance_km"))
     else:
-        looked = looked.select("id", F.col("c_lat").alias("coords_lat"),
-                               F.col("c_lng").alias("coords_lng"),
-                               F.col("c_km").alias("distance_bureau_km"))
-    return employees.join(looked, "id", "left")
+        lat, lng, km = F.col("c_lat"), F.col("c_lng"), F.col("c_km")
+    return e.select(*employees.columns, lat.alias("coords_lat"), lng.alias("coords_lng"),
+                    km.alias("distance_bureau_km"))

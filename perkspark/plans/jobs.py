@@ -55,11 +55,12 @@ def build_silver_employees_job(spark: SparkSession, data_dir: str, out_root: str
         log.log("build_silver", "SKIPPED", start, 0, metadata={"dry_run": True})
         return p.employees
     n = layers.write_layer(p.employees, f"{root}/employees")
+    written = layers.read_layer(spark, f"{root}/employees", schema=EMPLOYEES)
     if not skip_lookups:
-        cache = _refresh_cache(p.employees, p.tables.gmaps_cache, p.tables.routes, p.params.adresse_bureau, run_at)
+        cache = _refresh_cache(written, p.tables.gmaps_cache, p.tables.routes, p.params.adresse_bureau, run_at)
         layers.write_layer(cache, f"{root}/gmaps_cache")
     log.log("build_silver", "SUCCESS", start, n, metadata={"skip_lookups": skip_lookups})
-    return layers.read_layer(spark, f"{root}/employees", schema=EMPLOYEES)
+    return written
 
 
 def refresh_route_cache_job(spark: SparkSession, data_dir: str, out_root: str | None = None,
