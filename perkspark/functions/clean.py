@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from perkspark.functions.memo import column_memo
+
 # Leading and trailing white space, Unicode-aware (Spark's trim only strips spaces).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # Sign, digits, optional fraction, optional exponent.
@@ -67,41 +69,46 @@ def _map(d: dict) -> Column:
     return F.create_map(*[F.lit(x) for kv in d.items() for x in kv])
 
 
+@column_memo
 def strip(c) -> Column:
     """Remove leading and trailing white space of any kind."""
     return F.regexp_replace(_c(c), _EDGE_SPACE, "")
 
 
+@column_memo
 def is_null_token(c) -> Column:
     """True for NULL or a cell that means empty: blank, nan, none, nat in any case."""
     t = strip(c)
     return _c(c).isNull() | F.lower(t).isin(NULL_TOKENS)
 
 
+@column_memo
 def null_if_token(c) -> Column:
     """The value unchanged, or NULL when it is a null token."""
     return F.when(~is_null_token(c), _c(c))
 
 
+@column_memo
 def stripped_or_null(c) -> Column:
     """The trimmed value, or NULL when it is a null token."""
-    return F.when(~is_null_token(c), strip(c))
+    t = strip(c)
+    return F.when(~F.lower(t).isin(NULL_TOKENS), t)
 
 
-def normalize_id(c) -> Column:
-    """Employee number: numeric text becomes its integer part as text, other text is trimmed.
+# The ``*_text`` forms take a column already trimmed with null tokens removed
+# (``stripped_or_null``). Jobs compute that column once in one projection and
+# normalise from it in the next, so each cell is trimmed once per row.
 
-    ``'010000749'``, ``'10000749.0'`` and ``'1.0000749E+07'`` all give ``'10000749'``.
-    """
-    t = stripped_or_null(c)
-    as_int = F.when(t.rlike(NUMBER_PATTERN),
-                    t.try_cast("double").try_cast("bigint").cast("string"))
+@column_memo
+def id_from_text(t) -> Column:
+    t = _c(t)
+    as_int = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double").try_cast("bigint").cast("string"))
     return F.coalesce(as_int, t)
 
 
-def normalize_date(c) -> Column:
-    """A date from a day serial (1000 < n < 100000) or the first matching layout, else NULL."""
-    t = stripped_or_null(c)
+@column_memo
+def date_from_text(t) -> Column:
+    t = _c(t)
     num = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
     serial = F.when((num > 1000) & (num < 100000),
                     F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(num).cast("int")))
@@ -109,32 +116,70 @@ def normalize_date(c) -> Column:
     return F.when(num.isNotNull(), serial).otherwise(F.coalesce(*parsed))
 
 
-def normalize_amount(c) -> Column:
-    """A plain decimal number rounded half-up to 2 places as decimal(12,2), else NULL."""
-    t = stripped_or_null(c)
+@column_memo
+def amount_from_text(t) -> Column:
+    t = _c(t)
     exact = F.when(t.rlike(PLAIN_DECIMAL_PATTERN), t.try_cast("decimal(38,18)"))
     return F.round(exact, 2).try_cast("decimal(12,2)")
 
 
-def normalize_day_count(c) -> Column:
-    """The text before the first '.' as an integer, else NULL (``'25.5'`` gives 25)."""
-    t = stripped_or_null(c)
-    return F.substring_index(t, ".", 1).try_cast("int")
+@column_memo
+def day_count_from_text(t) -> Column:
+    return F.substring_index(_c(t), ".", 1).try_cast("int")
 
 
-def normalize_commute_mode(c) -> Column:
-    """One of the four commute codes, or NULL for an unknown spelling."""
-    t = stripped_or_null(c)
-    return F.try_element_at(_map(COMMUTE_MODES), F.lower(t))
+@column_memo
+def commute_mode_from_text(t) -> Column:
+    return F.try_element_at(_map(COMMUTE_MODES), F.lower(_c(t)))
 
 
+@column_memo
 def capitalize(c) -> Column:
     """First character upper case, the rest lower case (not word by word)."""
     t = _c(c)
     return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
 
 
+@column_memo
+def sport_from_text(t) -> Column:
+    t = _c(t)
+    return F.coalesce(F.try_element_at(_map(SPORT_SPELLINGS), F.lower(t)), capitalize(t))
+
+
+@column_memo
+def normalize_id(c) -> Column:
+    """Employee number: numeric text becomes its integer part as text, other text is trimmed.
+
+    ``'010000749'``, ``'10000749.0'`` and ``'1.0000749E+07'`` all give ``'10000749'``.
+    """
+    return id_from_text(stripped_or_null(c))
+
+
+@column_memo
+def normalize_date(c) -> Column:
+    """A date from a day serial (1000 < n < 100000) or the first matching layout, else NULL."""
+    return date_from_text(stripped_or_null(c))
+
+
+@column_memo
+def normalize_amount(c) -> Column:
+    """A plain decimal number rounded half-up to 2 places as decimal(12,2), else NULL."""
+    return amount_from_text(stripped_or_null(c))
+
+
+@column_memo
+def normalize_day_count(c) -> Column:
+    """The text before the first '.' as an integer, else NULL (``'25.5'`` gives 25)."""
+    return day_count_from_text(stripped_or_null(c))
+
+
+@column_memo
+def normalize_commute_mode(c) -> Column:
+    """One of the four commute codes, or NULL for an unknown spelling."""
+    return commute_mode_from_text(stripped_or_null(c))
+
+
+@column_memo
 def normalize_sport(c) -> Column:
     """Corrected sport name: known spellings from the map, other text capitalised."""
-    t = stripped_or_null(c)
-    return F.coalesce(F.try_element_at(_map(SPORT_SPELLINGS), F.lower(t)), capitalize(t))
+    return sport_from_text(stripped_or_null(c))

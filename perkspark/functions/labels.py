@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from perkspark.functions.memo import column_memo
+
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -38,6 +40,7 @@ WELLBEING_BANDS = [
 EM_DASH = "—"
 
 
+@column_memo
 def mode_label(c) -> Column:
     m = F.create_map(*[F.lit(x) for kv in MODE_LABELS.items() for x in kv])
     return F.coalesce(F.try_element_at(m, _c(c)), _c(c))
@@ -52,12 +55,14 @@ def band(c, bands) -> Column:
     return expr.otherwise(F.lit(bands[-1][1]))
 
 
+@column_memo
 def km_one_place(distance_m) -> Column:
     """Metres as kilometres rounded half-up to one decimal, as text with a point."""
     km = F.round(_c(distance_m).cast("decimal(24,4)") / F.lit(1000), 1)
     return km.cast("decimal(24,1)").cast("string")
 
 
+@column_memo
 def distance_label(distance_m) -> Column:
     """``'10,8 km'``; empty when the distance is missing or not positive."""
     d = _c(distance_m)
@@ -65,6 +70,7 @@ def distance_label(distance_m) -> Column:
         F.concat(F.regexp_replace(km_one_place(d), r"\.", ","), F.lit(" km")))
 
 
+@column_memo
 def duration_label(duree_s) -> Column:
     """``'46 min'``, ``'1h'``, ``'1h 05min'``; ``'?'`` when missing or not positive."""
     s = _c(duree_s)
@@ -77,6 +83,7 @@ def duration_label(duree_s) -> Column:
                                 F.lit("min"))))
 
 
+@column_memo
 def feed_distance(distance_m) -> Column:
     """``'10.8 km'`` as the activity feed prints it; a dash when missing or zero."""
     d = _c(distance_m)
@@ -84,6 +91,7 @@ def feed_distance(distance_m) -> Column:
         F.concat(km_one_place(d), F.lit(" km")))
 
 
+@column_memo
 def feed_duration(duree_s) -> Column:
     """``'46min'``, ``'1h05'``, ``'1h00'``; a dash when missing or zero."""
     s = _c(duree_s)
@@ -94,15 +102,18 @@ def feed_duration(duree_s) -> Column:
             .otherwise(F.concat(h.cast("string"), F.lit("h"), F.lpad(r.cast("string"), 2, "0"))))
 
 
+@column_memo
 def month_start(ts) -> Column:
     return F.trunc(_c(ts).cast("date"), "month")
 
 
+@column_memo
 def month_label(d) -> Column:
     """English three-letter month and year: ``'Mar 2025'``."""
     return F.date_format(_c(d), "MMM yyyy")
 
 
+@column_memo
 def quarter_label(d) -> Column:
     """``'T1 2025'``."""
     return F.concat(F.lit("T"), F.quarter(_c(d)).cast("string"), F.lit(" "), F.year(_c(d)).cast("string"))

@@ -40,44 +40,72 @@ def in_window(window_days: int) -> F.Column:
 
 def trailing_activity_counts(activities: DataFrame, window_days: int,
                              anchor: dt.datetime | None = None) -> DataFrame:
-    """Per employee_id (exact text) with at least one activity in the window: the count."""
-    acts = with_anchor(unique_activities(activities, "employee_id", "date_debut"), anchor)
+    """Per employee_id (exact text) with at least one activity in the window: the count.
+
+    Copies of an activity share its start, so the anchor is taken over the raw rows
+    and the window filter runs before the distinct-id count (a hash aggregate on
+    (employee, id), combined map-side).
+    """
+    acts = with_anchor(activities.select("id", "employee_id", "date_debut"), anchor)
     return (acts.where(in_window(window_days))
             .groupBy("employee_id")
-            .agg(F.count(F.lit(1)).alias("nb_activites_12m"), F.max("date_ref").alias("date_ref")))
+            .agg(F.count_distinct("id").alias("nb_activites_12m"), F.max("date_ref").alias("date_ref")))
 
 
-def compute_benefits(employees: DataFrame, activities: DataFrame, params: Params,
-                     run_date: dt.date, created_at: dt.datetime,
-                     anchor: dt.datetime | None = None, counts: DataFrame | None = None) -> DataFrame:
-    """One gold row per employee: commute bonus and wellbeing days.
+BENEFIT_COLUMNS = ["montant_prime", "eligible_jours_be", "nb_activites_12m", "nb_jours_bienetre", "date_calcul",
+                   "params_version", "created_at"]
 
-    The activity counts are aggregated before the join, so the join sees one row per
-    employee on both sides; activities of unknown employees add nothing.
-    ``counts`` may hold precomputed ``(employee_id, nb_activites_12m)``.
+
+def benefit_rows(employees: DataFrame, activities: DataFrame, params: Params, run_date: dt.date,
+                 created_at: dt.datetime, anchor: dt.datetime | None = None,
+                 counts: DataFrame | None = None) -> DataFrame:
+    """Every employee column plus its gold columns, in one join with the activity counts.
+
+    Reports that need both the benefit and the employee read this frame, so the
+    employees table is built and joined once per plan.
     """
     if counts is None:
         counts = trailing_activity_counts(activities, params.fenetre_activites_j, anchor)
-    counts = counts.select(F.col("employee_id").alias("_eid"), "nb_activites_12m")
-    emp = employees.select("id", "salaire_brut", "eligible_prime")
-    j = emp.join(counts, emp["id"] == counts["_eid"], "left")
-    n = F.coalesce(F.col("nb_activites_12m"), F.lit(0)).cast("int")
+    counts = counts.select(F.col("employee_id").alias("_eid"), F.col("nb_activites_12m").alias("_n"))
+    j = employees.join(counts, employees["id"] == counts["_eid"], "left")
+    n = F.coalesce(F.col("_n"), F.lit(0)).cast("int")
     rate = F.lit(params.taux_prime).cast("decimal(6,4)")
     bonus = F.when(F.col("eligible_prime") & F.col("salaire_brut").isNotNull(),
                    F.round(F.col("salaire_brut") * rate, 2)).otherwise(F.lit(0))
     be = n >= F.lit(params.min_activites_be)
-    out = j.select(
+    return j.select(
+        *employees.columns,
         F.col("id").alias("employee_id"),
         bonus.cast("decimal(12,2)").alias("montant_prime"),
-        F.col("eligible_prime"),
         be.alias("eligible_jours_be"),
         n.alias("nb_activites_12m"),
         F.when(be, F.lit(params.nb_jours_bienetre)).otherwise(F.lit(0)).cast("int").alias("nb_jours_bienetre"),
         F.lit(run_date).cast("date").alias("date_calcul"),
         F.lit(params.params_version).alias("params_version"),
-        F.lit(created_at).cast("timestamp_ntz").alias("created_at"),
-    )
-    return out.select([F.col(f.name).cast(f.dataType) for f in GOLD.fields])
+        F.lit(created_at).cast("timestamp_ntz").alias("created_at"))
+
+
+def gold_columns(benefits: DataFrame) -> DataFrame:
+    return benefits.select([F.col(f.name).cast(f.dataType) for f in GOLD.fields])
+
+
+def compute_benefits(employees: DataFrame, activities: DataFrame, params: Params,
+                     run_date: dt.date, created_at: dt.datetime,
+                     anchor: dt.datetime | None = None, counts: DataFrame | None = None) -> DataFrame:
+    """One gold row per employee: commute bonus and wellbeing days.
+
+    The activity counts are aggregated before the join, so the join sees one row per
+    employee on both sides; activities of unknown employees add nothing.
+    ``counts`` may hold precomputed ``(employee_id, nb_activites_12m)``.
+    """
+    emp = employees.select("id", "salaire_brut", "eligible_prime")
+    return gold_columns(benefit_rows(emp, activities, params, run_date, created_at, anchor, counts))
+
+
+def join_gold_employees(gold: DataFrame, employees: DataFrame) -> DataFrame:
+    """Stored gold rows with their employee's columns (the gold eligibility wins)."""
+    e = employees.drop("eligible_prime")
+    return gold.join(e, gold["employee_id"] == e["id"], "inner")
 
 
 def eligibility_by_month_end(employees: DataFrame, activities: DataFrame, params: Params,

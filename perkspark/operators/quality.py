@@ -230,3 +230,11 @@ def failed_rows(rules, params: Params, employees=None, activities=None, gold=Non
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def persist_quality_results(results: DataFrame, history_path: str) -> int:
+    """Append a suite's results (both counts kept) to the quality history table."""
+    from perkspark.sources.layers import write_layer
+    cols = ["run_id", "suite_name", "regle", "table_cible", "colonne", "resultat", "severite", "detail",
+            "run_at", "nb_total", "nb_echecs"]
+    return write_layer(results.select(cols), history_path, mode="append")

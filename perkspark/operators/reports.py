@@ -37,17 +37,12 @@ def _ranked(df: DataFrame, order: list, k: int) -> DataFrame:
     return top.withColumn("rang", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def gold_with_employees(gold: DataFrame, employees: DataFrame, how: str = "inner") -> DataFrame:
-    e = employees.withColumnRenamed("eligible_prime", "emp_eligible_prime")
-    return gold.join(e, gold["employee_id"] == e["id"], how)
+# Reports over "benefits" rows: gold columns plus the employee's columns, one row per
+# gold row (see gold.benefit_rows and gold.join_gold_employees).
 
-
-# ---------------------------------------------------------------- benefits by unit
-
-def bu_overview(gold: DataFrame, employees: DataFrame) -> DataFrame:
-    j = gold_with_employees(gold, employees.select("id", "bu"))
+def bu_overview(benefits: DataFrame) -> DataFrame:
     elig = F.col("eligible_prime")
-    return (j.groupBy("bu")
+    return (benefits.groupBy("bu")
             .agg(F.count(F.lit(1)).alias("nb_salaries"),
                  count_true(elig).alias("nb_eligible_prime"),
                  _sum_dec("montant_prime").alias("cout_prime_euros"),
@@ -60,9 +55,14 @@ def bu_overview(gold: DataFrame, employees: DataFrame) -> DataFrame:
 
 
 def bu_coverage(employees: DataFrame, gold: DataFrame) -> DataFrame:
+    """Every employee, with or without a gold row, per unit."""
     g = gold.select("employee_id", "eligible_prime", "eligible_jours_be", "montant_prime")
     j = employees.select("id", "bu").join(g, employees["id"] == g["employee_id"], "left")
-    return (j.groupBy("bu")
+    return coverage_from(j)
+
+
+def coverage_from(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("bu")
             .agg(F.count(F.lit(1)).alias("nb_salaries"),
                  count_true(F.col("eligible_prime")).alias("nb_eligible_prime"),
                  _sum_dec("montant_prime").alias("total_primes"),
@@ -70,12 +70,9 @@ def bu_coverage(employees: DataFrame, gold: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_last("bu")))
 
 
-def bonus_detail(gold: DataFrame, employees: DataFrame) -> DataFrame:
-    e = employees.select("id", "nom", "prenom", "bu", "type_contrat", "mode_deplacement",
-                         "distance_bureau_km", "salaire_brut")
-    j = gold.join(e, gold["employee_id"] == e["id"], "inner")
-    return (j.select(
-        F.col("id").alias("id_salarie"), "nom", "prenom", "bu", "type_contrat", "mode_deplacement",
+def bonus_detail(benefits: DataFrame) -> DataFrame:
+    return (benefits.select(
+        F.col("employee_id").alias("id_salarie"), "nom", "prenom", "bu", "type_contrat", "mode_deplacement",
         L.mode_label("mode_deplacement").alias("mode_label"),
         F.round(F.col("distance_bureau_km").cast("decimal(24,6)"), 2).cast("decimal(12,2)").alias("distance_bureau_km"),
         "salaire_brut", "eligible_prime",
@@ -84,11 +81,9 @@ def bonus_detail(gold: DataFrame, employees: DataFrame) -> DataFrame:
         .orderBy(F.desc_nulls_last("montant_prime_euros"), F.asc_nulls_last("nom"), "id_salarie"))
 
 
-def wellbeing_detail(gold: DataFrame, employees: DataFrame) -> DataFrame:
-    e = employees.select("id", "nom", "prenom", "bu", "sport_declare")
-    j = gold.join(e, gold["employee_id"] == e["id"], "inner")
-    return (j.select(
-        F.col("id").alias("id_salarie"), "nom", "prenom", "bu", "sport_declare", "nb_activites_12m",
+def wellbeing_detail(benefits: DataFrame) -> DataFrame:
+    return (benefits.select(
+        F.col("employee_id").alias("id_salarie"), "nom", "prenom", "bu", "sport_declare", "nb_activites_12m",
         "eligible_jours_be", F.col("nb_jours_bienetre").alias("nb_jours_be"),
         L.band("nb_activites_12m", L.WELLBEING_BANDS).alias("tranche_activite"),
         (F.col("nb_activites_12m") >= 15).alias("depasse_seuil_15"), "params_version")
@@ -146,13 +141,12 @@ def benefit_measures(detail: DataFrame, dims: list[str] | None = None) -> DataFr
         .cast("decimal(12,2)").alias("cout_par_eligible"))
 
 
-def bonus_diagnosis(gold: DataFrame, employees: DataFrame) -> DataFrame:
-    j = gold_with_employees(gold, employees.select("id", "salaire_brut"))
+def bonus_diagnosis(benefits: DataFrame) -> DataFrame:
     elig = F.col("eligible_prime")
-    a = j.agg(count_true(elig).alias("nb_eligible"),
-              count_true(elig & F.col("salaire_brut").isNull()).alias("nb_eligible_salaire_null"),
-              count_true(F.col("montant_prime") > 0).alias("nb_prime_positive"),
-              _sum_dec("montant_prime").alias("total_primes"))
+    a = benefits.agg(count_true(elig).alias("nb_eligible"),
+                     count_true(elig & F.col("salaire_brut").isNull()).alias("nb_eligible_salaire_null"),
+                     count_true(F.col("montant_prime") > 0).alias("nb_prime_positive"),
+                     _sum_dec("montant_prime").alias("total_primes"))
     return a.withColumn("diagnostic",
                         F.when(F.col("nb_prime_positive") > 0, "ok")
                         .when(F.col("nb_eligible") == 0, "aucun_eligible")
@@ -214,13 +208,15 @@ def rate_threshold_what_if(employees: DataFrame, rates=None, walk_limits=None, b
 
 # ---------------------------------------------------------------- employees
 
-def commute_breakdown(employees: DataFrame) -> DataFrame:
-    return (employees.groupBy("mode_deplacement")
+def commute_breakdown(employees: DataFrame, dims: list[str] | None = None) -> DataFrame:
+    """Per commute mode (or any ``dims``, e.g. mode and eligibility): headcount, eligible, unknown salaries."""
+    dims = dims or ["mode_deplacement"]
+    return (employees.groupBy(*dims)
             .agg(F.count(F.lit(1)).alias("nb_salaries"),
                  count_true(F.col("eligible_prime")).alias("nb_eligible_prime"),
                  F.count_if(F.col("salaire_brut").isNull()).alias("nb_salaire_null"),
                  _mean("distance_bureau_km", 2, "decimal(12,2)").alias("distance_moy_km"))
-            .orderBy(F.desc("nb_salaries"), F.asc_nulls_last("mode_deplacement")))
+            .orderBy(F.desc("nb_salaries"), *[F.asc_nulls_last(d) for d in dims]))
 
 
 def declared_sport_counts(employees: DataFrame) -> DataFrame:
@@ -317,15 +313,16 @@ def monthly_from_groups(groups: DataFrame, employees: DataFrame) -> DataFrame:
         .orderBy("mois", "sport", "id_salarie", F.asc_nulls_last("source")))
 
 
-def activity_measures(monthly: DataFrame) -> DataFrame:
+def activity_measures(monthly: DataFrame, dims: list | None = None) -> DataFrame:
+    """Roll the monthly dataset up by ``dims`` (default sport and quarter label ``trimestre``)."""
     n = F.col("nb_activites")
-    return (monthly.groupBy("sport", L.quarter_label("mois").alias("trimestre"))
+    dims = dims or ["sport", L.quarter_label("mois").alias("trimestre")]
+    return (monthly.groupBy(*dims)
             .agg(F.sum(n).cast("bigint").alias("nb_activites"),
                  F.sum(F.when(F.col("source") == "generator", n)).cast("bigint").alias("nb_generees"),
                  F.sum(F.when(F.col("source") == "manual", n)).cast("bigint").alias("nb_manuelles"),
                  F.sum("distance_tot_km").cast("decimal(22,2)").alias("distance_tot_km"),
-                 _mean("distance_moy_km", 2, "decimal(12,2)").alias("distance_moy_km"))
-            .orderBy("sport", "trimestre"))
+                 _mean("distance_moy_km", 2, "decimal(12,2)").alias("distance_moy_km")))
 
 
 def measured_sport_stats(activities: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkspark.functions import clean as C
+from perkspark.functions.memo import column_memo
 from perkspark.operators.params import Params
 from perkspark.operators.routes import attach_distances
 from perkspark.schemas import EMPLOYEE_COLUMNS, EMPLOYEES
@@ -19,24 +20,39 @@ def clean_hr_rows(raw_rh: DataFrame) -> DataFrame:
     """Every raw HR row normalised: number, dates, salary, leave days, commute mode.
 
     Null tokens become NULL in every column; the other text columns stay as given.
+    Cells are trimmed once in a first projection and normalised from that column.
     """
-    return raw_rh.select(
-        F.col("id").alias("raw_id"),
-        C.normalize_id("id_salarie").alias("id"),
-        C.null_if_token("nom").alias("nom"),
-        C.null_if_token("prenom").alias("prenom"),
-        C.normalize_date("date_naissance").alias("date_naissance"),
-        C.null_if_token("bu").alias("bu"),
-        C.normalize_date("date_embauche").alias("date_embauche"),
-        C.normalize_amount("salaire_brut").alias("salaire_brut"),
-        C.null_if_token("type_contrat").alias("type_contrat"),
-        C.normalize_day_count("nb_jours_cp").alias("nb_jours_cp"),
-        C.null_if_token("adresse_domicile").alias("adresse_domicile"),
-        C.normalize_commute_mode("mode_deplacement").alias("mode_deplacement"),
-        C.null_if_token("source_file").alias("source_file"),
+    parsed = ["id_salarie", "date_naissance", "date_embauche", "salaire_brut", "nb_jours_cp", "mode_deplacement"]
+    t = raw_rh.select(F.col("id").alias("raw_id"), *HR_TEXT_COLUMNS,
+                      *[C.stripped_or_null(c).alias(f"_t_{c}") for c in parsed + HR_TEXT_COLUMNS])
+    kept = {c: F.when(F.col(f"_t_{c}").isNotNull(), F.col(c)) for c in HR_TEXT_COLUMNS}
+    return t.select(
+        "raw_id",
+        C.id_from_text("_t_id_salarie").alias("id"),
+        kept["nom"].alias("nom"),
+        kept["prenom"].alias("prenom"),
+        C.date_from_text("_t_date_naissance").alias("date_naissance"),
+        kept["bu"].alias("bu"),
+        C.date_from_text("_t_date_embauche").alias("date_embauche"),
+        C.amount_from_text("_t_salaire_brut").alias("salaire_brut"),
+        kept["type_contrat"].alias("type_contrat"),
+        C.day_count_from_text("_t_nb_jours_cp").alias("nb_jours_cp"),
+        kept["adresse_domicile"].alias("adresse_domicile"),
+        C.commute_mode_from_text("_t_mode_deplacement").alias("mode_deplacement"),
+        kept["source_file"].alias("source_file"),
     )
 
 
+def _declarations(raw_sport: DataFrame) -> DataFrame:
+    """Non-blank declarations with the cleaned employee number (trimmed once)."""
+    t = raw_sport.select("id", "pratique_sport", C.stripped_or_null("id_salarie").alias("_t_id"),
+                         C.stripped_or_null("pratique_sport").alias("_t_sport"))
+    return (t.where(F.col("_t_sport").isNotNull())
+            .select(C.id_from_text("_t_id").alias("emp_id"), F.col("id").alias("raw_id"), "pratique_sport",
+                    "_t_sport")
+            .where(F.col("emp_id").isNotNull()))
+
+
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """The row with the highest ``order_col`` per ``key``.
 
@@ -52,14 +68,9 @@ def latest_sport_declaration(raw_sport: DataFrame) -> DataFrame:
 
     Blank answers are dropped before ranking, so a later blank never erases a sport.
     """
-    decl = (raw_sport
-            .where(~C.is_null_token("pratique_sport"))
-            .select(C.normalize_id("id_salarie").alias("id"), F.col("id").alias("raw_id"),
-                    "pratique_sport")
-            .where(F.col("id").isNotNull()))
+    decl = _declarations(raw_sport).withColumnRenamed("emp_id", "id")
     return (latest_per_key(decl, "id", "raw_id")
-            .select("id", "raw_id", "pratique_sport",
-                    C.normalize_sport("pratique_sport").alias("sport_declare")))
+            .select("id", "raw_id", "pratique_sport", C.sport_from_text("_t_sport").alias("sport_declare")))
 
 
 def athlete_roster(raw_sport: DataFrame, raw_rh: DataFrame) -> DataFrame:
@@ -67,18 +78,17 @@ def athlete_roster(raw_sport: DataFrame, raw_rh: DataFrame) -> DataFrame:
 
     No deduplication: the generator's input, one roster row per pair.
     """
-    decl = (raw_sport.where(~C.is_null_token("pratique_sport"))
-            .select(C.normalize_id("id_salarie").alias("id_salarie"),
-                    C.strip("pratique_sport").alias("sport_type"),
-                    F.col("id").alias("sport_row_id"))
-            .where(F.col("id_salarie").isNotNull()))
-    hr = (raw_rh.select(C.normalize_id("id_salarie").alias("rh_id"), "nom", "prenom",
-                        F.col("id").alias("rh_row_id"))
+    decl = _declarations(raw_sport).select(F.col("emp_id").alias("id_salarie"),
+                                           C.strip("pratique_sport").alias("sport_type"),
+                                           F.col("raw_id").alias("sport_row_id"))
+    hr = (raw_rh.select(C.stripped_or_null("id_salarie").alias("_t"), "nom", "prenom", F.col("id").alias("rh_row_id"))
+          .select(C.id_from_text("_t").alias("rh_id"), "nom", "prenom", "rh_row_id")
           .where(F.col("rh_id").isNotNull()))
     return (decl.join(hr, decl["id_salarie"] == hr["rh_id"], "left")
             .select("id_salarie", "nom", "prenom", "sport_type", "sport_row_id", "rh_row_id"))
 
 
+@column_memo
 def commute_eligible(mode, km, walk_limit, bike_limit):
     """Walk within the walk limit or bike within the bike limit; NULL gives false."""
     mode = F.col(mode) if isinstance(mode, str) else mode

@@ -62,20 +62,20 @@ class IncrementalGold:
             return self.gold()
         new = (batch.select("id", "employee_id", "date_debut").dropDuplicates(["id"])
                .withColumn("mois", month_start("date_debut")))
-        months = [r["mois"] for r in new.select("mois").distinct().collect()]
-        if months:
-            seen = self._store_df().where(F.col("mois").isin(months)).select("id")
+        # one small job: latest start, latest arrival and the (calendar-bounded) months of the batch
+        info = batch.agg(F.max("date_debut").alias("start"), F.max("created_at").alias("arrived"),
+                         F.collect_set(month_start("date_debut")).alias("months")).first()
+        if info["months"]:
+            seen = self._store_df().where(F.col("mois").isin(info["months"])).select("id")
             fresh = new.join(seen, "id", "left_anti")
             fresh.write.mode("append").partitionBy("mois").parquet(self.store)
-            got = new.agg(F.max("date_debut")).first()[0]
             cur = self.anchor()
-            anchor = got if cur is None or got > cur else cur
+            anchor = info["start"] if cur is None or info["start"] > cur else cur
             layers.write_marker(self.spark, f"{self.state_dir}/anchor", anchor.isoformat())
-        arrived = batch.agg(F.max("created_at")).first()[0]
-        if arrived is not None:
+        if info["arrived"] is not None:
             last = self.last_arrival()
-            if last is None or arrived > last:
-                layers.write_marker(self.spark, f"{self.state_dir}/last_arrival", arrived.isoformat())
+            if last is None or info["arrived"] > last:
+                layers.write_marker(self.spark, f"{self.state_dir}/last_arrival", info["arrived"].isoformat())
         self._rewrite_gold()
         layers.write_marker(self.spark, self._marker(key), "done")
         return self.gold()

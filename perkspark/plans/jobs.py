@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from perkspark.operators import quality as Q
 from perkspark.operators import reports as R
 from perkspark.operators.audit import RunLog
+from perkspark.operators.gold import join_gold_employees
 from perkspark.operators.notify import poll_notifications as _poll
 from perkspark.operators.params import Params, apply_config_updates
 from perkspark.operators.routes import refresh_route_cache as _refresh_cache
@@ -141,9 +142,9 @@ def bi_datasets(p: Pipeline) -> dict[str, DataFrame]:
     """The seven BI datasets by export name."""
     t = p.tables
     return {
-        "vue_globale": R.bu_overview(p.gold, p.employees),
+        "vue_globale": R.bu_overview(p.benefits),
         "primes_sportives": p.bonus_detail,
-        "journees_bienetre": R.wellbeing_detail(p.gold, p.employees),
+        "journees_bienetre": R.wellbeing_detail(p.benefits),
         "activites_sportives": p.monthly,
         "anomalies_qualite": R.quality_history(t.data_quality_results),
         "config_params": R.config_listing(t.config),
@@ -158,7 +159,13 @@ def export_bi_datasets_job(spark: SparkSession, data_dir: str, out_root: str | N
     root = _root(spark, out_root, "exports")
     log = log or RunLog(spark, f"{root}/pipeline_runs", "export_tableau", clock=_clock(run_at))
     p = pipeline or Pipeline(spark, data_dir, run_at=run_at)
-    counts = layers.export_csv(bi_datasets(p), f"{root}/exports")
+    # the seven datasets share the employees and benefits rows: build them once for this job
+    shared = [p.employees.persist(), p.benefits.persist()]
+    try:
+        counts = layers.export_csv(bi_datasets(p), f"{root}/exports")
+    finally:
+        for df in shared:
+            df.unpersist()
     log.log("export_csv", "SUCCESS", run_at, len(counts), metadata=counts)
     return spark.createDataFrame(list(counts.items()), "dataset string, nb_lignes bigint")
 
@@ -318,6 +325,9 @@ def nightly_benefits_refresh_job(spark: SparkSession, data_dir: str, out_root: s
 
     def export():
         p = Pipeline(spark, data_dir, run_at=run_at)
+        p.__dict__["employees"] = employees()
+        p.__dict__["benefits"] = join_gold_employees(gold_table(), employees())
+        p.__dict__["gold"] = gold_table()
         counts = layers.export_csv(bi_datasets(p), f"{root}/exports")
         return True, len(counts)
 
@@ -328,3 +338,46 @@ def nightly_benefits_refresh_job(spark: SparkSession, data_dir: str, out_root: s
         alert(failed)
     return spark.createDataFrame([(s, st, n) for s, (st, n) in results.items()],
                                  "etape string, statut string, nb_lignes bigint")
+
+
+# ---------------------------------------------------------------- landing and appends
+
+def land_workbooks_job(spark: SparkSession, folder: str, out_root: str, inserted_at: dt.datetime,
+                       kinds: tuple[str, ...] = ("rh", "sport"), dry_run: bool = False) -> dict[str, int]:
+    """Replace raw_rh and/or raw_sport with the rows of a folder of workbooks.
+
+    Ids are new, in file then row order; ``source_file`` and ``inserted_at`` are
+    stamped. A dry run reads the workbooks and writes nothing (counts are 0).
+    """
+    from perkspark.sources.workbooks import land_raw, read_workbooks
+    rows = read_workbooks(spark, folder)
+    counts = {}
+    for kind in kinds:
+        table = "raw_rh" if kind == "rh" else "raw_sport"
+        counts[table] = 0 if dry_run else layers.write_layer(land_raw(rows, kind, inserted_at),
+                                                             f"{out_root}/{table}")
+    return counts
+
+
+def append_activities_job(new: DataFrame, table_path: str, arrived_at: dt.datetime,
+                          purge_generated_into: str | None = None, dry_run: bool = False) -> int:
+    """Append activity rows to a month-partitioned table; returns the rows appended.
+
+    Missing ``source`` defaults to ``generator`` and missing ``created_at`` to
+    ``arrived_at``. With ``purge_generated_into`` the earlier generator rows are
+    dropped first and the whole table is written to that new folder (never over the
+    table it reads). Empty input or a dry run writes nothing and returns 0.
+    """
+    if dry_run or new.isEmpty():
+        return 0
+    rows = new.withColumns({
+        "source": F.coalesce(F.col("source"), F.lit("generator")),
+        "created_at": F.coalesce(F.col("created_at"), F.lit(arrived_at).cast("timestamp_ntz")),
+    }).select(ACTIVITIES.fieldNames())
+    month = F.trunc(F.col("date_debut").cast("date"), "month")
+    if purge_generated_into:
+        existing = new.sparkSession.read.parquet(table_path).select(ACTIVITIES.fieldNames())
+        table = replace_generated(existing, rows, purge=True).withColumn("mois", month)
+        layers.write_layer(table, purge_generated_into, partition_by=["mois"])
+        return rows.count()
+    return layers.write_layer(rows.withColumn("mois", month), table_path, mode="append", partition_by=["mois"])

@@ -49,14 +49,19 @@ class Pipeline:
         return build_employees(t.raw_rh, t.raw_sport, t.gmaps_cache, t.routes, self.params,
                                self.run_at, skip_lookups=self.skip_lookups)
 
+    @cached_property
+    def benefits(self) -> DataFrame:
+        """Employees with their gold columns, one row per employee."""
+        return G.benefit_rows(self.employees, self.activities, self.params, self.run_date, self.run_at,
+                              anchor=self.anchor)
+
     @cached_property
     def gold(self) -> DataFrame:
-        return G.compute_benefits(self.employees, self.activities, self.params, self.run_date,
-                                  self.run_at, anchor=self.anchor)
+        return G.gold_columns(self.benefits)
 
     @cached_property
     def bonus_detail(self) -> DataFrame:
-        return R.bonus_detail(self.gold, self.employees)
+        return R.bonus_detail(self.benefits)
 
     @cached_property
     def monthly(self) -> DataFrame:

@@ -68,13 +68,11 @@ def compute_benefits_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bu_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Pipeline(spark, data_dir)
-    return R.bu_overview(p.gold, p.employees)
+    return R.bu_overview(Pipeline(spark, data_dir).benefits)
 
 
 def bu_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Pipeline(spark, data_dir)
-    return R.bu_coverage(p.employees, p.gold)
+    return R.coverage_from(Pipeline(spark, data_dir).benefits)
 
 
 def bonus_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +80,7 @@ def bonus_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wellbeing_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Pipeline(spark, data_dir)
-    return R.wellbeing_detail(p.gold, p.employees)
+    return R.wellbeing_detail(Pipeline(spark, data_dir).benefits)
 
 
 def benefit_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +97,7 @@ def benefit_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bonus_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Pipeline(spark, data_dir)
-    return R.bonus_diagnosis(p.gold, p.employees)
+    return R.bonus_diagnosis(Pipeline(spark, data_dir).benefits)
 
 
 def top_bonuses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

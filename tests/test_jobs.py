@@ -197,3 +197,30 @@ def test_nightly_refresh_statuses_and_rerun(spark, scratch):
     new_runs = spark.read.parquet(f"{scratch}/pipeline_runs").count()
     finished = sum(1 for r in out.values() if r["statut"] == "SUCCESS")
     assert new_runs - runs == len(out) - finished
+
+
+def test_append_and_land(spark, scratch):
+    acts = Pipeline(spark, sf("sf0.001")).activities
+    t = dt.datetime(2026, 1, 1)
+    path = f"{scratch}/acts"
+    n = J.append_activities_job(acts.withColumn("source", F.lit(None).cast("string")), path, t)
+    assert n == acts.count()
+    assert J.append_activities_job(acts.limit(0), path, t) == 0
+    assert J.append_activities_job(acts, path, t, dry_run=True) == 0
+    back = spark.read.parquet(path)
+    assert back.where(F.col("source") != "generator").count() == 0
+    purged = f"{scratch}/acts2"
+    J.append_activities_job(acts.limit(5), path, t, purge_generated_into=purged)
+    assert spark.read.parquet(purged).count() == 5
+
+    wb = f"{scratch}/wb"
+    W.write_workbooks(Pipeline(spark, sf("sf0.001")).tables.raw_sport, wb, "source_file", "id",
+                      W.SPORT_COLUMNS, W.SPORT_HEADERS).collect()
+    assert J.land_workbooks_job(spark, wb, f"{scratch}/raw", t, kinds=("sport",), dry_run=True) == {"raw_sport": 0}
+    got = J.land_workbooks_job(spark, wb, f"{scratch}/raw", t, kinds=("sport",))
+    assert got["raw_sport"] == spark.read.parquet(f"{scratch}/raw/raw_sport").count() > 0
+    import pytest
+    empty = f"{scratch}/empty"
+    os.makedirs(empty)
+    with pytest.raises(FileNotFoundError):
+        W.read_workbooks(spark, empty)
