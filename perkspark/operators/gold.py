@@ -119,12 +119,13 @@ def eligibility_by_month_end(employees: DataFrame, activities: DataFrame, params
     ends = [dt.datetime(year + (m == 12), m % 12 + 1, 1) - dt.timedelta(microseconds=1)
             for m in range(1, 13)]
     months = F.array(*[F.lit(e).cast("timestamp_ntz") for e in ends])
-    acts = unique_activities(activities, "employee_id", "date_debut", "created_at")
     wd = params.fenetre_activites_j
+    # copies of an activity share every column, so the year filter runs before the dedup
+    relevant = activities.where((F.col("date_debut") <= F.lit(ends[-1]).cast("timestamp_ntz"))
+                                & (F.col("date_debut") >= F.lit(ends[0] - dt.timedelta(days=wd))
+                                   .cast("timestamp_ntz")))
+    acts = unique_activities(relevant, "employee_id", "date_debut", "created_at")
     exploded = (acts
-                .where((F.col("date_debut") <= F.lit(ends[-1]).cast("timestamp_ntz"))
-                       & (F.col("date_debut") >= F.lit(ends[0]).cast("timestamp_ntz")
-                          - F.make_dt_interval(F.lit(wd))))
                 .withColumn("anchor", F.explode(F.filter(
                     months,
                     lambda a: (F.col("date_debut") <= a)

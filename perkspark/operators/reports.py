@@ -18,6 +18,7 @@ from perkspark.functions import labels as L
 from perkspark.functions.clean import is_null_token
 from perkspark.functions.numeric import count_true
 from perkspark.operators.gold import unique_activities
+from perkspark.operators.joins import salted_left_join
 from perkspark.operators.silver import commute_eligible
 
 
@@ -326,9 +327,9 @@ def activity_measures(monthly: DataFrame, dims: list | None = None) -> DataFrame
 
 
 def measured_sport_stats(activities: DataFrame) -> DataFrame:
-    acts = unique_activities(activities, "sport_type", "employee_id", "distance_m", "duree_s")
-    return (acts.where(F.col("distance_m").isNotNull())
-            .groupBy("sport_type")
+    measured = activities.where(F.col("distance_m").isNotNull())
+    acts = unique_activities(measured, "sport_type", "employee_id", "distance_m", "duree_s")
+    return (acts.groupBy("sport_type")
             .agg(F.count(F.lit(1)).alias("nb_activites"),
                  F.count_distinct("employee_id").alias("nb_athletes"),
                  _mean("distance_m", 2, "decimal(12,2)", scale=4, divisor=1000).alias("distance_moy_km"),
@@ -359,10 +360,9 @@ def activity_profile(activities: DataFrame) -> DataFrame:
 def frequent_athletes(activities: DataFrame, year: int = 2025, threshold: int = 15) -> DataFrame:
     start = dt.datetime(year, 1, 1)
     end = dt.datetime(year + 1, 1, 1)
-    acts = unique_activities(activities, "employee_id", "date_debut")
-    per = (acts.where((F.col("date_debut") >= F.lit(start).cast("timestamp_ntz"))
-                      & (F.col("date_debut") < F.lit(end).cast("timestamp_ntz")))
-           .groupBy("employee_id").agg(F.count(F.lit(1)).alias("n")))
+    in_year = activities.where((F.col("date_debut") >= F.lit(start).cast("timestamp_ntz"))
+                               & (F.col("date_debut") < F.lit(end).cast("timestamp_ntz")))
+    per = (in_year.groupBy("employee_id").agg(F.count_distinct("id").alias("n")))
     return per.agg(F.count_if(F.col("n") > threshold).alias("nb_athletes")).select(
         F.lit(year).cast("int").alias("annee"), "nb_athletes")
 
@@ -402,7 +402,7 @@ def activity_with_employee(activities: DataFrame, employees: DataFrame, ids: lis
         acts = acts.where(F.col("id").isin(list(ids)))
     acts = acts.dropDuplicates(["id"])
     e = employees.select(F.col("id").alias("_eid"), "nom", "prenom", "bu")
-    return (acts.join(e, acts["employee_id"] == e["_eid"], "left")
+    return (salted_left_join(acts, "employee_id", "id", e, "_eid")
             .select(*activities.columns, "nom", "prenom", "bu"))
 
 
