@@ -381,3 +381,33 @@ def append_activities_job(new: DataFrame, table_path: str, arrived_at: dt.dateti
         layers.write_layer(table, purge_generated_into, partition_by=["mois"])
         return rows.count()
     return layers.write_layer(rows.withColumn("mois", month), table_path, mode="append", partition_by=["mois"])
+
+
+# ---------------------------------------------------------------- quality and config
+
+def run_quality_suite_job(spark: SparkSession, data_dir: str, out_root: str | None = None, suite: str = "all",
+                          run_id: str | None = None, run_at: dt.datetime = RUN_AT,
+                          fail_fast: bool = False) -> tuple[DataFrame, bool]:
+    """Evaluate a suite, append its results (both counts) to the history, log the run.
+
+    Returns the stored results and the gate's ``pipeline_ok``.
+    """
+    import uuid
+    root = _root(spark, out_root, "quality")
+    run_id = run_id or str(uuid.uuid4())
+    p = Pipeline(spark, data_dir, run_at=run_at)
+    res = Q.run_quality_suite(suite, p.params, run_id, run_at, employees=p.employees, activities=p.activities,
+                              gold=p.gold, keep_order=True)
+    n = Q.persist_quality_results(res, f"{root}/data_quality_results")
+    stored = spark.read.parquet(f"{root}/data_quality_results").where(F.col("run_id") == run_id)
+    gate = Q.quality_gate(stored.join(res.select("regle", "ordre"), "regle"), fail_fast).first()
+    log = RunLog(spark, f"{root}/pipeline_runs", "quality_check", run_id=run_id, clock=_clock(run_at))
+    log.log("scan", "SUCCESS" if gate["pipeline_ok"] else "FAILED", run_at, n,
+            metadata={"suite": suite, "pipeline_ok": bool(gate["pipeline_ok"]), "verdict": gate["verdict"]})
+    return stored, bool(gate["pipeline_ok"])
+
+
+def seed_config_job(config: DataFrame, out_path: str, at: dt.datetime) -> DataFrame:
+    """Add the default parameter keys the config lacks; present keys stay unchanged."""
+    from perkspark.operators.params import default_config_rows
+    return update_parameters_job(config, default_config_rows(config.sparkSession), out_path, at, seed_only=True)

@@ -224,3 +224,38 @@ def test_append_and_land(spark, scratch):
     os.makedirs(empty)
     with pytest.raises(FileNotFoundError):
         W.read_workbooks(spark, empty)
+
+
+def test_quality_job_appends_history_and_reports_gate(spark, scratch):
+    d = sf("sf0.001")
+    stored, ok = J.run_quality_suite_job(spark, d, scratch, run_id="q1")
+    assert stored.count() == 11 and stored.where(F.col("nb_total").isNull()).count() == 0
+    again, _ = J.run_quality_suite_job(spark, d, scratch, run_id="q2")
+    assert spark.read.parquet(f"{scratch}/data_quality_results").count() == 22
+    blocked = stored.where((F.col("severite") == "BLOQUANT") & ~F.col("resultat")).count()
+    assert ok == (blocked == 0)
+    runs = spark.read.parquet(f"{scratch}/pipeline_runs")
+    assert runs.count() == 2
+
+
+def test_seeding_keeps_present_keys(spark, scratch):
+    cfg = Pipeline(spark, sf("sf0.001")).tables.config
+    out = {r["cle"]: r["valeur"] for r in J.seed_config_job(cfg, f"{scratch}/cfg", dt.datetime(2026, 1, 1)).collect()}
+    given = {r["cle"]: r["valeur"] for r in cfg.collect()}
+    assert all(out[k] == v for k, v in given.items())
+
+
+def test_failing_sender_marks_only_its_rows(spark):
+    from perkspark.operators.notify import build_notifications, deliver
+    p = Pipeline(spark, sf("sf0.001"))
+    manual = p.activities.where(F.col("source") == "manual").dropDuplicates(["id"])
+    notes = build_notifications(manual, p.employees)
+
+    def sender(row):
+        if row["id"] % 2:
+            raise RuntimeError("delivery refused")
+        return True
+
+    sent = deliver(notes, sender, dry_run=False)
+    rows = sent.select("id", "sent").collect()
+    assert rows and all(r["sent"] == (r["id"] % 2 == 0) for r in rows)
