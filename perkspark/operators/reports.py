@@ -374,10 +374,28 @@ def top_athletes(activities: DataFrame, k: int = 15) -> DataFrame:
             .select("rang", "employee_id", "nb_activites").orderBy("rang"))
 
 
+def top_k_distinct(df: DataFrame, order: list, k: int, key: str = "id") -> DataFrame:
+    """The first ``k`` distinct ``key`` values by ``order`` when rows sharing a key are copies.
+
+    Copies sort next to each other, so the first ``n`` rows hold at most ``n``
+    distinct keys: take ``n = k`` rows (a map-side top-k, no full shuffle) and
+    double ``n`` until they hold ``k`` keys or the table is exhausted. Each round
+    is one small job; copies are rare, so one round is the usual case.
+    """
+    n = max(k, 1)
+    while True:
+        cand = df.orderBy(*order).limit(n)
+        got = cand.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("keys")).first()
+        if got["keys"] >= k or got["rows"] < n:
+            break
+        n *= 2
+    return cand.dropDuplicates([key]).orderBy(*order).limit(k)
+
+
 def recent_activities(activities: DataFrame, employees: DataFrame, k: int = 10) -> DataFrame:
-    cols = ["employee_id", "sport_type", "date_debut", "distance_m", "duree_s", "source", "created_at"]
+    cols = ["id", "employee_id", "sport_type", "date_debut", "distance_m", "duree_s", "source", "created_at"]
     order = [F.desc_nulls_last("created_at"), F.desc("id")]
-    top = unique_activities(activities, *cols).orderBy(*order).limit(k)
+    top = top_k_distinct(activities.select(*cols), order, k)
     e = employees.select(F.col("id").alias("_eid"), "nom", "prenom")
     return (top.join(e, top["employee_id"] == e["_eid"], "left")
             .select("id", "employee_id", "nom", "prenom", "sport_type", "date_debut", "distance_m",
@@ -389,11 +407,10 @@ def sample_activities(activities: DataFrame, n: int = 100, seed: int = 0) -> Dat
     """``n`` distinct activities drawn without replacement, ranked by a seeded hash of the id.
 
     The hash depends on the id and the seed only, so the draw ignores partitioning;
-    Spark keeps the ``n`` smallest per task before merging.
+    every id is equally likely to rank among the first ``n``.
     """
-    acts = activities.dropDuplicates(["id"])
-    key = F.xxhash64(F.lit(seed), F.col("id"))
-    return acts.orderBy(key, "id").limit(n).select(activities.columns)
+    keyed = activities.withColumn("_draw", F.xxhash64(F.lit(seed), F.col("id")))
+    return top_k_distinct(keyed, [F.col("_draw"), F.col("id")], n).select(activities.columns)
 
 
 def activity_with_employee(activities: DataFrame, employees: DataFrame, ids: list | None = None) -> DataFrame:

@@ -52,3 +52,20 @@ def test_activity_lookup_equals_plain_join(spark):
     want = acts.join(e, acts["employee_id"] == e["_e"], "left").drop("_e")
     assert got.count() == want.count() == acts.count()
     assert got.select("id", "nom").exceptAll(want.select("id", "nom")).count() == 0
+
+
+def test_top_k_distinct_with_many_copies(spark):
+    # made-up rows: the newest ids are delivered five times each, so the first k rows hold few ids
+    rows = [(i, i * 10) for i in range(200)] + [(i, i * 10) for i in range(190, 200)] * 4
+    df = spark.createDataFrame(rows, "id long, t long")
+    got = R.top_k_distinct(df, [F.desc("t"), F.desc("id")], 15).collect()
+    assert [r["id"] for r in got] == list(range(199, 184, -1))
+    assert R.top_k_distinct(df, [F.desc("t")], 500).count() == 200
+
+
+def test_recent_activities_equals_brute_force(spark):
+    p = Pipeline(spark, sf("odd"))
+    got = [r["id"] for r in R.recent_activities(p.activities, p.employees, 10).collect()]
+    rows = p.activities.select("id", "created_at").distinct().collect()
+    rows.sort(key=lambda r: (r["created_at"] is not None, r["created_at"] or 0, r["id"]), reverse=True)
+    assert got == [r["id"] for r in rows[:10]]
