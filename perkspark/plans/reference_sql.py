@@ -365,3 +365,180 @@ REFERENCE_SQL = {
     "recent_runs": RECENT_RUNS,
     "quality_history": QUALITY_HISTORY,
 }
+
+
+WELLBEING_ELIGIBILITY_BY_MONTH = "WITH " + EMPLOYEES_CTE + """,
+ends AS (SELECT m AS mois, CAST(m + INTERVAL 1 MONTH AS TIMESTAMP) - INTERVAL 1 MICROSECOND AS anchor
+         FROM (SELECT CAST(range AS DATE) AS m FROM range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 MONTH))),
+acts AS (SELECT DISTINCT id, employee_id, date_debut, created_at FROM strava_activities),
+per AS (SELECT ends.mois, a.employee_id, count(*) AS n,
+               count(*) FILTER (WHERE a.created_at <= ends.anchor) AS n_connu
+        FROM ends, params p, acts a JOIN employees e ON e.id = a.employee_id
+        WHERE a.date_debut <= ends.anchor AND a.date_debut >= ends.anchor - to_days(p.fenetre_activites_j)
+        GROUP BY ends.mois, a.employee_id)
+SELECT ends.mois,
+  count(per.employee_id) FILTER (WHERE per.n >= p.min_activites_be) AS nb_eligibles,
+  count(per.employee_id) FILTER (WHERE per.n_connu >= p.min_activites_be) AS nb_eligibles_connus,
+  CAST(count(per.employee_id) FILTER (WHERE per.n >= p.min_activites_be) * max(p.nb_jours_bienetre) AS BIGINT) AS jours_be
+FROM ends CROSS JOIN params p LEFT JOIN per ON per.mois = ends.mois GROUP BY ends.mois"""
+
+LAYER_RECONCILIATION = "WITH " + GOLD_CTE + """,
+src AS (SELECT DISTINCT id, source FROM strava_activities)
+SELECT 'raw_rh_lignes' AS mesure, (SELECT count(*) FROM raw_rh) AS valeur
+UNION ALL SELECT 'raw_sport_lignes', (SELECT count(*) FROM raw_sport)
+UNION ALL SELECT 'activites_generator', (SELECT count(*) FROM src WHERE source = 'generator')
+UNION ALL SELECT 'activites_manual', (SELECT count(*) FROM src WHERE source = 'manual')
+UNION ALL SELECT 'activites_autres', (SELECT count(*) FROM src WHERE source IS NULL OR source NOT IN ('generator', 'manual'))
+UNION ALL SELECT 'salaries', (SELECT count(*) FROM employees)
+UNION ALL SELECT 'gold_lignes', (SELECT count(*) FROM gold)
+UNION ALL SELECT 'cache_entrees', (SELECT count(*) FROM gmaps_cache)
+UNION ALL SELECT 'qualite_resultats', (SELECT count(*) FROM data_quality_results)"""
+
+STAGE_PRECONDITIONS = "WITH " + EMPLOYEES_CTE + """
+SELECT (SELECT count(DISTINCT id) FROM strava_activities) AS nb_activites, (SELECT count(*) FROM employees) AS nb_salaries,
+  (SELECT count(*) FROM raw_rh) AS nb_raw_rh,
+  (SELECT count(DISTINCT id) FROM strava_activities) >= 100 AND (SELECT count(*) FROM employees) >= 100
+    AND (SELECT count(*) FROM raw_rh) >= 10 AS ok"""
+
+SILVER_PROFILE = "WITH " + EMPLOYEES_CTE + f"""
+SELECT count(*) AS nb_salaries, count(sport_declare) AS nb_avec_sport, count(distance_bureau_km) AS nb_avec_distance,
+  count(*) FILTER (WHERE eligible_prime) AS nb_eligible_prime, count(*) FILTER (WHERE salaire_brut IS NULL) AS nb_salaire_null,
+  CAST({_rhu("sum(CAST(round(distance_bureau_km * 1000000) AS HUGEINT))", "count(distance_bureau_km) * 100000")} / 10.0 AS DECIMAL(10,1)) AS distance_moy_km,
+  CAST(round(CAST(min(distance_bureau_km) AS DECIMAL(24,6)), 1) AS DECIMAL(10,1)) AS distance_min_km,
+  CAST(round(CAST(max(distance_bureau_km) AS DECIMAL(24,6)), 1) AS DECIMAL(10,1)) AS distance_max_km,
+  CAST({_rhu("sum(CAST(salaire_brut * 100 AS HUGEINT))", "count(salaire_brut)")} / 100.0 AS DECIMAL(14,2)) AS salaire_moy,
+  min(salaire_brut) AS salaire_min, max(salaire_brut) AS salaire_max
+FROM employees"""
+
+
+def _filled(table: str, cols: list[str], text: bool = True) -> str:
+    parts = []
+    for c in cols:
+        cond = f"{c} IS NOT NULL" if c == "inserted_at" else f"{_tok(c)} IS NOT NULL"
+        parts.append(f"SELECT 'filled' AS kind, '{table}.{c}' AS valeur, count(*) FILTER (WHERE {cond}) AS n FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+RAW_PROFILE = ("SELECT 'rows' AS kind, 'raw_rh' AS valeur, count(*) AS n FROM raw_rh UNION ALL "
+               "SELECT 'rows', 'raw_sport', count(*) FROM raw_sport UNION ALL "
+               + _filled("raw_rh", ["id_salarie", "nom", "prenom", "date_naissance", "bu", "date_embauche", "salaire_brut",
+                                    "type_contrat", "nb_jours_cp", "adresse_domicile", "mode_deplacement", "source_file",
+                                    "inserted_at"])
+               + " UNION ALL " + _filled("raw_sport", ["id_salarie", "pratique_sport", "inserted_at", "source_file"])
+               + " UNION ALL SELECT 'mode', mode_deplacement, count(*) FROM raw_rh GROUP BY mode_deplacement"
+               + " UNION ALL SELECT 'sport', pratique_sport, count(*) FROM raw_sport GROUP BY pratique_sport")
+
+
+def _rule(name: str, table: str, col: str | None, sev: str, total: str, fails: str) -> str:
+    c = "NULL" if col is None else f"'{col}'"
+    return (f"SELECT '{name}' AS regle, '{table}' AS table_cible, CAST({c} AS VARCHAR) AS colonne, '{sev}' AS severite, "
+            f"CAST({total} AS BIGINT) AS nb_total, CAST({fails} AS BIGINT) AS nb_echecs, ({fails}) = 0 AS resultat, "
+            f"CAST({fails} AS VARCHAR) || ' échec(s) sur ' || CAST({total} AS VARCHAR) || ' ligne(s)' AS detail")
+
+
+CHECK_EMPLOYEE_RULES = "WITH " + EMPLOYEES_CTE + ", x AS (SELECT e.*, p.seuil_marche_km AS wm, p.seuil_velo_km AS wv FROM employees e, params p)\n" + \
+    " UNION ALL ".join(
+        f"SELECT * FROM ({_rule(n, 'employees', c, sev, f'(SELECT count(*) FROM x WHERE {scope})', f'(SELECT count(*) FROM x WHERE ({scope}) AND coalesce({fail}, false))')})"
+        for n, c, sev, scope, fail in [
+            ("mode_deplacement_enum", "mode_deplacement", "BLOQUANT", "mode_deplacement IS NOT NULL",
+             "mode_deplacement NOT IN ('marche_running', 'velo_trottinette', 'transports_commun', 'vehicule')"),
+            ("id_sans_decimal", "id", "BLOQUANT", "true", "contains(id, '.')"),
+            ("eligible_prime_coherence", "eligible_prime", "BLOQUANT", "eligible_prime",
+             "mode_deplacement IN ('transports_commun', 'vehicule') OR (mode_deplacement = 'marche_running' AND distance_bureau_km > wm)"
+             " OR (mode_deplacement = 'velo_trottinette' AND distance_bureau_km > wv)"),
+            ("salaire_plausible", "salaire_brut", "WARNING", "salaire_brut IS NOT NULL", "NOT (salaire_brut BETWEEN 1 AND 500000)"),
+            ("anomalie_declaration_marche", "distance_bureau_km", "WARNING",
+             "mode_deplacement = 'marche_running' AND distance_bureau_km IS NOT NULL", "distance_bureau_km > wm"),
+            ("anomalie_declaration_velo", "distance_bureau_km", "WARNING",
+             "mode_deplacement = 'velo_trottinette' AND distance_bureau_km IS NOT NULL", "distance_bureau_km > wv"),
+        ])
+
+CHECK_ACTIVITY_RULES = "WITH " + EMPLOYEES_CTE + """,
+a AS (SELECT DISTINCT id, employee_id, distance_m, date_debut FROM strava_activities),
+ids AS (SELECT DISTINCT employee_id FROM strava_activities)
+""" + " UNION ALL ".join([
+    "SELECT * FROM (" + _rule("distance_sport_positive", "strava_activities", "distance_m", "BLOQUANT",
+                              "(SELECT count(*) FROM a WHERE distance_m IS NOT NULL)",
+                              "(SELECT count(*) FROM a WHERE distance_m <= 0)") + ")",
+    "SELECT * FROM (" + _rule("employee_id_fk", "strava_activities", "employee_id", "BLOQUANT",
+                              "(SELECT count(*) FROM ids)",
+                              "(SELECT count(*) FROM ids WHERE employee_id NOT IN (SELECT id FROM employees))") + ")",
+    "SELECT * FROM (" + _rule("dates_strava_fenetre_2025", "strava_activities", "date_debut", "WARNING",
+                              "(SELECT count(*) FROM a)",
+                              "(SELECT count(*) FROM a WHERE date_debut < TIMESTAMP '2025-01-01 00:00:00' "
+                              "OR date_debut > TIMESTAMP '2025-12-31 23:59:59')") + ")"])
+
+CHECK_GOLD_RULES = "WITH " + GOLD_CTE + "\n" + " UNION ALL ".join([
+    "SELECT * FROM (" + _rule("gold_non_vide", "avantages_calcules", None, "BLOQUANT", "(SELECT count(*) FROM gold)",
+                              "(CASE WHEN (SELECT count(*) FROM gold) = 0 THEN 1 ELSE 0 END)") + ")",
+    "SELECT * FROM (" + _rule("prime_coherence_gold", "avantages_calcules", "montant_prime", "BLOQUANT",
+                              "(SELECT count(*) FROM gold WHERE eligible_prime)",
+                              "(SELECT count(*) FROM gold WHERE eligible_prime AND (montant_prime IS NULL OR montant_prime <= 0))") + ")"])
+
+ACTIVITY_WITH_EMPLOYEE = "WITH " + EMPLOYEES_CTE + """
+SELECT a.*, e.nom, e.prenom, e.bu FROM (SELECT DISTINCT * FROM strava_activities) a LEFT JOIN employees e ON e.id = a.employee_id"""
+
+ATHLETE_ROSTER = f"""
+SELECT d.id_salarie, h.nom, h.prenom, d.sport_type, d.sport_row_id, h.rh_row_id FROM
+  (SELECT {_id('id_salarie')} AS id_salarie, {_trim('pratique_sport')} AS sport_type, id AS sport_row_id FROM raw_sport
+   WHERE {_tok('pratique_sport')} IS NOT NULL AND {_id('id_salarie')} IS NOT NULL) d
+LEFT JOIN (SELECT {_id('id_salarie')} AS rh_id, nom, prenom, id AS rh_row_id FROM raw_rh WHERE {_id('id_salarie')} IS NOT NULL) h
+  ON h.rh_id = d.id_salarie"""
+
+ACTIVITY_MEASURES = "WITH " + EMPLOYEES_CTE + f""",
+g AS (SELECT sport_type AS sport, CAST(date_trunc('month', date_debut) AS DATE) AS mois, source, employee_id, count(*) AS n,
+        sum(CAST(round(distance_m * 10) AS HUGEINT)) AS s10, count(distance_m) AS nm
+      FROM {_ACTS} a GROUP BY ALL),
+m AS (SELECT sport, mois, source, n, {_rhu("s10", "100")} AS tot100, CASE WHEN nm > 0 THEN {_rhu("s10", "nm * 100")} END AS moy100 FROM g)
+SELECT sport, 'T' || quarter(mois) || ' ' || year(mois) AS trimestre, CAST(sum(n) AS BIGINT) AS nb_activites,
+  CAST(sum(n) FILTER (WHERE source = 'generator') AS BIGINT) AS nb_generees,
+  CAST(sum(n) FILTER (WHERE source = 'manual') AS BIGINT) AS nb_manuelles,
+  CAST(sum(tot100) / 100.0 AS DECIMAL(22,2)) AS distance_tot_km,
+  CAST({_rhu("sum(moy100)", "count(moy100)")} / 100.0 AS DECIMAL(12,2)) AS distance_moy_km
+FROM m GROUP BY ALL"""
+
+LAST_SUCCESSFUL_RUN = """
+SELECT id, run_id, etape, debut, fin, nb_lignes,
+  TRY_CAST(json_extract_string(TRY_CAST(metadata AS JSON), '$.seed') AS BIGINT) AS seed,
+  coalesce(TRY_CAST(json_extract_string(TRY_CAST(metadata AS JSON), '$.nb_athletes') AS BIGINT), 0) AS nb_athletes,
+  coalesce(TRY_CAST(json_extract_string(TRY_CAST(metadata AS JSON), '$.dry_run') AS BOOLEAN), false) AS dry_run
+FROM pipeline_runs WHERE flow_name = 'generate_activities' AND statut = 'SUCCESS'
+ORDER BY debut DESC, id DESC LIMIT 1"""
+
+QUALITY_SCORECARD = """
+WITH mx AS (SELECT max(run_at) AS m FROM data_quality_results),
+last AS (SELECT r.* FROM data_quality_results r, mx WHERE r.run_at = mx.m)
+SELECT (SELECT count(DISTINCT regle) FROM last) AS nb_regles,
+  (SELECT count(*) FROM last WHERE resultat) AS nb_ok,
+  CASE WHEN (SELECT count(DISTINCT regle) FROM last) > 0
+       THEN (SELECT count(*) FROM last WHERE resultat) / (SELECT count(DISTINCT regle) FROM last) END AS part_ok,
+  (SELECT count(*) FROM last WHERE severite = 'BLOQUANT' AND resultat = false) AS nb_bloquants_ko,
+  (SELECT count(*) FROM data_quality_results, mx WHERE run_at BETWEEN mx.m - INTERVAL 24 HOUR AND mx.m) AS nb_total_recent,
+  (SELECT count(*) FROM data_quality_results, mx WHERE resultat AND run_at BETWEEN mx.m - INTERVAL 24 HOUR AND mx.m) AS nb_ok_recent"""
+
+PENDING_ROUTE_LOOKUPS = "WITH " + EMPLOYEES_CTE.split(",\ntrips AS")[0] + f""",
+t AS (SELECT {_trim('hr.adresse_domicile')} AS origin, {_trim('p.adresse_bureau')} AS destination,
+        CASE hr.mode_deplacement WHEN 'marche_running' THEN 'walking' ELSE 'bicycling' END AS mode
+      FROM hr, params p
+      WHERE hr.mode_deplacement IN ('marche_running', 'velo_trottinette')
+        AND hr.adresse_domicile IS NOT NULL AND {_trim('hr.adresse_domicile')} <> ''),
+k AS (SELECT sha256(lower(origin) || '|' || lower(destination) || '|' || mode) AS adresse_hash, * FROM t)
+SELECT adresse_hash, min(origin) AS origin, min(destination) AS destination, min(mode) AS mode, count(*) AS nb_salaries
+FROM k WHERE adresse_hash NOT IN (SELECT adresse_hash FROM gmaps_cache) GROUP BY adresse_hash"""
+
+REFERENCE_SQL.update({
+    "wellbeing_eligibility_by_month": WELLBEING_ELIGIBILITY_BY_MONTH,
+    "layer_reconciliation": LAYER_RECONCILIATION,
+    "stage_preconditions": STAGE_PRECONDITIONS,
+    "silver_profile": SILVER_PROFILE,
+    "raw_profile": RAW_PROFILE,
+    "check_employee_rules": CHECK_EMPLOYEE_RULES,
+    "check_activity_rules": CHECK_ACTIVITY_RULES,
+    "check_gold_rules": CHECK_GOLD_RULES,
+    "activity_with_employee": ACTIVITY_WITH_EMPLOYEE,
+    "athlete_roster": ATHLETE_ROSTER,
+    "activity_measures": ACTIVITY_MEASURES,
+    "last_successful_run": LAST_SUCCESSFUL_RUN,
+    "quality_scorecard": QUALITY_SCORECARD,
+    "pending_route_lookups": PENDING_ROUTE_LOOKUPS,
+})
