@@ -542,3 +542,62 @@ REFERENCE_SQL.update({
     "quality_scorecard": QUALITY_SCORECARD,
     "pending_route_lookups": PENDING_ROUTE_LOOKUPS,
 })
+
+
+def _jtxt(k: str) -> str:
+    return f"json_extract_string(j, '$.{k}')"
+
+
+_FORM_NUM = "'[+-]?[0-9]+(\\.[0-9]+)?'"
+
+
+def _blank(x: str) -> str:
+    return f"({x} IS NULL OR {_trim(x)} = '')"
+
+
+VALIDATE_SUBMISSIONS = f"""
+WITH posts AS (SELECT DISTINCT id, created_at, payload FROM submissions),
+p AS (SELECT id, created_at,
+        CASE WHEN json_valid(payload) AND json_type(TRY_CAST(payload AS JSON)) = 'OBJECT' THEN TRY_CAST(payload AS JSON) END AS j
+      FROM posts),
+v AS (SELECT id, created_at, j, {_jtxt('employee_id')} AS emp, {_jtxt('sport_type')} AS sport,
+        {_jtxt('duree_min')} AS dur, {_jtxt('distance_km')} AS km, {_jtxt('commentaire')} AS com FROM p),
+r AS (SELECT *,
+        CASE WHEN regexp_full_match({_trim('dur')}, {_FORM_NUM}) THEN CAST({_trim('dur')} AS DECIMAL(38,10)) END AS minutes,
+        CASE WHEN regexp_full_match({_trim('km')}, {_FORM_NUM}) THEN CAST({_trim('km')} AS DECIMAL(38,10)) END AS kms
+      FROM v),
+c AS (SELECT *, CASE WHEN j IS NULL THEN 'invalid_json' WHEN {_blank('emp')} THEN 'missing_employee'
+        WHEN {_blank('sport')} THEN 'missing_sport' WHEN {_blank('dur')} THEN 'missing_duration'
+        WHEN minutes IS NULL OR minutes < 1 THEN 'invalid_duration'
+        WHEN NOT {_blank('km')} AND kms IS NULL THEN 'invalid_distance' END AS reject_reason FROM r)
+SELECT id,
+  CASE WHEN reject_reason IS NULL THEN {_trim('emp')} END AS employee_id,
+  CASE WHEN reject_reason IS NULL THEN {_trim('sport')} END AS sport_type,
+  CASE WHEN reject_reason IS NULL THEN created_at END AS date_debut,
+  CASE WHEN reject_reason IS NULL THEN created_at + to_seconds(CAST(floor(minutes) * 60 AS BIGINT)) END AS date_fin,
+  CASE WHEN reject_reason IS NULL AND kms > 0 THEN CAST(round(kms * 1000, 1) AS DOUBLE) END AS distance_m,
+  CASE WHEN reject_reason IS NULL THEN CAST(floor(minutes) * 60 AS INTEGER) END AS duree_s,
+  CASE WHEN reject_reason IS NULL AND NOT {_blank('com')} THEN com END AS commentaire,
+  CASE WHEN reject_reason IS NULL THEN 'manual' END AS source,
+  created_at, reject_reason
+FROM c"""
+
+BENEFIT_MEASURES = "WITH " + GOLD_CTE + ", detail AS (" + _DETAIL + f""")
+SELECT bu, type_contrat, count(*) AS nb_salaries, count(*) FILTER (WHERE eligible_prime) AS nb_eligible_prime,
+  count(*) FILTER (WHERE eligible_prime) / count(*) AS part_eligible_prime,
+  CAST(sum(montant_prime_euros) AS DECIMAL(22,2)) AS cout_total,
+  CAST({_rhu("sum(CASE WHEN eligible_prime THEN CAST(montant_prime_euros * 100 AS HUGEINT) END)", "count(CASE WHEN eligible_prime THEN montant_prime_euros END)")} / 100.0 AS DECIMAL(12,2)) AS prime_moy_eligibles,
+  CAST({_rhu("sum(CAST(salaire_brut * 100 AS HUGEINT))", "count(salaire_brut)")} / 100.0 AS DECIMAL(14,2)) AS salaire_moy,
+  count(*) FILTER (WHERE eligible_jours_be) AS nb_eligible_be,
+  count(*) FILTER (WHERE eligible_jours_be) / count(*) AS part_eligible_be,
+  CAST(sum(nb_jours_be) AS BIGINT) AS total_jours_be,
+  CAST({_rhu("sum(CAST(nb_activites_12m AS HUGEINT)) * 10", "count(nb_activites_12m)")} / 10.0 AS DECIMAL(10,1)) AS moy_activites,
+  max(nb_activites_12m) AS max_activites,
+  CAST(CASE WHEN count(*) FILTER (WHERE eligible_prime) > 0 THEN
+       {_rhu("sum(CAST(montant_prime_euros * 100 AS HUGEINT))", "count(*) FILTER (WHERE eligible_prime)")} END / 100.0 AS DECIMAL(12,2)) AS cout_par_eligible
+FROM detail GROUP BY bu, type_contrat"""
+
+REFERENCE_SQL.update({
+    "validate_submissions": VALIDATE_SUBMISSIONS,
+    "benefit_measures": BENEFIT_MEASURES,
+})
