@@ -131,10 +131,12 @@ def eligibility_by_month_end(employees: DataFrame, activities: DataFrame, params
                     lambda a: (F.col("date_debut") <= a)
                     & (F.col("date_debut") >= a - F.make_dt_interval(F.lit(wd)))))))
     emp_ids = employees.select(F.col("id").alias("employee_id"))
-    per_emp = (exploded.join(emp_ids, "employee_id", "left_semi")
-               .groupBy("employee_id", "anchor")
+    # aggregate (map-side combined) before keeping known employees: the semi-join then
+    # sees one row per employee and month end, whatever one account's share of rows
+    per_emp = (exploded.groupBy("employee_id", "anchor")
                .agg(F.count(F.lit(1)).alias("n"),
-                    F.count_if(F.col("created_at") <= F.col("anchor")).alias("n_connu")))
+                    F.count_if(F.col("created_at") <= F.col("anchor")).alias("n_connu"))
+               .join(emp_ids, "employee_id", "left_semi"))
     minimum = params.min_activites_be
     per_month = (per_emp.groupBy("anchor")
                  .agg(F.count_if(F.col("n") >= minimum).alias("nb_eligibles"),
