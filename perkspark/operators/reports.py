@@ -540,3 +540,28 @@ def quality_scorecard(results: DataFrame, hours: int = 24, as_of: dt.datetime |
     return a.select("nb_regles", "nb_ok",
                     F.when(F.col("nb_regles") > 0, F.col("nb_ok") / F.col("nb_regles")).alias("part_ok"),
                     "nb_bloquants_ko", "nb_total_recent", "nb_ok_recent")
+
+
+def declared_vs_practised_sport(activities: DataFrame, employees: DataFrame) -> DataFrame:
+    """Each employee's declared sport next to the sport they log most (spelling corrected).
+
+    Per employee and corrected sport the distinct activities are counted (combined
+    map-side, so a hot account costs one row per sport and task); the most logged
+    sport wins, ties broken by name. ``concordant`` is NULL when either side is missing.
+    """
+    from perkspark.functions.clean import normalize_sport
+    from perkspark.operators.silver import latest_per_key
+    per = (activities.select("id", "employee_id", normalize_sport("sport_type").alias("sport"))
+           .groupBy("employee_id", "sport").agg(F.count_distinct("id").alias("n")))
+    w = Window.partitionBy("employee_id").orderBy(F.desc("n"), F.asc_nulls_last("sport"))
+    top = (per.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+           .select(F.col("employee_id").alias("_eid"), F.col("sport").alias("sport_principal"),
+                   F.col("n").alias("nb_activites_sport")))
+    totals = per.groupBy(F.col("employee_id").alias("_tid")).agg(F.sum("n").cast("bigint").alias("nb_activites"))
+    e = employees.select("id", "nom", "prenom", "bu", "sport_declare")
+    j = (e.join(top, e["id"] == top["_eid"], "left").join(totals, F.col("id") == F.col("_tid"), "left"))
+    return (j.select("id", "nom", "prenom", "bu", "sport_declare", "sport_principal",
+                     F.coalesce("nb_activites_sport", F.lit(0)).cast("bigint").alias("nb_activites_sport"),
+                     F.coalesce("nb_activites", F.lit(0)).cast("bigint").alias("nb_activites"),
+                     (F.col("sport_declare") == F.col("sport_principal")).alias("concordant"))
+            .orderBy("id"))

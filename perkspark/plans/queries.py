@@ -307,3 +307,8 @@ def quality_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     p = Pipeline(spark, data_dir)
     rules = [(o, r) for o, r in Q.suite_rules("all") if r.name != "gold_non_vide"]
     return Q.failed_rows(rules, p.params, employees=p.employees, activities=p.activities, gold=p.gold)
+
+
+def declared_vs_practised_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    return R.declared_vs_practised_sport(p.activities, p.employees)

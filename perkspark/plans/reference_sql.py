@@ -601,3 +601,16 @@ REFERENCE_SQL.update({
     "validate_submissions": VALIDATE_SUBMISSIONS,
     "benefit_measures": BENEFIT_MEASURES,
 })
+
+
+DECLARED_VS_PRACTISED_SPORT = "WITH " + EMPLOYEES_CTE + f""",
+per AS (SELECT employee_id, {_sport('sport_type')} AS sport, count(DISTINCT id) AS n FROM strava_activities GROUP BY ALL),
+top AS (SELECT employee_id, sport, n FROM per
+        QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY n DESC, sport ASC NULLS LAST) = 1),
+tot AS (SELECT employee_id, sum(n) AS n FROM per GROUP BY employee_id)
+SELECT e.id, e.nom, e.prenom, e.bu, e.sport_declare, t.sport AS sport_principal,
+  CAST(coalesce(t.n, 0) AS BIGINT) AS nb_activites_sport, CAST(coalesce(tot.n, 0) AS BIGINT) AS nb_activites,
+  e.sport_declare = t.sport AS concordant
+FROM employees e LEFT JOIN top t ON t.employee_id = e.id LEFT JOIN tot ON tot.employee_id = e.id"""
+
+REFERENCE_SQL["declared_vs_practised_sport"] = DECLARED_VS_PRACTISED_SPORT
