@@ -324,10 +324,8 @@ def nightly_benefits_refresh_job(spark: SparkSession, data_dir: str, out_root: s
         return True, layers.write_layer(notes, f"{root}/notifications")
 
     def export():
-        p = Pipeline(spark, data_dir, run_at=run_at)
-        p.__dict__["employees"] = employees()
-        p.__dict__["benefits"] = join_gold_employees(gold_table(), employees())
-        p.__dict__["gold"] = gold_table()
+        p = Pipeline(spark, data_dir, run_at=run_at, employees=employees(),
+                     benefits=join_gold_employees(gold_table(), employees()))
         counts = layers.export_csv(bi_datasets(p), f"{root}/exports")
         return True, len(counts)
 

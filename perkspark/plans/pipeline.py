@@ -25,7 +25,8 @@ RUN_AT = dt.datetime(2026, 1, 11, 6, 0, 0)
 class Pipeline:
     def __init__(self, spark: SparkSession, data_dir: str, run_at: dt.datetime = RUN_AT,
                  params: Params | None = None, skip_lookups: bool = False,
-                 anchor: dt.datetime | None = None):
+                 anchor: dt.datetime | None = None, employees: DataFrame | None = None,
+                 benefits: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.tables = Tables(spark, data_dir)
@@ -34,6 +35,11 @@ class Pipeline:
         self._params = params
         self.skip_lookups = skip_lookups
         self.anchor = anchor
+        # layers already written by an earlier step replace their definitions
+        if employees is not None:
+            self.__dict__["employees"] = employees
+        if benefits is not None:
+            self.__dict__["benefits"] = benefits
 
     @cached_property
     def params(self) -> Params:

@@ -7,11 +7,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
-def _session():
-    from perkspark.session import build_session
-    return build_session
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -23,7 +18,9 @@ def sf(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     base = tempfile.mkdtemp(prefix="perkspark-tests-")
-    s = _session()("local[4]", app_name="perkspark-tests", shuffle_partitions=4,
+    from perkspark.session import build_session
+
+    s = build_session("local[4]", app_name="perkspark-tests", shuffle_partitions=4,
                       extra={"spark.checkpoint.dir": base, "spark.driver.memory": "4g"})
     s.sparkContext.setLogLevel("ERROR")
     yield s

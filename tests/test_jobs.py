@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from perkspark.operators import reports as R
+from perkspark.operators.gold import compute_benefits
 from perkspark.operators.params import apply_config_updates, read_params
 from perkspark.operators.silver import athlete_roster, merge_employees
 from perkspark.operators.synth import generate_activities
@@ -37,14 +38,14 @@ def test_merge_laws(spark):
 
 
 def test_config_updates_and_seeding(spark):
-    cfg = p_cfg = Pipeline(spark, sf("sf0.001")).tables.config
+    cfg = Pipeline(spark, sf("sf0.001")).tables.config
     t = dt.datetime(2026, 1, 12)
     upd = spark.createDataFrame([("taux_prime", "0.06"), ("plafond_prime", "2000")], "cle string, valeur string")
     out = {r["cle"]: r for r in apply_config_updates(cfg, upd, t).collect()}
     assert out["taux_prime"]["valeur"] == "0.06" and out["taux_prime"]["updated_at"] == t
     assert out["taux_prime"]["description"] is not None
     assert out["plafond_prime"]["description"] is None
-    seeded = {r["cle"]: r for r in apply_config_updates(p_cfg, upd, t, seed_only=True).collect()}
+    seeded = {r["cle"]: r for r in apply_config_updates(cfg, upd, t, seed_only=True).collect()}
     assert seeded["taux_prime"]["valeur"] == "0.05" and seeded["plafond_prime"]["valeur"] == "2000"
     assert read_params(cfg).taux_prime == Decimal("0.05")
 
@@ -70,18 +71,16 @@ def test_incremental_refresh_matches_full_rebuild(spark, scratch):
     p = Pipeline(spark, sf("sf0.001"))
     acts = p.activities
     inc = IncrementalGold(spark, scratch, p.employees, p.params, RUN_AT)
-    months = [r[0] for r in acts.select(F.trunc(F.col("created_at").cast("date"), "month")).distinct()
-              .where(F.col(acts.columns[0]).isNotNull() if False else F.lit(True)).collect() if r[0] is not None]
-    months = sorted(months)[:3]
+    months = sorted(r[0] for r in acts.select(F.trunc(F.col("created_at").cast("date"), "month")).distinct().collect()
+                    if r[0] is not None)[:3]
     seen = acts.limit(0)
     for m in months:
         nxt = (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
         batch = acts.where((F.col("created_at") >= F.lit(m)) & (F.col("created_at") < F.lit(nxt)))
         seen = seen.unionByName(batch)
         got = inc.refresh(batch, m.isoformat())
-        assert same(got, Pipeline(spark, sf("sf0.001")).gold.sparkSession.createDataFrame([], got.schema)
-                    .unionByName(__import__("perkspark.operators.gold", fromlist=["x"]).compute_benefits(
-                        p.employees, seen, p.params, RUN_AT.date(), RUN_AT)))
+        want = compute_benefits(p.employees, seen, p.params, RUN_AT.date(), RUN_AT)
+        assert same(got, want)
     before = inc.gold().collect()
     inc.refresh(acts, months[-1].isoformat())
     assert sorted(before) == sorted(inc.gold().collect())
