@@ -159,6 +159,7 @@ def evaluate_rules(rules: list[tuple[int, Rule]], params: Params, employees: Dat
             parts.append(evaluate_predicate_rules(src, preds, params))
         for o, r in rs:
             if r.name == "employee_id_fk":
+                # distinct numbers are the same with or without copies: no dedup needed
                 parts.append(foreign_key_result(activities, employees, r, o))
             elif r.name == "gold_non_vide":
                 parts.append(non_empty_result(gold, r, o))
