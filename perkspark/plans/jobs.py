@@ -263,11 +263,12 @@ def nightly_benefits_refresh_job(spark: SparkSession, data_dir: str, out_root: s
     def finished(step):
         return layers.path_exists(spark, f"{done_dir}/{step}")
 
-    def mark(step, rows):
-        layers.write_marker(spark, f"{done_dir}/{step}", str(rows))
+    def mark(step, rows, ok):
+        layers.write_marker(spark, f"{done_dir}/{step}", f"{rows}|{'SUCCESS' if ok else 'FAILED'}")
 
-    def rows_of(step):
-        return int(layers.read_marker(spark, f"{done_dir}/{step}"))
+    def recorded(step):
+        rows, status = layers.read_marker(spark, f"{done_dir}/{step}").split("|")
+        return status, int(rows)
 
     def step(name, fn):
         nonlocal stop
@@ -276,7 +277,10 @@ def nightly_benefits_refresh_job(spark: SparkSession, data_dir: str, out_root: s
             log.log(name, "SKIPPED", run_at)
             return
         if finished(name):
-            results[name] = ("SUCCESS", rows_of(name))
+            # written in an earlier attempt of this run: report it, do not write again
+            results[name] = recorded(name)
+            if results[name][0] == "FAILED" and fail_fast:
+                stop = True
             return
         try:
             ok, rows = fn()
@@ -287,9 +291,8 @@ def nightly_benefits_refresh_job(spark: SparkSession, data_dir: str, out_root: s
             return
         results[name] = ("SUCCESS" if ok else "FAILED", rows)
         log.log(name, results[name][0], run_at, rows)
-        if ok:
-            mark(name, rows)
-        elif fail_fast:
+        mark(name, rows, ok)
+        if not ok and fail_fast:
             stop = True
 
     def silver():

@@ -194,8 +194,10 @@ def test_nightly_refresh_statuses_and_rerun(spark, scratch):
     again = {r["etape"]: r for r in J.nightly_benefits_refresh_job(spark, d, scratch, run_id="r1").collect()}
     assert again["silver"]["nb_lignes"] == out["silver"]["nb_lignes"]
     new_runs = spark.read.parquet(f"{scratch}/pipeline_runs").count()
-    finished = sum(1 for r in out.values() if r["statut"] == "SUCCESS")
-    assert new_runs - runs == len(out) - finished
+    assert new_runs == runs
+    assert {k: (v["statut"], v["nb_lignes"]) for k, v in again.items()} == {
+        k: (v["statut"], v["nb_lignes"]) for k, v in out.items()}
+    assert spark.read.parquet(f"{scratch}/data_quality_results").count() == 11
 
 
 def test_append_and_land(spark, scratch):
