@@ -614,3 +614,26 @@ SELECT e.id, e.nom, e.prenom, e.bu, e.sport_declare, t.sport AS sport_principal,
 FROM employees e LEFT JOIN top t ON t.employee_id = e.id LEFT JOIN tot ON tot.employee_id = e.id"""
 
 REFERENCE_SQL["declared_vs_practised_sport"] = DECLARED_VS_PRACTISED_SPORT
+
+
+QUALITY_FAILED_ROWS = "WITH " + GOLD_CTE + """,
+x AS (SELECT e.*, p.seuil_marche_km AS wm, p.seuil_velo_km AS wv FROM employees e, params p),
+a AS (SELECT DISTINCT id, employee_id, distance_m, date_debut FROM strava_activities)
+SELECT 'mode_deplacement_enum' AS regle, id AS cle FROM x
+  WHERE mode_deplacement IS NOT NULL AND mode_deplacement NOT IN ('marche_running', 'velo_trottinette', 'transports_commun', 'vehicule')
+UNION ALL SELECT 'id_sans_decimal', id FROM x WHERE contains(id, '.')
+UNION ALL SELECT 'eligible_prime_coherence', id FROM x WHERE eligible_prime AND coalesce(
+  mode_deplacement IN ('transports_commun', 'vehicule') OR (mode_deplacement = 'marche_running' AND distance_bureau_km > wm)
+  OR (mode_deplacement = 'velo_trottinette' AND distance_bureau_km > wv), false)
+UNION ALL SELECT 'salaire_plausible', id FROM x WHERE salaire_brut IS NOT NULL AND NOT (salaire_brut BETWEEN 1 AND 500000)
+UNION ALL SELECT 'anomalie_declaration_marche', id FROM x
+  WHERE mode_deplacement = 'marche_running' AND distance_bureau_km > wm
+UNION ALL SELECT 'anomalie_declaration_velo', id FROM x
+  WHERE mode_deplacement = 'velo_trottinette' AND distance_bureau_km > wv
+UNION ALL SELECT 'distance_sport_positive', CAST(id AS VARCHAR) FROM a WHERE distance_m <= 0
+UNION ALL SELECT DISTINCT 'employee_id_fk', employee_id FROM strava_activities WHERE employee_id NOT IN (SELECT id FROM employees)
+UNION ALL SELECT 'dates_strava_fenetre_2025', CAST(id AS VARCHAR) FROM a
+  WHERE date_debut < TIMESTAMP '2025-01-01 00:00:00' OR date_debut > TIMESTAMP '2025-12-31 23:59:59'
+UNION ALL SELECT 'prime_coherence_gold', employee_id FROM gold WHERE eligible_prime AND (montant_prime IS NULL OR montant_prime <= 0)"""
+
+REFERENCE_SQL["quality_failed_rows"] = QUALITY_FAILED_ROWS
