@@ -436,8 +436,8 @@ def _rule(name: str, table: str, col: str | None, sev: str, total: str, fails: s
             f"CAST({fails} AS VARCHAR) || ' échec(s) sur ' || CAST({total} AS VARCHAR) || ' ligne(s)' AS detail")
 
 
-CHECK_EMPLOYEE_RULES = "WITH " + EMPLOYEES_CTE + ", x AS (SELECT e.*, p.seuil_marche_km AS wm, p.seuil_velo_km AS wv FROM employees e, params p)\n" + \
-    " UNION ALL ".join(
+_LIMITS_CTE = ", x AS (SELECT e.*, p.seuil_marche_km AS wm, p.seuil_velo_km AS wv FROM employees e, params p)\n"
+EMPLOYEE_RULES_BODY = " UNION ALL ".join(
         f"SELECT * FROM ({_rule(n, 'employees', c, sev, f'(SELECT count(*) FROM x WHERE {scope})', f'(SELECT count(*) FROM x WHERE ({scope}) AND coalesce({fail}, false))')})"
         for n, c, sev, scope, fail in [
             ("mode_deplacement_enum", "mode_deplacement", "BLOQUANT", "mode_deplacement IS NOT NULL",
@@ -453,10 +453,13 @@ CHECK_EMPLOYEE_RULES = "WITH " + EMPLOYEES_CTE + ", x AS (SELECT e.*, p.seuil_ma
              "mode_deplacement = 'velo_trottinette' AND distance_bureau_km IS NOT NULL", "distance_bureau_km > wv"),
         ])
 
-CHECK_ACTIVITY_RULES = "WITH " + EMPLOYEES_CTE + """,
+CHECK_EMPLOYEE_RULES = "WITH " + EMPLOYEES_CTE + _LIMITS_CTE + EMPLOYEE_RULES_BODY
+
+_ACTIVITY_CTE = """,
 a AS (SELECT DISTINCT id, employee_id, distance_m, date_debut FROM strava_activities),
 ids AS (SELECT DISTINCT employee_id FROM strava_activities)
-""" + " UNION ALL ".join([
+"""
+ACTIVITY_RULES_BODY = " UNION ALL ".join([
     "SELECT * FROM (" + _rule("distance_sport_positive", "strava_activities", "distance_m", "BLOQUANT",
                               "(SELECT count(*) FROM a WHERE distance_m IS NOT NULL)",
                               "(SELECT count(*) FROM a WHERE distance_m <= 0)") + ")",
@@ -467,13 +470,23 @@ ids AS (SELECT DISTINCT employee_id FROM strava_activities)
                               "(SELECT count(*) FROM a)",
                               "(SELECT count(*) FROM a WHERE date_debut < TIMESTAMP '2025-01-01 00:00:00' "
                               "OR date_debut > TIMESTAMP '2025-12-31 23:59:59')") + ")"])
+CHECK_ACTIVITY_RULES = "WITH " + EMPLOYEES_CTE + _ACTIVITY_CTE + ACTIVITY_RULES_BODY
 
-CHECK_GOLD_RULES = "WITH " + GOLD_CTE + "\n" + " UNION ALL ".join([
+GOLD_RULES_BODY = " UNION ALL ".join([
     "SELECT * FROM (" + _rule("gold_non_vide", "avantages_calcules", None, "BLOQUANT", "(SELECT count(*) FROM gold)",
                               "(CASE WHEN (SELECT count(*) FROM gold) = 0 THEN 1 ELSE 0 END)") + ")",
     "SELECT * FROM (" + _rule("prime_coherence_gold", "avantages_calcules", "montant_prime", "BLOQUANT",
                               "(SELECT count(*) FROM gold WHERE eligible_prime)",
                               "(SELECT count(*) FROM gold WHERE eligible_prime AND (montant_prime IS NULL OR montant_prime <= 0))") + ")"])
+CHECK_GOLD_RULES = "WITH " + GOLD_CTE + "\n" + GOLD_RULES_BODY
+
+QUALITY_GATE = ("WITH " + GOLD_CTE + _LIMITS_CTE + _ACTIVITY_CTE + ", res AS (" + EMPLOYEE_RULES_BODY
+                + " UNION ALL " + ACTIVITY_RULES_BODY + " UNION ALL " + GOLD_RULES_BODY + """)
+SELECT *, CASE WHEN nb_bloquants_ko > 0 THEN 'blocked' WHEN nb_warnings_ko > 0 THEN 'warnings' ELSE 'passed' END AS verdict,
+  nb_bloquants_ko = 0 AS pipeline_ok
+FROM (SELECT count(*) AS nb_regles, count(*) FILTER (WHERE resultat) AS nb_ok,
+        count(*) FILTER (WHERE severite = 'BLOQUANT' AND NOT resultat) AS nb_bloquants_ko,
+        count(*) FILTER (WHERE severite <> 'BLOQUANT' AND NOT resultat) AS nb_warnings_ko FROM res) g""")
 
 ACTIVITY_WITH_EMPLOYEE = "WITH " + EMPLOYEES_CTE + """
 SELECT a.*, e.nom, e.prenom, e.bu FROM (SELECT DISTINCT * FROM strava_activities) a LEFT JOIN employees e ON e.id = a.employee_id"""
@@ -637,3 +650,4 @@ UNION ALL SELECT 'dates_strava_fenetre_2025', CAST(id AS VARCHAR) FROM a
 UNION ALL SELECT 'prime_coherence_gold', employee_id FROM gold WHERE eligible_prime AND (montant_prime IS NULL OR montant_prime <= 0)"""
 
 REFERENCE_SQL["quality_failed_rows"] = QUALITY_FAILED_ROWS
+REFERENCE_SQL["quality_gate"] = QUALITY_GATE
