@@ -79,3 +79,16 @@ def test_intake_bronze_and_outbox(spark, scratch):
     manual = p.activities.where(F.col("source") == "manual").select("id").distinct()
     assert out.count() == out.select("id").distinct().count() == manual.count()
     assert out.where(~F.col("sent")).count() == 0
+
+
+def test_poll_backfill_equals_brute_force(spark):
+    import datetime as dt
+    from perkspark.operators.notify import poll_notifications
+    p = Pipeline(spark, sf("odd"))
+    as_of = dt.datetime(2025, 6, 1)
+    got = [r["id"] for r in poll_notifications(p.activities, p.employees, as_of, 60 * 24 * 30).collect()]
+    since = as_of - dt.timedelta(days=30)
+    rows = {(r["id"], r["created_at"]) for r in p.activities.select("id", "created_at", "source").collect()
+            if r["source"] == "manual" and r["created_at"] is not None and r["created_at"] >= since}
+    want = [i for _, i in sorted((c, i) for i, c in rows)]
+    assert got == want and len(got) == len(set(got))
