@@ -260,3 +260,21 @@ def test_failing_sender_marks_only_its_rows(spark):
     sent = deliver(notes, sender, dry_run=False)
     rows = sent.select("id", "sent").collect()
     assert rows and all(r["sent"] == (r["id"] % 2 == 0) for r in rows)
+
+
+def test_generated_values_stay_in_each_sports_range(spark):
+    from perkspark.operators.synth import OTHER_SPORT_SECONDS, SPORT_RANGES, START_HOURS
+    t = Pipeline(spark, sf("sf0.001")).tables
+    rows = generate_activities(athlete_roster(t.raw_sport, t.raw_rh), 2025, 5).collect()
+    assert rows
+    for r in rows:
+        d_lo, d_hi, s_lo, s_hi = SPORT_RANGES.get(r["sport_type"].strip().lower(),
+                                                  (None, None, *OTHER_SPORT_SECONDS))
+        assert s_lo <= r["duree_s"] <= s_hi
+        if d_lo is None:
+            assert r["distance_m"] is None
+        else:
+            assert d_lo <= r["distance_m"] <= d_hi and r["distance_m"] == int(r["distance_m"])
+        assert r["date_debut"].hour in START_HOURS and r["date_debut"].year == 2025
+        assert (r["date_fin"] - r["date_debut"]).total_seconds() == r["duree_s"]
+        assert r["source"] == "generator"
