@@ -278,3 +278,27 @@ def test_generated_values_stay_in_each_sports_range(spark):
         assert r["date_debut"].hour in START_HOURS and r["date_debut"].year == 2025
         assert (r["date_fin"] - r["date_debut"]).total_seconds() == r["duree_s"]
         assert r["source"] == "generator"
+
+
+def test_workbook_with_shared_strings_and_sparse_cells(spark, scratch):
+    import io
+    import zipfile
+    # made-up sheet: header and two declarations, one cell missing, strings shared
+    shared = ('<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+              '<si><t>Matricule</t></si><si><t>Sport</t></si><si><t>Judo</t></si></sst>')
+    sheet = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+             '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
+             '<row r="2"><c r="A2"><v>10000001</v></c><c r="B2" t="s"><v>2</v></c></row>'
+             '<row r="4"><c r="B4" t="inlineStr"><is><t>Voile</t></is></c></row>'
+             '</sheetData></worksheet>')
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/sharedStrings.xml", shared)
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+    with open(f"{scratch}/declarations_test.xlsx", "wb") as f:
+        f.write(buf.getvalue())
+    rows = {r["row_number"]: r for r in W.read_workbooks(spark, scratch).collect()}
+    assert set(rows) == {1, 3}
+    assert rows[1]["kind"] == "sport" and rows[1]["id_salarie"] == "10000001" and rows[1]["pratique_sport"] == "Judo"
+    assert rows[3]["id_salarie"] is None and rows[3]["pratique_sport"] == "Voile"
+    assert rows[1]["source_file"] == "declarations_test.xlsx"
