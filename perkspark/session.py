@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -41,26 +41,18 @@ def build_session(master: str | None = None, app_name: str = "perkspark",
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+    """A fresh path under the cluster's shared checkpoint folder; Spark creates it on the first write.
 
-    The folder comes from ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting gets a private temporary folder, which is then also
-    registered as the checkpoint folder.
+    The folder comes from ``spark.checkpoint.dir`` and keeps its scheme. Only a
+    local-mode session without that setting gets a private temporary folder, which
+    is then also registered as the checkpoint folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if master.startswith("local-cluster") or not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        base = tempfile.mkdtemp(prefix="perkspark-")
+        base = f"file://{tempfile.mkdtemp(prefix='perkspark-')}"
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"

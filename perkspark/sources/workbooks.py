@@ -173,7 +173,7 @@ def land_raw(rows: DataFrame, kind: str, inserted_at: dt.datetime) -> DataFrame:
         "offset", F.coalesce(F.sum("n").over(Window.orderBy("source_file")
                                              .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     rank = F.row_number().over(Window.partitionBy("source_file").orderBy("row_number"))
-    ranked = r.withColumn("_rank", rank).join(F.broadcast(offsets.select("source_file", "offset")), "source_file")
+    ranked = r.withColumn("_rank", rank).join(offsets.select("source_file", "offset"), "source_file")
     out = ranked.select((F.col("offset") + F.col("_rank")).cast("bigint").alias("id"), *cols,
                         "source_file", F.lit(inserted_at).cast("timestamp_ntz").alias("inserted_at"))
     if kind == "sport":
@@ -218,8 +218,11 @@ def write_workbooks(df: DataFrame, out_dir: str, file_col: str, order_col: str,
                     headers: list[str]) -> DataFrame:
     """One workbook per value of ``file_col`` under ``out_dir``, rows ordered by ``order_col``.
 
-    Each file is written by the task holding its group; returns (file, rows written).
+    Each file is written by the task holding its group, through the executors' file system, so a
+    cluster needs a shared mount at ``out_dir``; returns (file, rows written).
     """
+    out_dir = out_dir.removeprefix("file://").removeprefix("file:")
+
     def write_one(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order_col)
         name = str(pdf[file_col].iloc[0])
