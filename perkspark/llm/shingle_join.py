@@ -27,6 +27,8 @@ from perkspark.llm.components import components
 MEMORY = 500_000
 #: Candidates up to this number are broadcast (16 bytes each); more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
+#: Signatures keep this many values for the band's number; sizes grow by half from band to band.
+BANDS = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,28 +73,33 @@ def bands(limit: int) -> np.ndarray:
     return np.array(out)
 
 
-def signatures(h: np.ndarray, percent: int, tops: np.ndarray) -> np.ndarray:
-    """The PartEnum signatures of a set of shingles."""
-    size, out = len(h), []
+def signatures(h: np.ndarray, percent: int, tops: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """The PartEnum signatures of a set of shingles, and how many a partner shares at least.
+
+    The low bits of a signature tell its band; the numbers are for the first and, if there, the second band.
+    """
+    size, out, least = len(h), [], []
     if not size:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), []
     home = int(np.searchsorted(tops, size))
     for band in (home, home + 1):
         if band > home and size * 100 // percent <= tops[home]:
             break
         k = int(2 * tops[band] * (100 - percent) // (100 + percent))
-        spare = 1 + k // 16
+        spare = 1 + k // 6
         parts = k + 1 + spare
         part = ((h >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
         held = np.bincount(part, minlength=parts)
         total = np.zeros(parts, np.uint64)
         np.add.at(total, part, _mixed(h))
-        mark = _mixed(total + np.uint64(band << 32) + np.arange(parts, dtype=np.uint64))
+        mark = _mixed(total + np.arange(parts, dtype=np.uint64)) & ~np.uint64(BANDS - 1) | np.uint64(band)
         # Sets that match agree on spare + 1 parts. Parts with at most one shingle tell little, and
         # are needed only where so many of them could be all the agreement there is.
         weak = held < 2
-        out.append(mark if weak.sum() > spare else mark[~weak])
-    return np.concatenate(out).view(np.int64)
+        needed = weak.sum() > spare
+        out.append(mark if needed else mark[~weak])
+        least.append(spare + 1 - (0 if needed else int(weak.sum())))
+    return np.concatenate(out).view(np.int64), least
 
 
 def _sign(words: int, percent: int):
@@ -104,12 +111,12 @@ def _sign(words: int, percent: int):
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
                 h = shingles(text, words, known)
                 set_id = int(np.bitwise_xor.reduce(_mixed(h * MIX)).view(np.int64)) if len(h) else 0
-                marks = [] if set_id in seen else signatures(h, percent, tops)
+                marks, least = ([], []) if set_id in seen else signatures(h, percent, tops)
                 seen.add(set_id)
-                rows.append((doc, len(h), set_id, marks))
+                rows.append((doc, len(h), set_id, marks, least))
             if len(seen) > MEMORY:
                 seen.clear()
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "marks"])
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "marks", "least"])
     return run
 
 
@@ -145,18 +152,25 @@ def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -
     shared = saved(signed.select(F.explode("marks").alias("mark"), "set_id").repartition("mark")
                    .withColumns({"low": F.min("set_id").over(by_mark), "high": F.max("set_id").over(by_mark)})
                    .where("low < high").select("mark", "set_id").distinct(), "shared-signatures")
-    members = saved(signed.where("n_shingles > 0").join(shared.select("set_id").distinct(), "set_id", "left_semi")
+    # A set without a partner may share a signature by chance, but rarely as many as partners do.
+    band = F.col("mark").bitwiseAND(BANDS - 1)
+    held = shared.groupBy("set_id", band.alias("band")).agg(F.count("*").alias("n"))
+    least = (signed.where("size(least) > 0").select("set_id", F.element_at("marks", 1).bitwiseAND(BANDS - 1).alias("home"), "least")
+             .distinct().select("set_id", "home", F.posexplode("least").alias("next", "least"))
+             .select("set_id", (F.col("home") + F.col("next")).alias("band"), "least"))
+    close = saved(held.join(least, ["set_id", "band"]).where("n >= least").select("set_id", "band"), "close-sets")
+    shared = saved(shared.withColumn("band", band).join(close, ["set_id", "band"]).select("mark", "set_id"), "close-signatures")
+    members = saved(signed.where("n_shingles > 0").join(close.select("set_id").distinct(), "set_id", "left_semi")
                     .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "candidates")
     if members.count() <= BROADCAST_ROWS:
         members = F.broadcast(members)
     texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text").join(members, "doc_id")
-    sets = saved(texts.select("set_id", "text").mapInPandas(_hash(words), "set_id long, hashes array<long>")
-                 .dropDuplicates(["set_id"]), "shingle-sets")
+    sets = saved(texts.select("set_id", "text").mapInPandas(_hash(words), "set_id long, hashes array<long>"), "shingle-sets")
     own = (sets.select("set_id", F.explode("hashes").alias("h")).groupBy("h")
            .agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
            .groupBy("set_id").agg(F.count("*").cast("int").alias("own")))
     able = (sets.select("set_id", F.size("hashes").alias("size")).join(own, "set_id", "left")
-            .withColumn("own", F.coalesce("own", F.lit(0))).where(f"100 * (size - own) >= {percent} * size"))
+            .withColumn("own", F.coalesce("own", F.lit(0))).where(f"100 * (size - own) >= {percent} * size").distinct())
     buckets = saved(shared.join(saved(able, "able"), "set_id").select(
         "mark", F.struct("own", "set_id", "size").alias("x")), "buckets")
     stars = (buckets.withColumn("y", F.min("x").over(by_mark)).where("x.set_id <> y.set_id").where(_may_match(percent))
@@ -185,7 +199,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     keep a null id and component unless they link. Repeated rows each get their row.
     """
     signed = saved(docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text").mapInPandas(
-        _sign(words, percent), "doc_id long, n_shingles long, set_id long, marks array<long>"), "signatures")
+        _sign(words, percent), "doc_id long, n_shingles long, set_id long, marks array<long>, least array<long>"), "signatures")
     links = _linked_sets(signed, docs, words, percent)
     firsts = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     groups = saved(firsts.join(links, firsts["set_id"] == links["node"], "left")
