@@ -158,8 +158,8 @@ def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -
     least = (signed.where("size(least) > 0").select("set_id", F.element_at("marks", 1).bitwiseAND(BANDS - 1).alias("home"), "least")
              .distinct().select("set_id", "home", F.posexplode("least").alias("next", "least"))
              .select("set_id", (F.col("home") + F.col("next")).alias("band"), "least"))
-    close = saved(held.join(least, ["set_id", "band"]).where("n >= least").select("set_id", "band"), "close-sets")
-    shared = saved(shared.withColumn("band", band).join(close, ["set_id", "band"]).select("mark", "set_id"), "close-signatures")
+    close = saved(held.join(least, ["set_id", "band"]).where("n >= least").select("set_id", "band", "least"), "close-sets")
+    shared = saved(shared.withColumn("band", band).join(close, ["set_id", "band"]).select("mark", "set_id", "least"), "close-signatures")
     members = saved(signed.where("n_shingles > 0").join(close.select("set_id").distinct(), "set_id", "left_semi")
                     .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "candidates")
     if members.count() <= BROADCAST_ROWS:
@@ -172,7 +172,7 @@ def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -
     able = (sets.select("set_id", F.size("hashes").alias("size")).join(own, "set_id", "left")
             .withColumn("own", F.coalesce("own", F.lit(0))).where(f"100 * (size - own) >= {percent} * size").distinct())
     buckets = saved(shared.join(saved(able, "able"), "set_id").select(
-        "mark", F.struct("own", "set_id", "size").alias("x")), "buckets")
+        "mark", F.struct("own", "set_id", "size", "least").alias("x")), "buckets")
     stars = (buckets.withColumn("y", F.min("x").over(by_mark)).where("x.set_id <> y.set_id").where(_may_match(percent))
              .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
     links = saved(_matching(stars, sets, percent), "star-links")
@@ -186,7 +186,8 @@ def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -
     others = placed.select("mark", F.col("x").alias("y"), F.col("part").alias("ypart"), F.col("out").alias("yout"))
     rest = (outside.join(others, (outside["mark"] == others["mark"]) & (F.col("part") != F.col("ypart"))
                          & (~F.col("yout") | (F.col("x.set_id") < F.col("y.set_id"))) & _may_match(percent))
-            .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
+            .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), outside["mark"].bitwiseAND(BANDS - 1))
+            .agg(F.count("*").alias("n"), F.max(F.greatest("x.least", "y.least")).alias("least")).where("n >= least"))
     return components(links.union(_matching(rest, sets, percent)))
 
 
