@@ -102,7 +102,7 @@ def stripped_or_null(c) -> Column:
 @column_memo
 def id_from_text(t) -> Column:
     t = _c(t)
-    as_int = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double").try_cast("bigint").cast("string"))
+    as_int = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,10)").try_cast("bigint").cast("string"))
     return F.coalesce(as_int, t)
 
 

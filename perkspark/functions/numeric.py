@@ -6,6 +6,8 @@ reported means are therefore summed as decimals and divided once.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,15 +26,19 @@ def round_half_up(c, places: int, out_type: str | None = None) -> Column:
     return r.cast(out_type) if out_type else r
 
 
-def exact_mean(c, scale: int = 6) -> Column:
-    """sum / count over non-NULL values with decimal arithmetic; NULL over no values."""
-    v = as_decimal(c, 28, scale)
-    return F.try_divide(F.sum(v), F.count(v).cast("decimal(20,0)"))
-
+def mean_half_up(c, places: int, out_type: str, scale: int = 6, divisor: int = 1) -> Column:
+    """The mean of a column divided by ``divisor``, rounded half-up once; NULL over no values.
 
-def mean_half_up(c, places: int, out_type: str, scale: int = 6) -> Column:
-    """The exact mean of a column rounded half-up and cast to ``out_type``."""
-    return F.round(exact_mean(c, scale), places).cast(out_type)
+    Sum and count are compared as whole numbers, so a mean just below a half is never rounded up.
+    """
+    v = as_decimal(c, 28, scale)
+    whole = lambda x: x.cast("decimal(38,0)")
+    total = whole(F.sum(v) * F.lit(10 ** scale))
+    unit = whole(F.count(v) * F.lit(divisor * 10 ** (scale - places)))
+    twice = whole(F.abs(total) * 2 + unit)
+    steps = whole((twice - twice % whole(unit * 2)) / whole(unit * 2)).cast("decimal(20,0)")
+    mean = F.when(total < 0, -steps).otherwise(steps) * F.lit(Decimal(1).scaleb(-places))
+    return F.when(F.count(v) > 0, mean).cast(out_type)
 
 
 def count_true(cond: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,16 +35,17 @@ def append_audit(df: DataFrame, runs_path: str) -> None:
 class RunLog:
     """Collects the steps of one run and appends them to ``runs_path`` as they finish."""
 
-    def __init__(self, spark: SparkSession, runs_path: str, flow: str, run_id: str | None = None,
-                 clock=None):
+    def __init__(self, spark: SparkSession, runs_path: str, flow: str, run_id: str | None = None):
         self.spark, self.runs_path, self.flow = spark, runs_path, flow
         self.run_id = run_id or str(uuid.uuid4())
-        self.clock = clock or dt.datetime.now
+        self._last = time.monotonic()
         self.steps: list[tuple] = []
 
     def log(self, step: str, status: str, start: dt.datetime, rows: int | None = None,
             error: str | None = None, metadata: dict | None = None) -> None:
-        end = self.clock()
+        """Append a step that began at ``start`` and took the time since the last logged one."""
+        now = time.monotonic()
+        end, self._last = start + dt.timedelta(seconds=now - self._last), now
         append_audit(audit_row(self.spark, self.run_id, self.flow, step, status, start, end, rows,
                                error, metadata), self.runs_path)
         self.steps.append((step, status, rows))

@@ -14,11 +14,11 @@ from perkspark.schemas import GOLD
 def unique_activities(activities: DataFrame, *cols: str) -> DataFrame:
     """One row per activity id with the given columns.
 
-    Rows sharing an id are delivered copies. Selecting the columns first keeps the
-    dedup shuffle narrow; the partial aggregate removes copies before it.
+    Rows sharing an id are delivered copies, equal in every column. Selecting the columns first keeps
+    the shuffle narrow, and comparing whole rows needs hash aggregates only, no sort.
     """
     keep = ["id"] + [c for c in cols if c != "id"]
-    return activities.select(*keep).dropDuplicates(["id"])
+    return activities.select(*keep).distinct()
 
 
 def with_anchor(activities: DataFrame, anchor: dt.datetime | None = None) -> DataFrame:

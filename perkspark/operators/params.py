@@ -60,7 +60,7 @@ def load_parameters(config: DataFrame, version_override: str | None = None) -> D
         if typ == "string":
             got = F.when(raw != "", raw)
         else:
-            got = raw.try_cast(typ)
+            got = F.when(raw.rlike(r"^[+-]?[0-9]+([.][0-9]+)?$"), raw.try_cast(typ))
         dflt = F.lit(default).cast(typ) if default is not None else F.lit(None).cast(typ)
         if name == "params_version" and version_override is not None:
             cols.append(F.lit(version_override).alias(name))

@@ -16,18 +16,12 @@ from pyspark.sql import functions as F
 
 from perkspark.functions import labels as L
 from perkspark.functions.clean import is_null_token
-from perkspark.functions.numeric import count_true
+from perkspark.functions.numeric import count_true, mean_half_up
 from perkspark.operators.gold import unique_activities
 from perkspark.operators.joins import salted_left_join
 from perkspark.operators.silver import commute_eligible
 
 
-def _mean(c, places: int, out: str, scale: int = 6, divisor: int = 1):
-    v = (F.col(c) if isinstance(c, str) else c).cast(f"decimal(28,{scale})")
-    m = F.try_divide(F.sum(v), (F.count(v) * divisor).cast("decimal(20,0)"))
-    return F.round(m, places).cast(out)
-
-
 def _sum_dec(c, out: str = "decimal(22,2)"):
     return F.sum(F.col(c) if isinstance(c, str) else c).cast(out)
 
@@ -49,7 +43,7 @@ def bu_overview(benefits: DataFrame) -> DataFrame:
                  _sum_dec("montant_prime").alias("cout_prime_euros"),
                  count_true(F.col("eligible_jours_be")).alias("nb_eligible_be"),
                  F.sum("nb_jours_bienetre").cast("bigint").alias("total_jours_be"),
-                 _mean(F.when(elig, F.col("montant_prime")), 2, "decimal(12,2)").alias("prime_moy_euros"),
+                 mean_half_up(F.when(elig, F.col("montant_prime")), 2, "decimal(12,2)").alias("prime_moy_euros"),
                  F.max("params_version").alias("params_version"),
                  F.max("date_calcul").alias("date_calcul"))
             .orderBy(F.desc_nulls_last("cout_prime_euros"), F.asc_nulls_last("bu")))
@@ -99,7 +93,7 @@ def benefit_kpis(gold: DataFrame, activities: DataFrame) -> DataFrame:
         count_true(F.col("eligible_jours_be")).alias("nb_eligible_be"),
         F.coalesce(_sum_dec("montant_prime"), F.lit(0).cast("decimal(22,2)")).alias("cout_total_primes"),
         F.sum("nb_jours_bienetre").cast("bigint").alias("total_jours_be"),
-        _mean("nb_activites_12m", 1, "decimal(10,1)").alias("moy_activites"),
+        mean_half_up("nb_activites_12m", 1, "decimal(10,1)").alias("moy_activites"),
         F.max("nb_activites_12m").alias("max_activites"),
         F.max("params_version").alias("params_version"),
         F.max("date_calcul").alias("date_calcul"))
@@ -126,11 +120,11 @@ def benefit_measures(detail: DataFrame, dims: list[str] | None = None) -> DataFr
            .agg(F.count(F.lit(1)).alias("nb_salaries"),
                 count_true(elig).alias("nb_eligible_prime"),
                 _sum_dec("montant_prime_euros").alias("cout_total"),
-                _mean(F.when(elig, F.col("montant_prime_euros")), 2, "decimal(12,2)").alias("prime_moy_eligibles"),
-                _mean("salaire_brut", 2, "decimal(14,2)").alias("salaire_moy"),
+                mean_half_up(F.when(elig, F.col("montant_prime_euros")), 2, "decimal(12,2)").alias("prime_moy_eligibles"),
+                mean_half_up("salaire_brut", 2, "decimal(14,2)").alias("salaire_moy"),
                 count_true(F.col("eligible_jours_be")).alias("nb_eligible_be"),
                 F.sum("nb_jours_be").cast("bigint").alias("total_jours_be"),
-                _mean("nb_activites_12m", 1, "decimal(10,1)").alias("moy_activites"),
+                mean_half_up("nb_activites_12m", 1, "decimal(10,1)").alias("moy_activites"),
                 F.max("nb_activites_12m").alias("max_activites")))
     return agg.select(
         *dims, "nb_salaries", "nb_eligible_prime",
@@ -216,7 +210,7 @@ def commute_breakdown(employees: DataFrame, dims: list[str] | None = None) -> Da
             .agg(F.count(F.lit(1)).alias("nb_salaries"),
                  count_true(F.col("eligible_prime")).alias("nb_eligible_prime"),
                  F.count_if(F.col("salaire_brut").isNull()).alias("nb_salaire_null"),
-                 _mean("distance_bureau_km", 2, "decimal(12,2)").alias("distance_moy_km"))
+                 mean_half_up("distance_bureau_km", 2, "decimal(12,2)").alias("distance_moy_km"))
             .orderBy(F.desc("nb_salaries"), *[F.asc_nulls_last(d) for d in dims]))
 
 
@@ -234,10 +228,10 @@ def silver_profile(employees: DataFrame) -> DataFrame:
         F.count("distance_bureau_km").alias("nb_avec_distance"),
         count_true(F.col("eligible_prime")).alias("nb_eligible_prime"),
         F.count_if(s.isNull()).alias("nb_salaire_null"),
-        _mean("distance_bureau_km", 1, "decimal(10,1)").alias("distance_moy_km"),
+        mean_half_up("distance_bureau_km", 1, "decimal(10,1)").alias("distance_moy_km"),
         F.round(F.min(d), 1).cast("decimal(10,1)").alias("distance_min_km"),
         F.round(F.max(d), 1).cast("decimal(10,1)").alias("distance_max_km"),
-        _mean("salaire_brut", 2, "decimal(14,2)").alias("salaire_moy"),
+        mean_half_up("salaire_brut", 2, "decimal(14,2)").alias("salaire_moy"),
         F.min(s).cast("decimal(12,2)").alias("salaire_min"),
         F.max(s).cast("decimal(12,2)").alias("salaire_max"))
 
@@ -323,7 +317,7 @@ def activity_measures(monthly: DataFrame, dims: list | None = None) -> DataFrame
                  F.sum(F.when(F.col("source") == "generator", n)).cast("bigint").alias("nb_generees"),
                  F.sum(F.when(F.col("source") == "manual", n)).cast("bigint").alias("nb_manuelles"),
                  F.sum("distance_tot_km").cast("decimal(22,2)").alias("distance_tot_km"),
-                 _mean("distance_moy_km", 2, "decimal(12,2)").alias("distance_moy_km")))
+                 mean_half_up("distance_moy_km", 2, "decimal(12,2)").alias("distance_moy_km")))
 
 
 def measured_sport_stats(activities: DataFrame) -> DataFrame:
@@ -332,8 +326,8 @@ def measured_sport_stats(activities: DataFrame) -> DataFrame:
     return (acts.groupBy("sport_type")
             .agg(F.count(F.lit(1)).alias("nb_activites"),
                  F.count_distinct("employee_id").alias("nb_athletes"),
-                 _mean("distance_m", 2, "decimal(12,2)", scale=4, divisor=1000).alias("distance_moy_km"),
-                 _mean("duree_s", 1, "decimal(12,1)", scale=0, divisor=60).alias("duree_moy_min"))
+                 mean_half_up("distance_m", 2, "decimal(12,2)", scale=4, divisor=1000).alias("distance_moy_km"),
+                 mean_half_up("duree_s", 1, "decimal(12,1)", scale=0, divisor=60).alias("duree_moy_min"))
             .orderBy(F.desc("nb_activites"), "sport_type"))
 
 
@@ -341,8 +335,8 @@ def sport_summary(activities: DataFrame, k: int | None = None) -> DataFrame:
     acts = unique_activities(activities, "sport_type", "distance_m", "duree_s")
     out = (acts.groupBy("sport_type")
            .agg(F.count(F.lit(1)).alias("nb_activites"),
-                _mean("duree_s", 1, "decimal(12,1)", scale=0, divisor=60).alias("duree_moy_min"),
-                _mean("distance_m", 2, "decimal(12,2)", scale=4, divisor=1000).alias("distance_moy_km"))
+                mean_half_up("duree_s", 1, "decimal(12,1)", scale=0, divisor=60).alias("duree_moy_min"),
+                mean_half_up("distance_m", 2, "decimal(12,2)", scale=4, divisor=1000).alias("distance_moy_km"))
            .orderBy(F.desc("nb_activites"), "sport_type"))
     return out.limit(k) if k else out
 

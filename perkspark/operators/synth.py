@@ -98,7 +98,7 @@ def generate_activities(roster: DataFrame, year: int = 2025, seed: int = 0, id_b
     comment = F.when(_u(seed, "c", *k) < COMMENT_SHARE,
                      F.element_at(F.array(*[F.lit(c) for c in COMMENTS]),
                                   (F.floor(_u(seed, "ct", *k) * len(COMMENTS)) + 1).cast("int")))
-    act_id = (F.lit(id_base) + ((F.col("sport_row_id") * (1 << 20) + F.col("_rh")) * 12 + F.col("m") - 1)
+    act_id = (F.lit(id_base) + ((F.col("sport_row_id") * (1 << 27) + F.col("_rh")) * 12 + F.col("m") - 1)
               * MAX_PER_MONTH + F.col("k")).cast("bigint")
     out = slots.select(
         act_id.alias("id"), F.col("id_salarie").alias("employee_id"), start.alias("date_debut"),

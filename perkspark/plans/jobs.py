@@ -26,7 +26,7 @@ from perkspark.plans.pipeline import RUN_AT, Pipeline
 from perkspark.schemas import ACTIVITIES, EMPLOYEES, GOLD, ROUTE_CACHE
 from perkspark.session import work_dir
 from perkspark.sources import layers
-from perkspark.sources.tables import Tables
+from perkspark.sources.tables import Tables, table_path
 from perkspark.streaming import jobs as S
 from perkspark.streaming.common import file_stream
 
@@ -35,10 +35,6 @@ def _root(spark: SparkSession, out_root: str | None, name: str) -> str:
     return out_root or work_dir(spark, name)
 
 
-def _clock(run_at: dt.datetime):
-    return lambda: run_at
-
-
 # ---------------------------------------------------------------- silver
 
 def build_silver_employees_job(spark: SparkSession, data_dir: str, out_root: str | None = None,
@@ -46,7 +42,7 @@ def build_silver_employees_job(spark: SparkSession, data_dir: str, out_root: str
                                dry_run: bool = False, log: RunLog | None = None) -> DataFrame:
     """Write the employees snapshot (schema included) and the extended route cache."""
     root = _root(spark, out_root, "silver")
-    log = log or RunLog(spark, f"{root}/pipeline_runs", "etl_silver", clock=_clock(run_at))
+    log = log or RunLog(spark, f"{root}/pipeline_runs", "etl_silver")
     p = Pipeline(spark, data_dir, run_at=run_at, skip_lookups=skip_lookups)
     start = run_at
     if p.tables.raw_rh.isEmpty():
@@ -99,7 +95,7 @@ def compute_benefits_gold_job(spark: SparkSession, data_dir: str, out_root: str
                               log: RunLog | None = None) -> DataFrame:
     """Write this parameter version's gold rows; other versions of the table stay as they are."""
     root = _root(spark, out_root, "gold")
-    log = log or RunLog(spark, f"{root}/pipeline_runs", "etl_gold", clock=_clock(run_at))
+    log = log or RunLog(spark, f"{root}/pipeline_runs", "etl_gold")
     p = Pipeline(spark, data_dir, run_at=run_at, params=params, anchor=anchor)
     emp = employees if employees is not None else p.employees
     if emp.isEmpty() or p.activities.isEmpty():
@@ -113,7 +109,7 @@ def compute_benefits_gold_job(spark: SparkSession, data_dir: str, out_root: str
 
 
 def read_gold_version(spark: SparkSession, path: str, version: str | None = None) -> DataFrame:
-    g = spark.read.parquet(path)
+    g = spark.read.schema(GOLD).parquet(path)
     if version is not None:
         g = g.where(F.col("params_version") == version)
     return g.select(GOLD.fieldNames())
@@ -125,7 +121,7 @@ def gold_version_history_job(spark: SparkSession, data_dir: str, param_sets: lis
     root = _root(spark, out_root, "gold-versions")
     for params in param_sets:
         compute_benefits_gold_job(spark, data_dir, root, run_at, params=params)
-    g = spark.read.parquet(f"{root}/avantages_calcules")
+    g = spark.read.schema(GOLD).parquet(f"{root}/avantages_calcules")
     return g.select("params_version", *[c for c in GOLD.fieldNames() if c != "params_version"])
 
 
@@ -157,7 +153,7 @@ def export_bi_datasets_job(spark: SparkSession, data_dir: str, out_root: str | N
                            log: RunLog | None = None) -> DataFrame:
     """CSV files of the seven datasets under ``<root>/exports/<dataset>``; one count row each."""
     root = _root(spark, out_root, "exports")
-    log = log or RunLog(spark, f"{root}/pipeline_runs", "export_tableau", clock=_clock(run_at))
+    log = log or RunLog(spark, f"{root}/pipeline_runs", "export_tableau")
     p = pipeline or Pipeline(spark, data_dir, run_at=run_at)
     # the seven datasets share the employees and benefits rows: build them once for this job
     shared = [p.employees.persist(), p.benefits.persist()]
@@ -178,10 +174,11 @@ def generate_activities_job(spark: SparkSession, data_dir: str, out_root: str |
     root = _root(spark, out_root, "generate")
     t = Tables(spark, data_dir)
     roster = athlete_roster(t.raw_sport, t.raw_rh)
-    gen = _generate(roster, year, seed, id_base=0)
+    kept = replace_generated(t.strava_activities, t.strava_activities.limit(0), purge)
+    gen = _generate(roster, year, seed, id_base=(kept.agg(F.max("id")).first()[0] or 0) + 1)
     table = replace_generated(t.strava_activities, gen, purge)
     n = layers.write_layer(table, f"{root}/strava_activities")
-    log = RunLog(spark, f"{root}/pipeline_runs", "generate_activities", clock=_clock(run_at))
+    log = RunLog(spark, f"{root}/pipeline_runs", "generate_activities")
     log.log("generate", "SUCCESS", run_at, n,
             metadata={"seed": seed, "nb_athletes": roster.select("id_salarie").distinct().count(),
                       "dry_run": False})
@@ -198,14 +195,14 @@ def _stream_root(spark, out_root, name):
 def stream_activity_intake_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     from perkspark.schemas import SUBMISSIONS
     root, ck = _stream_root(spark, out_root, "intake")
-    posts = file_stream(spark, data_dir, SUBMISSIONS, pattern="submissions.parquet")
+    posts = file_stream(spark, table_path(data_dir, "submissions"), SUBMISSIONS)
     S.stream_activity_intake(posts, f"{root}/activities", f"{root}/quarantine", ck).awaitTermination()
     return S.read_intake(spark, f"{root}/activities")
 
 
 def stream_bronze_activities_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     root, ck = _stream_root(spark, out_root, "bronze-stream")
-    acts = file_stream(spark, data_dir, ACTIVITIES, pattern="strava_activities.parquet")
+    acts = file_stream(spark, table_path(data_dir, "strava_activities"), ACTIVITIES)
     S.stream_bronze_activities(acts, f"{root}/bronze", ck).awaitTermination()
     return spark.read.parquet(f"{root}/bronze").select(*ACTIVITIES.fieldNames(), "mois")
 
@@ -213,14 +210,14 @@ def stream_bronze_activities_job(spark: SparkSession, data_dir: str, out_root: s
 def stream_notifications_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     root, ck = _stream_root(spark, out_root, "outbox")
     p = Pipeline(spark, data_dir)
-    acts = file_stream(spark, data_dir, ACTIVITIES, pattern="strava_activities.parquet")
+    acts = file_stream(spark, table_path(data_dir, "strava_activities"), ACTIVITIES)
     S.stream_notifications(acts, p.employees, f"{root}/outbox", ck).awaitTermination()
     return S.read_outbox(spark, f"{root}/outbox")
 
 
 def stream_monthly_activity_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     root, ck = _stream_root(spark, out_root, "monthly-stream")
-    acts = file_stream(spark, data_dir, ACTIVITIES, pattern="strava_activities.parquet")
+    acts = file_stream(spark, table_path(data_dir, "strava_activities"), ACTIVITIES)
     S.stream_monthly_groups(acts, f"{root}/groups", ck).awaitTermination()
     return S.monthly_from_stream(spark, f"{root}/groups", Pipeline(spark, data_dir).employees)
 
@@ -228,14 +225,14 @@ def stream_monthly_activity_job(spark: SparkSession, data_dir: str, out_root: st
 def stream_trailing_counts_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     root, ck = _stream_root(spark, out_root, "trailing-stream")
     p = Pipeline(spark, data_dir)
-    acts = file_stream(spark, data_dir, ACTIVITIES, pattern="strava_activities.parquet")
+    acts = file_stream(spark, table_path(data_dir, "strava_activities"), ACTIVITIES)
     S.stream_trailing_store(acts, f"{root}/store", ck).awaitTermination()
     return S.trailing_from_store(spark, f"{root}/store", p.params.fenetre_activites_j)
 
 
 def stream_activity_quality_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     root, ck = _stream_root(spark, out_root, "quality-stream")
-    acts = file_stream(spark, data_dir, ACTIVITIES, pattern="strava_activities.parquet")
+    acts = file_stream(spark, table_path(data_dir, "strava_activities"), ACTIVITIES)
     S.stream_activity_quality_state(acts, f"{root}/state", ck).awaitTermination()
     return S.quality_from_state(spark, f"{root}/state", Pipeline(spark, data_dir).employees)
 
@@ -255,7 +252,7 @@ def nightly_benefits_refresh_job(spark: SparkSession, data_dir: str, out_root: s
     is called with the failed steps when any step fails.
     """
     root = _root(spark, out_root, "nightly")
-    log = RunLog(spark, f"{root}/pipeline_runs", "pipeline_complet", run_id=run_id, clock=_clock(run_at))
+    log = RunLog(spark, f"{root}/pipeline_runs", "pipeline_complet", run_id=run_id)
     done_dir = f"{root}/_done/{log.run_id}"
     results: dict[str, tuple[str, int | None]] = {}
     stop = False
@@ -286,7 +283,7 @@ def nightly_benefits_refresh_job(spark: SparkSession, data_dir: str, out_root: s
             ok, rows = fn()
         except Exception as e:
             results[name] = ("FAILED", None)
-            log.log(name, "FAILED", run_at, None, str(e)[:2000])
+            log.log(name, "FAILED", run_at, None, str(e))
             stop = True
             return
         results[name] = ("SUCCESS" if ok else "FAILED", rows)
@@ -297,7 +294,11 @@ def nightly_benefits_refresh_job(spark: SparkSession, data_dir: str, out_root: s
 
     def silver():
         p = Pipeline(spark, data_dir, run_at=run_at)
+        if p.tables.raw_rh.isEmpty():
+            raise ValueError("raw_rh is empty: nothing to build the employees table from")
         n = layers.write_layer(p.employees, f"{root}/employees")
+        cache = _refresh_cache(employees(), p.tables.gmaps_cache, p.tables.routes, p.params.adresse_bureau, run_at)
+        layers.write_layer(cache, f"{root}/gmaps_cache")
         return True, n
 
     def employees():
@@ -306,6 +307,8 @@ def nightly_benefits_refresh_job(spark: SparkSession, data_dir: str, out_root: s
     def gold():
         p = Pipeline(spark, data_dir, run_at=run_at)
         from perkspark.operators.gold import compute_benefits
+        if employees().isEmpty() or p.activities.isEmpty():
+            raise ValueError("employees and activities must not be empty")
         g = compute_benefits(employees(), p.activities, p.params, p.run_date, run_at)
         return True, layers.write_gold_version(g, f"{root}/avantages_calcules")
 
@@ -317,7 +320,9 @@ def nightly_benefits_refresh_job(spark: SparkSession, data_dir: str, out_root: s
         p = Pipeline(spark, data_dir, run_at=run_at)
         res = Q.run_quality_suite("all", p.params, log.run_id, run_at, employees=employees(),
                                   activities=p.activities, gold=gold_table(), keep_order=True)
-        n = layers.write_layer(res.drop("ordre"), f"{root}/data_quality_results", mode="append")
+        # A rerun replaces this run's partition, so a stop before the step is marked repeats no row.
+        n = layers.write_layer(res.drop("ordre"), f"{root}/data_quality_results", partition_by=["run_id"],
+                               dynamic_partitions=True)
         gate = Q.quality_gate(res).first()
         return bool(gate["pipeline_ok"]), n
 
@@ -402,7 +407,7 @@ def run_quality_suite_job(spark: SparkSession, data_dir: str, out_root: str | No
     n = Q.persist_quality_results(res, f"{root}/data_quality_results")
     stored = spark.read.parquet(f"{root}/data_quality_results").where(F.col("run_id") == run_id)
     gate = Q.quality_gate(stored.join(res.select("regle", "ordre"), "regle"), fail_fast).first()
-    log = RunLog(spark, f"{root}/pipeline_runs", "quality_check", run_id=run_id, clock=_clock(run_at))
+    log = RunLog(spark, f"{root}/pipeline_runs", "quality_check", run_id=run_id)
     log.log("scan", "SUCCESS" if gate["pipeline_ok"] else "FAILED", run_at, n,
             metadata={"suite": suite, "pipeline_ok": bool(gate["pipeline_ok"]), "verdict": gate["verdict"]})
     return stored, bool(gate["pipeline_ok"])

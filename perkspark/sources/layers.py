@@ -55,11 +55,14 @@ def write_gold_version(gold: DataFrame, path: str, fmt: str = "parquet") -> int:
     return write_layer(gold, path, "overwrite", fmt, partition_by=["params_version"], dynamic_partitions=True)
 
 
+CSV_TIMES = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
+
 def export_csv(datasets: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
     """Each dataset as UTF-8 CSV files with a header and byte-order mark, one folder each.
 
     Fields holding a delimiter, quote or line break are quoted with quotes doubled;
-    NULL is an empty field; values keep their leading and trailing spaces. The byte-order mark is the first character of the first
+    NULL is an empty field and an empty text is two quotes; times have microseconds; values keep their leading and trailing spaces. The byte-order mark is the first character of the first
     header name, so every file of the folder starts with it. Rows keep the dataset's
     order (a sorted dataset is range-partitioned, files follow the ranges).
     """
@@ -70,7 +73,7 @@ def export_csv(datasets: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
         obs = Observation()
         (out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
          .option("header", True).option("quote", '"').option("escape", '"')
-         .option("emptyValue", "").option("nullValue", "").option("encoding", "UTF-8")
+         .option("emptyValue", '""').option("timestampNTZFormat", CSV_TIMES).option("nullValue", "").option("encoding", "UTF-8")
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
          .csv(f"{out_dir.rstrip('/')}/{name}"))
         counts[name] = int(obs.get.get("rows", 0) or 0)
@@ -80,6 +83,7 @@ def export_csv(datasets: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an exported dataset back with its schema (byte-order mark included in the header)."""
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+            .option("nullValue", "\0").option("timestampNTZFormat", CSV_TIMES)
             .option("multiLine", True).option("encoding", "UTF-8").schema(schema).csv(path))
 
 

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from perkspark.sources.layers import path_exists
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None,
+
+def file_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files of ``folder`` (optionally only names matching ``pattern``) as a stream."""
+    """The Parquet files of a table as a stream, new ones included; the table is a folder or one file."""
     r = spark.readStream.schema(schema)
-    if pattern:
-        r = r.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    # As a pattern, the path may also name a single file.
+    path = path.rstrip("/")
+    return r.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def batch_path(root: str, batch_id: int) -> str:
@@ -42,8 +44,7 @@ def run(writer, checkpoint: str, available_now: bool = True, processing_time: st
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All batch folders under ``root`` (without the batch id column)."""
-    import os
-    if "://" not in root and not os.path.isdir(root):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).option("basePath", root).parquet(root)
     return df.select(schema.fieldNames())

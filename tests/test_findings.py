@@ -1,0 +1,82 @@
+"""Edge cases of forms, means, exports, parameters, generated ids and streams over folders."""
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from perkspark.functions.clean import id_from_text
+from perkspark.functions.numeric import mean_half_up
+from perkspark.operators.audit import RunLog
+from perkspark.operators.params import load_parameters
+from perkspark.operators.submissions import validate_submissions
+from perkspark.plans import jobs, queries
+from perkspark.sources import layers
+from tests.conftest import sf
+
+AT = dt.datetime(2025, 3, 1, 12)
+
+
+def test_one_bad_post_never_stops_a_batch(spark):
+    # Invented form posts.
+    form = '{"employee_id": "7", "sport_type": "Vélo", "duree_min": %s, "distance_km": %s}'
+    bodies = [form % ("99999999", "1"), form % ("1" * 40, "1"), form % ("30", "0.0005"), form % ("30", "12345678.5"),
+              form % ("30", "1") + " x", form % ("30", "1") + ",{}", "{", "[]", "3", None]
+    posts = spark.createDataFrame([(i, AT, b) for i, b in enumerate(bodies)], "id long, created_at timestamp_ntz, payload string")
+    got = {r["id"]: r for r in validate_submissions(posts).collect()}
+    assert [got[i]["reject_reason"] for i in range(10)] == ["invalid_duration"] * 2 + [None] * 2 + ["invalid_json"] * 6
+    assert got[2]["distance_m"] == 0.5 and got[3]["distance_m"] == 12345678500.0
+
+
+def test_a_mean_just_below_a_half_is_rounded_down(spark):
+    rows = spark.range(2500).select(F.when(F.col("id") == 0, 10.124).otherwise(10.125).alias("v"))
+    assert float(rows.agg(mean_half_up("v", 2, "decimal(10,2)")).first()[0]) == 10.12
+    assert float(rows.where("id > 0").agg(mean_half_up("v", 2, "decimal(10,2)")).first()[0]) == 10.13
+    assert float(rows.where("id > 0").agg(mean_half_up(-F.col("v"), 2, "decimal(10,2)")).first()[0]) == -10.13
+    assert rows.where("id < 0").agg(mean_half_up("v", 2, "decimal(10,2)")).first()[0] is None
+
+
+def test_csv_keeps_microseconds_and_empty_texts(spark, scratch):
+    df = spark.createDataFrame([("a", "", dt.datetime(2025, 1, 2, 3, 4, 5, 678901)), ("b", None, AT)],
+                               "k string, v string, t timestamp_ntz")
+    layers.export_csv({"x": df}, scratch)
+    assert sorted(layers.read_csv_export(spark, f"{scratch}/x", df.schema).collect()) == sorted(df.collect())
+
+
+def test_typed_values(spark):
+    config = spark.createDataFrame([("seuil_marche_km", "NaN"), ("fenetre_activites_j", "30d")], "cle string, valeur string")
+    plain = load_parameters(config.limit(0)).first()
+    assert load_parameters(config).first() == plain
+    ids = spark.createDataFrame([("9007199254740993",), ("1.0000749E+07",)], "v string")
+    assert [r[0] for r in ids.select(id_from_text(F.col("v"))).collect()] == ["9007199254740993", "10000749"]
+
+
+def test_steps_have_durations(spark, scratch):
+    log = RunLog(spark, f"{scratch}/runs", "flow")
+    spark.range(10).count()
+    log.log("step", "SUCCESS", AT)
+    assert log.read().first()["duree_ms"] > 0
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """The smallest tables, each as a folder of part files."""
+    out = tmp_path_factory.mktemp("parts")
+    for name in ("raw_rh", "raw_sport", "strava_activities", "submissions", "gmaps_cache", "routes", "config"):
+        spark.read.parquet(f"{sf('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{out}/{name}.parquet")
+    return str(out)
+
+
+def test_streams_read_folders_of_part_files(spark, folder):
+    for source in (folder, sf("sf0.001")):
+        got = jobs.stream_trailing_counts_job(spark, source)
+        assert sorted(got.collect()) == sorted(queries.trailing_activity_counts(spark, source).select(got.columns).collect())
+        accepted = queries.validate_submissions(spark, source).where("reject_reason is null").count()
+        assert jobs.stream_activity_intake_job(spark, source).count() == accepted > 0
+
+
+def test_generated_ids_are_unique(spark, folder):
+    made = jobs.generate_activities_job(spark, folder)
+    kept = spark.read.parquet(f"{folder}/strava_activities.parquet").where("source is null or source <> 'generator'")
+    assert made.count() == made.select("id").distinct().count() > 0
+    assert made.join(kept, "id").isEmpty()

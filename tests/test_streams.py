@@ -44,7 +44,7 @@ def test_monthly_stream_equals_batch_after_restart(spark, scratch):
 def test_trailing_and_quality_streams_equal_batch(spark, scratch):
     d = sf("sf0.001")
     p = Pipeline(spark, d)
-    acts = lambda: file_stream(spark, d, ACTIVITIES, pattern="strava_activities.parquet")
+    acts = lambda: file_stream(spark, f"{d}/strava_activities.parquet", ACTIVITIES)
     S.stream_trailing_store(acts(), f"{scratch}/store", f"{scratch}/ck1").awaitTermination()
     S.stream_trailing_store(acts(), f"{scratch}/store", f"{scratch}/ck1").awaitTermination()
     got = S.trailing_from_store(spark, f"{scratch}/store", 365)
@@ -58,13 +58,13 @@ def test_trailing_and_quality_streams_equal_batch(spark, scratch):
 def test_intake_bronze_and_outbox(spark, scratch):
     d = sf("sf0.001")
     p = Pipeline(spark, d)
-    posts = file_stream(spark, d, SUBMISSIONS, pattern="submissions.parquet")
+    posts = file_stream(spark, f"{d}/submissions.parquet", SUBMISSIONS)
     S.stream_activity_intake(posts, f"{scratch}/acc", f"{scratch}/rej", f"{scratch}/ck1").awaitTermination()
     v = validate_submissions(p.tables.submissions)
     assert same(S.read_intake(spark, f"{scratch}/acc"), accepted_activities(v))
     assert same(S.read_quarantine(spark, f"{scratch}/rej"), rejected_posts(v))
 
-    acts = lambda: file_stream(spark, d, ACTIVITIES, pattern="strava_activities.parquet")
+    acts = lambda: file_stream(spark, f"{d}/strava_activities.parquet", ACTIVITIES)
     S.stream_bronze_activities(acts(), f"{scratch}/bronze", f"{scratch}/ck2").awaitTermination()
     S.stream_bronze_activities(acts(), f"{scratch}/bronze", f"{scratch}/ck2").awaitTermination()
     bronze = spark.read.parquet(f"{scratch}/bronze").select(ACTIVITIES.fieldNames())
