@@ -60,7 +60,7 @@ def occurrences(stored: DataFrame, windows: DataFrame, lists: int = 3) -> DataFr
     rarest = saved(ranked.where(f"not missing and rank <= {lists}")
                    .select("_w", "term", "offset", "width", F.least("width", F.lit(lists)).alias("needed")), "rarest-terms")
     postings = saved(stored.where("seq <> ''").select(*KEY, F.posexplode(_words("seq")).alias("pos", "term"))
-                     .join(saved(rarest.select("term").distinct(), "index-terms"), "term"), "postings")
+                     .join(saved(rarest.select("term").distinct(), "index-terms"), "term").distinct(), "postings")
     starts = (postings.join(rarest, "term").where("pos >= offset")
               .groupBy(*KEY, "_w", (F.col("pos") - F.col("offset")).alias("start"), "width", "needed")
               .agg(F.count("*").alias("met")).where("met = needed").drop("needed", "met"))
