@@ -128,7 +128,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     return SeverityModel({t: float(v) for t, v in zip(names, w, strict=True)}, [float(c) for c in cuts])
 
 
-def grade_texts(docs: DataFrame, model: SeverityModel, limit: float = 0.25) -> DataFrame:
+def grade_texts(docs: DataFrame, model: SeverityModel, limit: float = 0.5) -> DataFrame:
     """``docs`` (a column ``text``, any others) with ``severity``, the expected grade, and ``toxic``.
 
     A text is toxic if the chance of a grade over 0 exceeds ``limit``. Texts are judged whole; null
