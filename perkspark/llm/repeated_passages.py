@@ -21,7 +21,7 @@ from perkspark.llm.common import NO_ID, saved, table
 
 WINDOW, GRAM = 200, 100
 #: Bytes handled at a time; longer texts go in slices that overlap by a window.
-SLICE = 1 << 20
+SLICE = 1 << 17
 BASE = 0x5851F42D4C957F2D
 KEY = ["_id", "_hash"]
 BROADCAST_ROWS = 2_000_000
@@ -89,8 +89,8 @@ def _find_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _find_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The hash of every window of the given contexts."""
     for b in batches:
-        for text, wanted in zip(b["text"], b["wanted"], strict=True):
-            limits = np.array([(w["context"], w["first"], w["last"], w["times"]) for w in wanted], np.int64)
+        for text, *wanted in b.itertuples(index=False):
+            limits = np.stack(wanted, axis=1)
             for at, part in slices(_encoded(text)):
                 mine = limits[(limits[:, 1] >= at) & (limits[:, 1] < at + SLICE)]
                 size = mine[:, 2] - mine[:, 1] + 1
@@ -118,7 +118,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     if holders.count() <= BROADCAST_ROWS:
         holders = F.broadcast(holders)
     texts = docs.select(*KEY, "text").join(holders, KEY, "left_semi").join(wanted, KEY).dropDuplicates(KEY)
-    windows = saved(texts.select("text", "wanted").mapInPandas(
+    windows = saved(texts.select(
+        "text", "wanted.context", "wanted.first", "wanted.last", "wanted.times").mapInPandas(
         _find_windows, "window long, step long, context long, times long"), "windows")
     again = saved(windows.groupBy("window").agg(F.sum("times").alias("n")).where("n > 1").select("window"), "repeated-windows")
     steps = saved(windows.join(again, "window").groupBy("context").agg(F.sort_array(F.collect_list("step")).alias("steps")), "steps")
@@ -131,15 +132,15 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         rows = []
-        for doc, text, ranges in zip(b["doc_id"], b["text"], b["ranges"], strict=True):
-            data, kept, at, spans = _encoded(text), [], 0, 0
-            for first, end in sorted((r["first"], r["end"]) for r in (ranges if ranges is not None else ())):
-                if first > at or not spans:
-                    kept.append(data[at:first])
-                    spans += 1
-                at = max(at, end)
-            kept = b"".join([*kept, data[at:]])
-            rows.append((doc, len(data), len(data) - len(kept), spans, kept))
+        for doc, text, first, end in b.itertuples(index=False):
+            data, starts, ends = _encoded(text), [], []
+            if first is not None:
+                order = np.argsort(first)
+                first, reach = first[order], np.maximum.accumulate(end[order])
+                fresh = np.flatnonzero(first[1:] > reach[:-1]) + 1
+                starts, ends = first[[0, *fresh]].tolist(), reach[[*(fresh - 1), -1]].tolist()
+            kept = b"".join(data[i:j] for i, j in zip([0, *ends], [*starts, len(data)], strict=True))
+            rows.append((doc, len(data), len(data) - len(kept), len(starts), kept))
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"doc_id": "Int64"})
 
 
@@ -152,7 +153,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.xxhash64("text").alias("_hash"))
     ranges = saved(repeated_ranges(keyed), "repeated-ranges")
-    return keyed.join(ranges, KEY, "left").select("doc_id", "text", "ranges").mapInPandas(
+    return keyed.join(ranges, KEY, "left").select("doc_id", "text", "ranges.first", "ranges.end").mapInPandas(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
