@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -28,9 +29,12 @@ GRAIN = 256
 END_ID = 1
 #: Pieces that one task packs; the last sequences of a task may stay partly empty.
 PER_TASK = 50_000
-MEMORY = 300_000
+#: Words whose ids a worker remembers, some 200 bytes each.
+MEMORY = 1_000_000
 #: A space between white space belongs to a longer run, which the tokenizer splits as a whole.
 RUN = re.compile(r"\s \s|\s \Z|\A \s")
+#: Inside a word, the tokenizer always splits before punctuation that follows a letter, and around a single line break.
+BREAK = re.compile(r"(?<=[^\W\d_])(?=[^\w\s'])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
 
 @cache
@@ -42,23 +46,28 @@ def encoder(path: str) -> Callable[[str], bytes]:
     or with a special token, go to the tokenizer whole.
     """
     from tokenizers import Tokenizer
+    # Spark already runs a task on every core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    whole = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    whole = lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    known: dict[str, bytes] = {}
 
-    class Words(dict):
-        def __missing__(self, word: str) -> bytes:
-            if len(self) >= MEMORY:
-                self.clear()
-            self[word] = ids = whole(word)
-            return ids
-
-    words = Words()
+    def learn(words: list[str]) -> None:
+        parts = {w: BREAK.split(w) for w in words}
+        new = [p for p in {p for ps in parts.values() for p in ps} if p not in known]
+        known.update(zip(new, (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        known.update({w: b"".join(map(known.__getitem__, ps)) for w, ps in parts.items() if len(ps) > 1})
 
     def encode(text: str) -> bytes:
-        if RUN.search(text) or any(s in text for s in special):
+        if "\0" in text or RUN.search(text) or any(s in text for s in special):
             return whole(text)
-        return b"".join(map(words.__getitem__, text.replace(" ", "\0 ").split("\0"))) if "\0" not in text else whole(text)
+        words = text.replace(" ", "\0 ").split("\0")
+        if len(known) > MEMORY:
+            known.clear()
+        if new := [w for w in set(words) if w not in known]:
+            learn(new)
+        return b"".join(map(known.__getitem__, words))
 
     return encode
 
