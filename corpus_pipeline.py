@@ -41,7 +41,7 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where every piece of the documents lies in the training sequences."""
+    """The token ids of every piece of the documents, and where it lies in the training sequences."""
     return pack_documents(docs)
 
 

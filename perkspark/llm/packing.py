@@ -147,16 +147,15 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, per_task: int = PER_TAS
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of every document lies in the training sequences."""
-    return pack_documents(table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
+    packed = pack_documents(table(spark, data_dir, "documents"), tokenizer_dir)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pieces of all documents with a checksum of their ids, their sequence and their offset.
+    """Pieces of all documents with their ids, their sequence and their offset in it.
 
     ``tokenizer_dir`` holds ``byte_bpe_50k.json``; it defaults to the environment's TOKENIZER_DIR.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = cut_documents(docs, path).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(pieces)
+    return pack_pieces(cut_documents(docs, path))
