@@ -29,6 +29,8 @@ MEMORY = 500_000
 BROADCAST_ROWS = 2_000_000
 #: Signatures keep this many values for the band's number; sizes grow by half from band to band.
 BANDS = 64
+#: The bit of a signature that marks a part with at most one shingle.
+WEAK = BANDS
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,14 +75,15 @@ def bands(limit: int) -> np.ndarray:
     return np.array(out)
 
 
-def signatures(h: np.ndarray, percent: int, tops: np.ndarray) -> tuple[np.ndarray, list[int]]:
+def signatures(h: np.ndarray, percent: int, tops: np.ndarray) -> tuple[np.ndarray, list[int], list[int]]:
     """The PartEnum signatures of a set of shingles, and how many a partner shares at least.
 
-    The low bits of a signature tell its band; the numbers are for the first and, if there, the second band.
+    The low bits of a signature tell its band and whether its part is weak. The numbers are for the first and,
+    if there, the second band: all shared signatures if the partner shows its weak parts too, and the strong ones.
     """
-    size, out, least = len(h), [], []
+    size, out, least, strong = len(h), [], [], []
     if not size:
-        return np.empty(0, np.int64), []
+        return np.empty(0, np.int64), [], []
     home = int(np.searchsorted(tops, size))
     for band in (home, home + 1):
         if band > home and size * 100 // percent <= tops[home]:
@@ -92,14 +95,17 @@ def signatures(h: np.ndarray, percent: int, tops: np.ndarray) -> tuple[np.ndarra
         held = np.bincount(part, minlength=parts)
         total = np.zeros(parts, np.uint64)
         np.add.at(total, part, _mixed(h))
-        mark = _mixed(total + np.arange(parts, dtype=np.uint64)) & ~np.uint64(BANDS - 1) | np.uint64(band)
         # Sets that match agree on spare + 1 parts. Parts with at most one shingle tell little, and
         # are needed only where so many of them could be all the agreement there is.
         weak = held < 2
+        mark = (_mixed(total + np.arange(parts, dtype=np.uint64)) & ~np.uint64(2 * BANDS - 1)
+                | weak * np.uint64(WEAK) | np.uint64(band))
         needed = weak.sum() > spare
         out.append(mark if needed else mark[~weak])
-        least.append(spare + 1 - (0 if needed else int(weak.sum())))
-    return np.concatenate(out).view(np.int64), least
+        # A partner with few weak parts doesn't show them, and so shares strong ones only.
+        strong.append(spare + 1 - min(int(weak.sum()), int(spare)))
+        least.append(spare + 1 if needed else strong[-1])
+    return np.concatenate(out).view(np.int64), least, strong
 
 
 def _sign(words: int, percent: int):
@@ -111,12 +117,12 @@ def _sign(words: int, percent: int):
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
                 h = shingles(text, words, known)
                 set_id = int(np.bitwise_xor.reduce(_mixed(h * MIX)).view(np.int64)) if len(h) else 0
-                marks, least = ([], []) if set_id in seen else signatures(h, percent, tops)
+                marks, least, strong = ([], [], []) if set_id in seen else signatures(h, percent, tops)
                 seen.add(set_id)
-                rows.append((doc, len(h), set_id, marks, least))
+                rows.append((doc, len(h), set_id, marks, least, strong))
             if len(seen) > MEMORY:
                 seen.clear()
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "marks", "least"])
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "marks", "least", "strong"])
     return run
 
 
@@ -154,12 +160,16 @@ def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -
                    .where("low < high").select("mark", "set_id").distinct(), "shared-signatures")
     # A set without a partner may share a signature by chance, but rarely as many as partners do.
     band = F.col("mark").bitwiseAND(BANDS - 1)
-    held = shared.groupBy("set_id", band.alias("band")).agg(F.count("*").alias("n"))
-    least = (signed.where("size(least) > 0").select("set_id", F.element_at("marks", 1).bitwiseAND(BANDS - 1).alias("home"), "least")
-             .distinct().select("set_id", "home", F.posexplode("least").alias("next", "least"))
-             .select("set_id", (F.col("home") + F.col("next")).alias("band"), "least"))
-    close = saved(held.join(least, ["set_id", "band"]).where("n >= least").select("set_id", "band", "least"), "close-sets")
-    shared = saved(shared.withColumn("band", band).join(close, ["set_id", "band"]).select("mark", "set_id", "least"), "close-signatures")
+    held = shared.groupBy("set_id", band.alias("band")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("mark").bitwiseAND(WEAK) == 0).alias("n_strong"))
+    least = (signed.where("size(least) > 0")
+             .select("set_id", F.element_at("marks", 1).bitwiseAND(BANDS - 1).alias("home"), F.arrays_zip("least", "strong").alias("both"))
+             .distinct().select("set_id", "home", F.posexplode("both").alias("next", "both"))
+             .select("set_id", (F.col("home") + F.col("next")).alias("band"), "both.*"))
+    close = saved(held.join(least, ["set_id", "band"]).where("n >= least or n_strong >= strong")
+                  .select("set_id", "band", "least", "strong"), "close-sets")
+    shared = saved(shared.withColumn("band", band).join(close, ["set_id", "band"])
+                   .select("mark", "set_id", "least", "strong"), "close-signatures")
     members = saved(signed.where("n_shingles > 0").join(close.select("set_id").distinct(), "set_id", "left_semi")
                     .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "candidates")
     if members.count() <= BROADCAST_ROWS:
@@ -172,7 +182,7 @@ def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -
     able = (sets.select("set_id", F.size("hashes").alias("size")).join(own, "set_id", "left")
             .withColumn("own", F.coalesce("own", F.lit(0))).where(f"100 * (size - own) >= {percent} * size").distinct())
     buckets = saved(shared.join(saved(able, "able"), "set_id").select(
-        "mark", F.struct("own", "set_id", "size", "least").alias("x")), "buckets")
+        "mark", F.struct("own", "set_id", "size", "least", "strong").alias("x")), "buckets")
     stars = (buckets.withColumn("y", F.min("x").over(by_mark)).where("x.set_id <> y.set_id").where(_may_match(percent))
              .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
     links = saved(_matching(stars, sets, percent), "star-links")
@@ -187,7 +197,7 @@ def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -
     rest = (outside.join(others, (outside["mark"] == others["mark"]) & (F.col("part") != F.col("ypart"))
                          & (~F.col("yout") | (F.col("x.set_id") < F.col("y.set_id"))) & _may_match(percent))
             .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), outside["mark"].bitwiseAND(BANDS - 1))
-            .agg(F.count("*").alias("n"), F.max(F.greatest("x.least", "y.least")).alias("least")).where("n >= least"))
+            .agg(F.count("*").alias("n"), F.max(F.greatest("x.strong", "y.strong", F.least("x.least", "y.least"))).alias("least")).where("n >= least"))
     return components(links.union(_matching(rest, sets, percent)))
 
 
@@ -200,7 +210,8 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     keep a null id and component unless they link. Repeated rows each get their row.
     """
     signed = saved(docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text").mapInPandas(
-        _sign(words, percent), "doc_id long, n_shingles long, set_id long, marks array<long>, least array<long>"), "signatures")
+        _sign(words, percent), "doc_id long, n_shingles long, set_id long, marks array<long>, "
+        "least array<long>, strong array<long>"), "signatures")
     links = _linked_sets(signed, docs, words, percent)
     firsts = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     groups = saved(firsts.join(links, firsts["set_id"] == links["node"], "left")
