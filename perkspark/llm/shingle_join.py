@@ -196,7 +196,9 @@ def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -
     others = placed.select("mark", F.col("x").alias("y"), F.col("part").alias("ypart"), F.col("out").alias("yout"))
     rest = (outside.join(others, (outside["mark"] == others["mark"]) & (F.col("part") != F.col("ypart"))
                          & (~F.col("yout") | (F.col("x.set_id") < F.col("y.set_id"))) & _may_match(percent))
-            .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), outside["mark"].bitwiseAND(BANDS - 1))
+            # Which of the two is outside differs from bucket to bucket.
+            .groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"),
+                     outside["mark"].bitwiseAND(BANDS - 1))
             .agg(F.count("*").alias("n"), F.max(F.greatest("x.strong", "y.strong", F.least("x.least", "y.least"))).alias("least")).where("n >= least"))
     return components(links.union(_matching(rest, sets, percent)))
 
