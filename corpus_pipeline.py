@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkspark.llm.common import saved, table, without
+from perkspark.llm.common import saved, table, without, without_repeats
 from perkspark.llm.decontamination import find_contamination
 from perkspark.llm.packing import pack_documents
 from perkspark.llm.personal_data import mask_personal_data
-from perkspark.llm.shingle_join import link_documents
+from perkspark.llm.shingle_join import link_rows
 from perkspark.llm.toxicity import grade_texts, train_severity
 
 
@@ -23,9 +23,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    links = link_documents(docs)
-    return without(docs, links.where("doc_id <> component_id"), ["doc_id"])
+    """One row of each group of near copies: the one with the smallest id. Texts without words all stay."""
+    key = ["doc_id", "text_hash"]
+    links = saved(link_rows(docs).where("n_shingles > 0").select(*key, "first"), "near-copies")
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    repeated = links.where("first").groupBy(key).count().where("count > 1")
+    return without_repeats(without(hashed, links.where("not first"), key), repeated, key).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perkspark.session import work_dir
@@ -53,3 +53,16 @@ def without(docs: DataFrame, unwanted: DataFrame, keys: list[str], broadcast_row
     for k in keys:
         same = same & docs[k].eqNullSafe(unwanted[k])
     return docs.join(unwanted, same, "left_anti")
+
+
+def without_repeats(docs: DataFrame, repeated: DataFrame, keys: list[str]) -> DataFrame:
+    """``docs`` with one row for each value of ``keys`` that is in ``repeated``; other rows stay as they are."""
+    repeated = saved(repeated.select(keys).distinct(), "repeated")
+    if repeated.isEmpty():
+        return docs
+    same = F.lit(True)
+    for k in keys:
+        same = same & docs[k].eqNullSafe(repeated[k])
+    order = Window.partitionBy(*keys).orderBy(F.xxhash64(*docs.columns))
+    one = docs.join(repeated, same, "left_semi").withColumn("_n", F.row_number().over(order)).where("_n = 1").drop("_n")
+    return docs.join(repeated, same, "left_anti").union(one)

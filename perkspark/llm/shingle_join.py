@@ -109,20 +109,20 @@ def signatures(h: np.ndarray, percent: int, tops: np.ndarray) -> tuple[np.ndarra
 
 
 def _sign(words: int, percent: int):
-    """Per document: n_shingles, set_id and signatures (those only once for each set in a task's memory)."""
+    """Per document: its key, n_shingles, set_id and signatures (those only once for each set in a task's memory)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, seen, tops = _Words(), set(), bands(1 << 30)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"], strict=True):
                 h = shingles(text, words, known)
                 set_id = int(np.bitwise_xor.reduce(_mixed(h * MIX)).view(np.int64)) if len(h) else 0
                 marks, least, strong = ([], [], []) if set_id in seen else signatures(h, percent, tops)
                 seen.add(set_id)
-                rows.append((doc, len(h), set_id, marks, least, strong))
+                rows.append((doc, text_hash, len(h), set_id, marks, least, strong))
             if len(seen) > MEMORY:
                 seen.clear()
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "marks", "least", "strong"])
+            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "n_shingles", "set_id", "marks", "least", "strong"])
     return run
 
 
@@ -152,6 +152,11 @@ def _may_match(percent: int) -> Column:
     return 100 * most >= percent * union
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """doc_id (never null), text_hash and text."""
+    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+
+
 def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) of all sets that link with a different set."""
     by_mark = Window.partitionBy("mark")
@@ -171,11 +176,14 @@ def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -
     shared = saved(shared.withColumn("band", band).join(close, ["set_id", "band"])
                    .select("mark", "set_id", "least", "strong"), "close-signatures")
     members = saved(signed.where("n_shingles > 0").join(close.select("set_id").distinct(), "set_id", "left_semi")
-                    .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "candidates")
-    if members.count() <= BROADCAST_ROWS:
+                    .groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("key")).select("set_id", "key.*"), "candidates")
+    n_sets = members.count()
+    if n_sets <= BROADCAST_ROWS:
         members = F.broadcast(members)
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text").join(members, "doc_id")
+    texts = _keyed(docs).join(members, ["doc_id", "text_hash"])
     sets = saved(texts.select("set_id", "text").mapInPandas(_hash(words), "set_id long, hashes array<long>"), "shingle-sets")
+    if sets.count() > n_sets:  # rows that repeat both id and text
+        sets = saved(sets.dropDuplicates(["set_id"]), "distinct-sets")
     own = (sets.select("set_id", F.explode("hashes").alias("h")).groupBy("h")
            .agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
            .groupBy("set_id").agg(F.count("*").cast("int").alias("own")))
@@ -204,26 +212,36 @@ def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -
 
 
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles and component_id.
+    """One row per document: doc_id, n_shingles and component_id, as in ``link_rows``."""
+    return link_rows(docs, words, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def link_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id, text_hash and first.
 
     Documents link when their sets of ``words``-word shingles have a Jaccard similarity of at
-    least ``percent`` hundredths; the component is the smallest doc_id that links reach. Texts
-    without words are empty sets and link with nothing, not even each other. Rows without id
-    keep a null id and component unless they link. Repeated rows each get their row.
+    least ``percent`` hundredths; the component is the smallest doc_id that links reach, and null
+    only if no linked row has an id. Texts without words are empty sets and link with nothing, not
+    even each other. Repeated rows each get their row.
+
+    ``first`` tells the row that can stand for its component: the one with the smallest doc_id, then
+    the smallest text_hash. Rows that repeat both are first together.
     """
-    signed = saved(docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text").mapInPandas(
-        _sign(words, percent), "doc_id long, n_shingles long, set_id long, marks array<long>, "
+    signed = saved(_keyed(docs).mapInPandas(
+        _sign(words, percent), "doc_id long, text_hash long, n_shingles long, set_id long, marks array<long>, "
         "least array<long>, strong array<long>"), "signatures")
     links = _linked_sets(signed, docs, words, percent)
-    firsts = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    groups = saved(firsts.join(links, firsts["set_id"] == links["node"], "left")
-                   .select("set_id", "first", F.coalesce("component", "set_id").alias("part")), "set-groups")
-    named = saved(groups.join(saved(groups.groupBy("part").agg(F.min("first").alias("component_id")), "group-names"), "part")
-                  .select("set_id", "component_id"), "components")
-    real = lambda c: F.when(F.col(c) != NO_ID, F.col(c)).alias(c)
-    return (signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
-            .join(named, "set_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .select(real("doc_id"), "n_shingles", real("component_id")))
+    key = F.struct((F.col("doc_id") == NO_ID).alias("no_id"), "doc_id", "text_hash")
+    leads = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("lead"))
+    groups = saved(leads.join(links, leads["set_id"] == links["node"], "left")
+                   .select("set_id", "lead", F.coalesce("component", "set_id").alias("part")), "set-groups")
+    named = saved(groups.drop("lead").join(saved(groups.groupBy("part").agg(F.min("lead").alias("lead")), "group-names"), "part")
+                  .select("set_id", "lead"), "components")
+    real = lambda c, name: F.when(F.col(c) != NO_ID, F.col(c)).alias(name)
+    return (signed.select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
+            .join(named, "set_id", "left").withColumn("lead", F.coalesce("lead", key))
+            .select(real("doc_id", "doc_id"), "n_shingles", real("lead.doc_id", "component_id"), "text_hash",
+                    (F.col("lead") == key).alias("first")))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
