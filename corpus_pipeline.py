@@ -32,8 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without those that hold a passage of the benchmark."""
-    found = find_contamination(docs, table(spark, sf_dir, "benchmark")).where("contaminated")
+    """Documents without those that hold a passage of the benchmark, exactly or nearly."""
+    found = find_contamination(docs, table(spark, sf_dir, "benchmark")).where("near_item_ids is not null")
     hashed = docs.withColumn("text_hash", F.xxhash64("text"))
     return without(hashed, found, ["doc_id", "text_hash"]).select(docs.columns)
 

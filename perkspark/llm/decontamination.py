@@ -3,7 +3,8 @@
 Documents are kept as normalised word sequences. For every window of benchmark words, the
 corpus counts name the rarest terms; only these terms' postings (document, position) enter
 the index. A window's offset-adjusted posting lists are intersected, and the few starts
-that all lists share are confirmed against the whole window.
+that all lists share are confirmed against the whole window. Where the lists meet only nearly,
+the words around decide whether the passage is there with words changed, added or left out.
 """
 
 from __future__ import annotations
@@ -15,6 +16,11 @@ from perkspark.llm.common import ascii_lower, row_key, saved, table
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 KEY = ["_id", "_hash"]
+#: A near match's terms may be shifted against each other by this many words at least, and by less than SLACK + REACH.
+SLACK = 3
+REACH = 8
+#: The share of a window's different words that a near match holds.
+NEAR = 0.8
 
 
 def word_sequence(text: Column) -> Column:
@@ -42,12 +48,13 @@ def index_documents(docs: DataFrame) -> DataFrame:
     return seq.withColumn("n_words", (F.length("seq") - F.length(F.replace("seq", F.lit(" "), F.lit("")))).cast("bigint"))
 
 
-def occurrences(stored: DataFrame, windows: DataFrame, lists: int = 3) -> DataFrame:
-    """Where windows occur: (_id, _hash, words, start), start counted from 0.
+def occurrences(stored: DataFrame, windows: DataFrame, width: int, lists: int = 3) -> tuple[DataFrame, DataFrame]:
+    """Where windows occur exactly (_id, _hash, words, start), start counted from 0, and nearly (_id, _hash, words).
 
     ``windows`` has distinct ``words`` arrays. ``lists`` posting lists are intersected per
     window, those of its rarest terms over all documents; a window with a term that no
-    document has cannot occur.
+    document has cannot occur exactly. A near match has all these terms but one at most within a
+    bounded span, and most of the window's words. Windows under ``width`` words say too little for that.
     """
     windows = windows.withColumn("_w", F.xxhash64("words"))
     slots = windows.select("_w", F.size("words").alias("width"), F.posexplode("words").alias("offset", "term"))
@@ -55,42 +62,62 @@ def occurrences(stored: DataFrame, windows: DataFrame, lists: int = 3) -> DataFr
     counts = saved(stored.where("seq <> ''").select(F.explode(_words("seq")).alias("term"))
                    .join(terms, "term").groupBy("term").agg(F.count("*").alias("n")), "term-counts")
     ranked = slots.join(counts, "term", "left").withColumns({
-        "rank": F.row_number().over(Window.partitionBy("_w").orderBy(F.col("n").asc_nulls_first(), "offset")),
+        "rank": F.row_number().over(Window.partitionBy("_w").orderBy(F.col("n").asc_nulls_last(), "offset")),
         "missing": F.max(F.col("n").isNull()).over(Window.partitionBy("_w"))})
-    rarest = saved(ranked.where(f"not missing and rank <= {lists}")
-                   .select("_w", "term", "offset", "width", F.least("width", F.lit(lists)).alias("needed")), "rarest-terms")
+    rarest = saved(ranked.where(f"n is not null and rank <= {lists} and (not missing or width = {width})")
+                   .select("_w", "term", "offset", "width", "rank", "missing", F.least("width", F.lit(lists)).alias("needed")), "rarest-terms")
     postings = saved(stored.where("seq <> ''").select(*KEY, F.posexplode(_words("seq")).alias("pos", "term"))
                      .join(saved(rarest.select("term").distinct(), "index-terms"), "term").distinct(), "postings")
-    starts = (postings.join(rarest, "term").where("pos >= offset")
+    starts = (postings.join(rarest.where("not missing"), "term").where("pos >= offset")
               .groupBy(*KEY, "_w", (F.col("pos") - F.col("offset")).alias("start"), "width", "needed")
               .agg(F.count("*").alias("met")).where("met = needed").drop("needed", "met"))
     starts = saved(starts, "shared-starts")
-    texts = stored.join(saved(starts.select(*KEY).distinct(), "candidates"), KEY, "left_semi").select(*KEY, "seq").distinct()
+    # Starts that differ by SLACK at most share a stretch, as each one near a stretch's begin also counts for the one before.
+    shift = F.col("pos") - F.col("offset")
+    stretch = F.floor(shift / REACH)
+    near = (postings.join(rarest.where(f"width = {width}"), "term")
+            .withColumn("stretch", F.explode(F.when(F.pmod(shift, F.lit(REACH)) < SLACK, F.array(stretch, stretch - 1)).otherwise(F.array(stretch))))
+            .groupBy(*KEY, "_w", "stretch").agg(F.bit_or(F.expr("shiftleft(1, rank)")).alias("met"), F.max("needed").alias("needed"))
+            .where("bit_count(met) >= greatest(needed - 1, least(needed, 2))").select(*KEY, "_w", "stretch"))
+    near = saved(near, "near-starts")
+    texts = saved(stored.join(saved(starts.select(*KEY).union(near.select(*KEY)).distinct(), "candidates"), KEY, "left_semi")
+                  .select(*KEY, "seq").distinct(), "candidate-texts")
+    around = near.groupBy(*KEY).agg(F.collect_list(F.struct("_w", "stretch")).alias("at"))
+    begin = F.greatest(F.col("a.stretch") * REACH, F.lit(0))
+    end = F.col("a.stretch") * REACH + REACH + SLACK + width
+    held = (texts.join(around, KEY).select(*KEY, _words("seq").alias("w"), F.explode("at").alias("a"))
+            .select(*KEY, "a._w", F.slice("w", (begin + 1).cast("int"), (end - begin).cast("int")).alias("part")))
+    nearly = (held.join(windows, "_w").where(F.size(F.array_intersect("words", "part")) >= NEAR * F.size(F.array_distinct("words")))
+              .select(*KEY, "words").distinct())
     by_text = starts.groupBy(*KEY).agg(F.collect_list(F.struct("_w", "start", "width")).alias("at"))
     phrases = (texts.join(by_text, KEY).select(*KEY, _words("seq").alias("w"), F.explode("at").alias("a"))
                .select(*KEY, "a._w", "a.start", F.slice("w", F.col("a.start") + 1, F.col("a.width")).alias("words")))
-    return phrases.join(windows, ["_w", "words"]).select(*KEY, "words", "start")
+    return phrases.join(windows, ["_w", "words"]).select(*KEY, "words", "start"), nearly
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
-    """One row per document: doc_id, n_words, n_hit, item_ids (text, sorted), contaminated and text_hash.
+    """One row per document: doc_id, n_words, n_hit, item_ids (text, sorted), contaminated, text_hash and near_item_ids.
 
     A window is ``width`` consecutive words of an item, or all words of a shorter one. A
     document word inside any occurrence of a window is hit. Null and empty texts have no
     words; items without words match nothing; an item without id can hit words but is not
-    listed. Repeated documents each get their row.
+    listed. Repeated documents each get their row. ``near_item_ids`` are the items with a window that
+    the text holds exactly or with a few words changed, added or left out; null without such a window.
     """
     stored = saved(index_documents(docs), "word-sequences")
     windows = saved(benchmark_windows(benchmark, width), "windows")
-    found = saved(occurrences(stored, windows.select("words").distinct()), "occurrences")
+    exact, nearly = occurrences(stored, windows.select("words").distinct(), width)
+    found = saved(exact, "occurrences")
     covered = F.explode(F.sequence(F.col("start"), F.col("start") + F.size("words") - 1))
     hits = found.select(*KEY, covered.alias("pos")).distinct().groupBy(*KEY).agg(F.count("*").alias("n_hit"))
-    items = (found.select(*KEY, "words").distinct().join(windows, "words")
-             .groupBy(*KEY).agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
-    return (stored.select("doc_id", *KEY, "n_words").join(hits.join(items, KEY), KEY, "left")
+    listed = lambda df, name: (df.select(*KEY, "words").distinct().join(windows, "words")
+                               .groupBy(*KEY).agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias(name)))
+    items = listed(found, "item_ids")
+    near = saved(listed(found.select(*KEY, "words").union(nearly), "near_item_ids"), "near-items")
+    return (stored.select("doc_id", *KEY, "n_words").join(hits.join(items, KEY), KEY, "left").join(near, KEY, "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-                    F.col("n_hit").isNotNull().alias("contaminated"), F.col("_hash").alias("text_hash")))
+                    F.col("n_hit").isNotNull().alias("contaminated"), F.col("_hash").alias("text_hash"), "near_item_ids"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
