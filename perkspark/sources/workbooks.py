@@ -21,6 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from perkspark.session import work_dir
+
+#: Data rows of one written workbook; longer ones go on in further files, named by their first row.
+MAX_ROWS = 5000
+_LATER = re.compile(r"\.from-row-(\d+)(?=\.[^.]*$|$)")
+
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 
@@ -135,7 +141,9 @@ def _decode(batches):
             kind, cols = ("sport", SPORT_COLUMNS) if is_sport else ("rh", RH_COLUMNS)
             where = resolve_headers(headers, cols)
             fname = os.path.basename(path)
-            for n, cells in enumerate(rows[1:], start=1):
+            later = _LATER.search(fname)
+            fname = _LATER.sub("", fname)
+            for n, cells in enumerate(rows[1:], start=int(later[1]) if later else 1):
                 vals = {c: (cells[i] if i < len(cells) else None) for c, i in where.items() if c in cols}
                 vals = {c: (v if v not in (None, "") else None) for c, v in vals.items()}
                 if all(v is None for v in vals.values()):
@@ -152,7 +160,10 @@ LANDING_SCHEMA = ("kind string, source_file string, row_number bigint, "
 
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Landing rows of every workbook in ``folder``; an empty folder is an error."""
+    """Landing rows of every workbook in ``folder``; an empty folder is an error.
+
+    Files that ``write_workbooks`` split count as one, with row numbers that go on.
+    """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder))
     if files.isEmpty():
@@ -214,23 +225,43 @@ def workbook_bytes(headers: list[str], rows: list[list]) -> bytes:
     return buf.getvalue()
 
 
+def _numbered(df: DataFrame, file_col: str, order_col: str) -> DataFrame:
+    """``df`` with ``_row``, each row's number in its file, without a task that sees a whole file."""
+    path = work_dir(df.sparkSession, "workbook-rows")
+    (df.repartitionByRange(F.col(file_col), F.col(order_col).asc_nulls_last())
+     .withColumn("_range", F.spark_partition_id()).write.parquet(path))
+    rows = df.sparkSession.read.parquet(path)
+    before = Window.partitionBy("_file").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (rows.groupBy(F.col(file_col).alias("_file"), F.col("_range").alias("_part")).agg(F.count("*").alias("n"))
+               .withColumn("_offset", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n"))
+    within = Window.partitionBy(file_col, "_range").orderBy(F.col(order_col).asc_nulls_last())
+    return (rows.withColumn("_rank", F.row_number().over(within))
+            .join(offsets, F.col(file_col).eqNullSafe(F.col("_file")) & (F.col("_range") == F.col("_part")))
+            .withColumn("_row", F.col("_offset") + F.col("_rank")).drop("_file", "_part", "_range", "_rank", "_offset"))
+
+
 def write_workbooks(df: DataFrame, out_dir: str, file_col: str, order_col: str, columns: list[str],
-                    headers: list[str]) -> DataFrame:
-    """One workbook per value of ``file_col`` under ``out_dir``, rows ordered by ``order_col``.
+                    headers: list[str], max_rows: int = MAX_ROWS) -> DataFrame:
+    """Workbooks for each value of ``file_col`` under ``out_dir``, rows ordered by ``order_col``.
 
-    Each file is written by the task holding its group, through the executors' file system, so a
+    A workbook has up to ``max_rows`` data rows; the rest of a longer one goes to ``<name>.from-row-<n>.xlsx``.
+    Each file is written by the task holding its rows, through the executors' file system, so a
     cluster needs a shared mount at ``out_dir``; returns (file, rows written).
     """
     out_dir = out_dir.removeprefix("file://").removeprefix("file:")
 
     def write_one(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_col)
-        name = str(pdf[file_col].iloc[0])
+        pdf = pdf.sort_values("_row")
+        name, first = str(pdf[file_col].iloc[0]), int(pdf["_row"].iloc[0])
+        if first > 1:
+            stem, ending = os.path.splitext(name)
+            name = f"{stem}.from-row-{first}{ending}"
         rows = [[None if pd.isna(v) else v for v in rec] for rec in pdf[columns].itertuples(index=False)]
         os.makedirs(out_dir, exist_ok=True)
         with open(os.path.join(out_dir, name), "wb") as f:
             f.write(workbook_bytes(headers, rows))
         return pd.DataFrame({"file": [name], "rows": [len(rows)]})
 
-    return (df.select(file_col, order_col, *columns).groupBy(file_col)
+    numbered = _numbered(df.select(file_col, order_col, *columns), file_col, order_col)
+    return (numbered.groupBy(file_col, F.floor((F.col("_row") - 1) / max_rows).alias("_book"))
             .applyInPandas(write_one, "file string, rows bigint"))

@@ -133,6 +133,19 @@ def test_workbook_round_trip(spark, scratch):
     assert ids == list(range(1, len(ids) + 1))
 
 
+def test_long_workbooks_are_split_and_read_as_one(spark, scratch):
+    rh = Pipeline(spark, sf("sf0.001")).tables.raw_rh
+    written = W.write_workbooks(rh, scratch, "source_file", "id", W.RH_COLUMNS, W.RH_HEADERS, max_rows=20).collect()
+    assert max(r["rows"] for r in written) == 20 and sum(r["rows"] for r in written) == rh.count()
+    assert len({r["file"] for r in written}) == len(written)
+    want = {}
+    for r in rh.orderBy("id").collect():
+        want.setdefault(r["source_file"], []).append(tuple(r[c] or None for c in W.RH_COLUMNS))
+    want = {(f, n): v for f, rows in want.items() for n, v in enumerate(rows, 1) if any(v)}
+    got = {(r["source_file"], r["row_number"]): tuple(r[c] for c in W.RH_COLUMNS) for r in W.read_workbooks(spark, scratch).collect()}
+    assert got == want
+
+
 def test_workbook_header_aliases_and_errors():
     import pytest
     assert W.resolve_headers(["Matricule", "Pratique d’un sport "], ["id_salarie"])["id_salarie"] == 0
