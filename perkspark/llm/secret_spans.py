@@ -23,8 +23,9 @@ HEX = "[0-9a-f]{32,}"
 
 WINDOW = 20
 TOKEN = "[A-Za-z0-9+/_=-]{%d,}" % WINDOW
-#: Least entropy, in bits a character, by what a token is made of.
-LIMITS = {"hex": 3.1, "mixed": 3.8, "letters": 4.25}
+#: Least entropy, in bits a character, by what a token is made of. Few ordinary words of 20 letters or more reach 3.7.
+#: Of random keys, 94 % of 20 letters in mixed case do, and in lower case 46 % of 20 letters and 84 % of 32.
+LIMITS = {"hex": 3.1, "mixed": 3.8, "letters": 3.7}
 #: Long strings that are no secrets: UUIDs, paths and slugs of plain words, one repeated character.
 ALLOWED = [r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$", r"^[/_-]?([A-Za-z]{1,19}+[/_-]++)*+[A-Za-z]{0,19}$", r"^(.)\1*+$"]
 
