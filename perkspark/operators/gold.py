@@ -52,6 +52,13 @@ def trailing_activity_counts(activities: DataFrame, window_days: int,
             .agg(F.count_distinct("id").alias("nb_activites_12m"), F.max("date_ref").alias("date_ref")))
 
 
+def bonus_amount(params: Params) -> F.Column:
+    """The commute bonus of an employee row: the rate of the salary, rounded half-up; 0 if not eligible or without salary."""
+    rate = F.lit(params.taux_prime).cast("decimal(6,4)")
+    bonus = F.when(F.col("eligible_prime") & F.col("salaire_brut").isNotNull(), F.round(F.col("salaire_brut") * rate, 2))
+    return bonus.otherwise(F.lit(0)).cast("decimal(12,2)")
+
+
 BENEFIT_COLUMNS = ["montant_prime", "eligible_jours_be", "nb_activites_12m", "nb_jours_bienetre", "date_calcul",
                    "params_version", "created_at"]
 
@@ -69,14 +76,11 @@ def benefit_rows(employees: DataFrame, activities: DataFrame, params: Params, ru
     counts = counts.select(F.col("employee_id").alias("_eid"), F.col("nb_activites_12m").alias("_n"))
     j = employees.join(counts, employees["id"] == counts["_eid"], "left")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("int")
-    rate = F.lit(params.taux_prime).cast("decimal(6,4)")
-    bonus = F.when(F.col("eligible_prime") & F.col("salaire_brut").isNotNull(),
-                   F.round(F.col("salaire_brut") * rate, 2)).otherwise(F.lit(0))
     be = n >= F.lit(params.min_activites_be)
     return j.select(
         *employees.columns,
         F.col("id").alias("employee_id"),
-        bonus.cast("decimal(12,2)").alias("montant_prime"),
+        bonus_amount(params).alias("montant_prime"),
         be.alias("eligible_jours_be"),
         n.alias("nb_activites_12m"),
         F.when(be, F.lit(params.nb_jours_bienetre)).otherwise(F.lit(0)).cast("int").alias("nb_jours_bienetre"),

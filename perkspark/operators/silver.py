@@ -16,14 +16,15 @@ from perkspark.schemas import EMPLOYEE_COLUMNS, EMPLOYEES
 HR_TEXT_COLUMNS = ["nom", "prenom", "bu", "type_contrat", "adresse_domicile", "source_file"]
 
 
-def clean_hr_rows(raw_rh: DataFrame) -> DataFrame:
+def clean_hr_rows(raw_rh: DataFrame, *kept_as_is: str) -> DataFrame:
     """Every raw HR row normalised: number, dates, salary, leave days, commute mode.
 
-    Null tokens become NULL in every column; the other text columns stay as given.
+    Null tokens become NULL in every column; the other text columns stay as given, and so do further columns
+    named in ``kept_as_is``.
     Cells are trimmed once in a first projection and normalised from that column.
     """
     parsed = ["id_salarie", "date_naissance", "date_embauche", "salaire_brut", "nb_jours_cp", "mode_deplacement"]
-    t = raw_rh.select(F.col("id").alias("raw_id"), *HR_TEXT_COLUMNS,
+    t = raw_rh.select(F.col("id").alias("raw_id"), *HR_TEXT_COLUMNS, *kept_as_is,
                       *[C.stripped_or_null(c).alias(f"_t_{c}") for c in parsed + HR_TEXT_COLUMNS])
     kept = {c: F.when(F.col(f"_t_{c}").isNotNull(), F.col(c)) for c in HR_TEXT_COLUMNS}
     return t.select(
@@ -40,6 +41,7 @@ def clean_hr_rows(raw_rh: DataFrame) -> DataFrame:
         kept["adresse_domicile"].alias("adresse_domicile"),
         C.commute_mode_from_text("_t_mode_deplacement").alias("mode_deplacement"),
         kept["source_file"].alias("source_file"),
+        *kept_as_is,
     )
 
 

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from perkspark.operators import quality as Q
 from perkspark.operators import reports as R
 from perkspark.operators.audit import RunLog
+from perkspark.operators.erasure import BY_ADDRESS, BY_EMPLOYEE, mark_erased
 from perkspark.operators.gold import join_gold_employees
+from perkspark.operators.history import STATE, benefit_changes
 from perkspark.operators.notify import poll_notifications as _poll
 from perkspark.operators.params import Params, apply_config_updates
 from perkspark.operators.routes import refresh_route_cache as _refresh_cache
@@ -125,6 +127,50 @@ def gold_version_history_job(spark: SparkSession, data_dir: str, param_sets: lis
     return g.select("params_version", *[c for c in GOLD.fieldNames() if c != "params_version"])
 
 
+def write_benefits(p: Pipeline, path: str) -> DataFrame:
+    """Write what each employee gets, with the values it rests on, and read it back."""
+    layers.write_layer(p.benefits.select(STATE), path)
+    return layers.read_layer(p.spark, path)
+
+
+def restate_benefits_job(earlier: DataFrame, p: Pipeline, out_root: str | None = None,
+                         log: RunLog | None = None) -> DataFrame:
+    """Recompute the benefits after a correction of the source data; return what changed since ``earlier``.
+
+    The new state goes to a place of its own, so that both can be read afterwards.
+    """
+    root = _root(p.spark, out_root, "restated-benefits")
+    log = log or RunLog(p.spark, f"{root}/pipeline_runs", "restate_benefits")
+    now = write_benefits(p, f"{root}/benefits-{p.run_at:%Y%m%dT%H%M%S}-{log.run_id}")
+    changes = f"{root}/changes-{log.run_id}"
+    n = layers.write_layer(benefit_changes(earlier, now), changes)
+    log.log("restate_benefits", "SUCCESS", p.run_at, n)
+    return layers.read_layer(p.spark, changes)
+
+
+# ---------------------------------------------------------------- erasure
+
+def erase_employees_job(spark: SparkSession, data_dir: str, employee_ids: tuple[str, ...] = ("4242",),
+                        out_root: str | None = None, run_at: dt.datetime = RUN_AT) -> DataFrame:
+    """Write the six tables that hold people without the given ones; return each table's row counts.
+
+    The tables go to a new folder under ``tables``, laid out like ``data_dir``; the input stays as it is.
+    """
+    root = _root(spark, out_root, "erasure")
+    log = RunLog(spark, f"{root}/pipeline_runs", "erase_employees")
+    t = Tables(spark, data_dir)
+    names = [*BY_EMPLOYEE, *BY_ADDRESS]
+    counts = []
+    for name, marked in mark_erased({n: getattr(t, n) for n in names}, list(employee_ids)).items():
+        seen = Observation()
+        marked = marked.observe(seen, F.count(F.lit(1)).alias("all"), F.count_if("erased").alias("gone"))
+        marked.where("not erased").drop("erased").write.parquet(table_path(f"{root}/tables-{log.run_id}", name))
+        n, gone = (seen.get.get(k) or 0 for k in ("all", "gone"))
+        counts.append((name, n, gone, n - gone))
+    log.log("erase_employees", "SUCCESS", run_at, sum(c[2] for c in counts), metadata={c[0]: c[2] for c in counts})
+    return spark.createDataFrame(counts, "table_nom string, nb_lignes bigint, nb_effacees bigint, nb_restantes bigint")
+
+
 # ---------------------------------------------------------------- bronze, exports
 
 def snapshot_bronze_activities_job(spark: SparkSession, data_dir: str, out_root: str | None = None,

@@ -26,10 +26,11 @@ class Pipeline:
     def __init__(self, spark: SparkSession, data_dir: str, run_at: dt.datetime = RUN_AT,
                  params: Params | None = None, skip_lookups: bool = False,
                  anchor: dt.datetime | None = None, employees: DataFrame | None = None,
-                 benefits: DataFrame | None = None):
+                 benefits: DataFrame | None = None, **raw_tables: DataFrame):
+        """``raw_tables`` replace the folder's tables of those names."""
         self.spark = spark
         self.data_dir = data_dir
-        self.tables = Tables(spark, data_dir)
+        self.tables = Tables(spark, data_dir, **raw_tables)
         self.run_at = run_at
         self.run_date = run_at.date()
         self._params = params

@@ -12,8 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from perkspark.operators import gold as G
+from perkspark.operators import history as H
 from perkspark.operators import quality as Q
 from perkspark.operators import reports as R
+from perkspark.operators.incidents import flow_incidents as _incidents
 from perkspark.operators.notify import poll_notifications as _poll
 from perkspark.operators.params import load_parameters as _load_parameters
 from perkspark.operators.routes import pending_route_lookups as _pending
@@ -174,6 +176,23 @@ def stage_preconditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.stage_preconditions(p.activities, p.employees, p.tables.raw_rh)
 
 
+# ---------------------------------------------------------------- changes over time
+
+def employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.employee_history(Tables(spark, data_dir).raw_rh)
+
+
+def bonus_cost_by_month(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    p = Pipeline(spark, data_dir)
+    t = p.tables
+    return H.bonus_cost_by_month(t.raw_rh, t.gmaps_cache, t.routes, p.activities, p.params, year)
+
+
+def wellbeing_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = Pipeline(spark, data_dir, skip_lookups=True)
+    return H.wellbeing_overlap_audit(p.employees, p.activities, p.params)
+
+
 # ---------------------------------------------------------------- activities
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,6 +284,10 @@ def recent_runs(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
     return R.recent_runs(Tables(spark, data_dir).pipeline_runs, k)
 
 
+def flow_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _incidents(Tables(spark, data_dir).pipeline_runs)
+
+
 def last_successful_run(spark: SparkSession, data_dir: str, flow: str = "generate_activities") -> DataFrame:
     return R.last_successful_run(Tables(spark, data_dir).pipeline_runs, flow)
 

@@ -651,3 +651,64 @@ UNION ALL SELECT 'prime_coherence_gold', employee_id FROM gold WHERE eligible_pr
 
 REFERENCE_SQL["quality_failed_rows"] = QUALITY_FAILED_ROWS
 REFERENCE_SQL["quality_gate"] = QUALITY_GATE
+
+
+EMPLOYEE_HISTORY = f"""
+WITH c AS (SELECT h.*, r.inserted_at, struct_pack(a := lower({_trim('h.bu')}), b := h.salaire_brut, c := lower({_trim('h.type_contrat')}),
+             d := lower({_trim('h.adresse_domicile')}), e := h.mode_deplacement) AS v
+           FROM ({CLEAN_HR_SELECT}) h JOIN raw_rh r ON r.id = h.raw_id WHERE h.id IS NOT NULL),
+f AS (SELECT *, lag(raw_id) OVER w IS NULL OR v IS DISTINCT FROM lag(v) OVER w AS opens FROM c WINDOW w AS (PARTITION BY id ORDER BY raw_id)),
+n AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY id ORDER BY raw_id) AS version FROM f),
+g AS (SELECT id, CAST(version AS INTEGER) AS version, arg_min(inserted_at, raw_id) AS valide_du, max(raw_id) AS last FROM n GROUP BY ALL)
+SELECT g.id, g.version, g.valide_du, lead(g.valide_du) OVER w AS valide_au, c.bu, c.salaire_brut, c.type_contrat, c.adresse_domicile,
+  c.mode_deplacement, lead(g.version) OVER w IS NULL AS actuel
+FROM g JOIN c ON c.raw_id = g.last WINDOW w AS (PARTITION BY g.id ORDER BY g.version)"""
+
+FLOW_INCIDENTS = """
+WITH r AS (SELECT *, count(*) FILTER (WHERE statut = 'SUCCESS') OVER (PARTITION BY flow_name, etape ORDER BY debut, id) AS successes
+           FROM pipeline_runs WHERE statut IN ('SUCCESS', 'FAILED')),
+f AS (SELECT flow_name, etape, successes, first(id ORDER BY debut, id) AS premier_id, min(debut) AS premier_echec, max(debut) AS dernier_echec,
+        count(*) AS nb_echecs, last(erreur ORDER BY debut, id) AS derniere_erreur FROM r WHERE statut = 'FAILED' GROUP BY ALL)
+SELECT f.premier_id, f.flow_name AS flow, f.etape, f.premier_echec, f.dernier_echec, f.nb_echecs, f.derniere_erreur, s.debut AS retabli
+FROM f LEFT JOIN r s ON s.statut = 'SUCCESS' AND s.flow_name = f.flow_name AND s.etape IS NOT DISTINCT FROM f.etape
+  AND s.successes = f.successes + 1"""
+
+WELLBEING_OVERLAP_AUDIT = "WITH " + GOLD_CTE + """,
+w AS (SELECT DISTINCT s.id, s.employee_id, s.date_debut AS a,
+        greatest(coalesce(s.date_fin, s.date_debut + to_seconds(s.duree_s)), s.date_debut + INTERVAL 1 MICROSECOND) AS b
+      FROM strava_activities s, anchor, params p WHERE s.date_debut >= date_ref - to_days(p.fenetre_activites_j)),
+n AS (SELECT *, max(b) OVER (PARTITION BY employee_id ORDER BY a, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached FROM w),
+s AS (SELECT employee_id, count(*) AS nb_activites, count(*) FILTER (WHERE reached IS NULL OR a >= reached) AS nb_seances FROM n GROUP BY ALL)
+SELECT s.employee_id, s.nb_activites, s.nb_seances, s.nb_seances >= p.min_activites_be AS reste_eligible
+FROM s JOIN gold g ON g.employee_id = s.employee_id AND g.eligible_jours_be, params p WHERE s.nb_seances < s.nb_activites"""
+
+BONUS_COST_BY_MONTH = "WITH " + PARAMS_CTE + f""",
+ends AS (SELECT CAST(range AS DATE) AS mois, range + INTERVAL 1 MONTH - INTERVAL 1 MICROSECOND AS fin
+         FROM range(TIMESTAMP '2025-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH)),
+hr AS (SELECT ends.mois, ends.fin, c.* FROM ends JOIN raw_rh r ON r.inserted_at <= ends.fin JOIN ({CLEAN_HR_SELECT}) c ON c.raw_id = r.id
+       WHERE c.id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY ends.mois, c.id ORDER BY c.raw_id DESC) = 1),
+keyed AS (SELECT hr.*, CASE WHEN {_trim('hr.adresse_domicile')} <> '' THEN sha256(lower({_trim('hr.adresse_domicile')}) || '|' ||
+            lower({_trim('p.adresse_bureau')}) || '|' || CASE hr.mode_deplacement WHEN 'marche_running' THEN 'walking'
+            WHEN 'velo_trottinette' THEN 'bicycling' END) END AS k FROM hr, params p),
+answers AS (SELECT sha256(lower({_trim('origin')}) || '|' || lower({_trim('destination')}) || '|' || mode) AS k, distance_m FROM routes
+            QUALIFY row_number() OVER (PARTITION BY k ORDER BY origin, destination, distance_m, lat, lng) = 1),
+d AS (SELECT keyed.*, CASE WHEN c.adresse_hash IS NOT NULL THEN c.distance_km ELSE {_rhu("a.distance_m", "10")} / 100.0 END AS km
+      FROM keyed LEFT JOIN gmaps_cache c ON c.adresse_hash = k LEFT JOIN answers a USING (k)),
+e AS (SELECT d.*, coalesce((mode_deplacement = 'marche_running' AND km <= p.seuil_marche_km)
+        OR (mode_deplacement = 'velo_trottinette' AND km <= p.seuil_velo_km), false) AS eligible FROM d, params p),
+acts AS (SELECT DISTINCT id, employee_id, date_debut FROM strava_activities),
+be AS (SELECT e.mois, e.id FROM e, params p, acts a WHERE a.employee_id = e.id AND a.date_debut <= e.fin
+         AND a.date_debut >= e.fin - to_days(p.fenetre_activites_j)
+       GROUP BY e.mois, e.id, p.min_activites_be HAVING count(*) >= p.min_activites_be)
+SELECT ends.mois, count(e.id) AS nb_salaries, count(*) FILTER (WHERE e.eligible) AS nb_eligible_prime,
+  CAST(coalesce(sum(CASE WHEN e.eligible THEN round(e.salaire_brut * p.taux_prime, 2) END), 0) AS DECIMAL(22,2)) AS cout_prime,
+  count(be.id) AS nb_eligible_be, count(be.id) * p.nb_jours_bienetre AS jours_be
+FROM ends CROSS JOIN params p LEFT JOIN e ON e.mois = ends.mois LEFT JOIN be ON be.mois = e.mois AND be.id = e.id
+GROUP BY ends.mois, p.nb_jours_bienetre"""
+
+REFERENCE_SQL.update({
+    "employee_history": EMPLOYEE_HISTORY,
+    "flow_incidents": FLOW_INCIDENTS,
+    "wellbeing_overlap_audit": WELLBEING_OVERLAP_AUDIT,
+    "bonus_cost_by_month": BONUS_COST_BY_MONTH,
+})

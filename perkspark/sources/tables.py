@@ -17,12 +17,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the raw tables of one folder: ``Tables(spark, d).raw_rh``."""
+    """Lazy access to the raw tables of one folder: ``Tables(spark, d).raw_rh``.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Tables given by name replace the folder's.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, **given: DataFrame):
         self.spark = spark
         self.data_dir = data_dir
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(given)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in RAW_TABLES:
