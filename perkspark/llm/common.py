@@ -26,6 +26,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_whole_ids(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``; null ids become ``NO_ID``, since pandas would turn a column with nulls into rounded floats."""
+    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-cases A-Z and leaves every other character as it is."""
     return F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, UPPER, UPPER.lower())).otherwise(F.lower(text))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkspark.llm.common import saved, table
+from perkspark.llm.common import NO_ID, saved, table, with_whole_ids
 from perkspark.llm.components import components
 
 BITS = 64
@@ -153,7 +153,8 @@ def link_documents(docs: DataFrame, words: int = 5, distance: int = 4) -> DataFr
     smallest doc_id that links reach, and null only if no linked row has an id. Texts without words, null ones included,
     have fingerprint 0 and link like any other. Repeated rows each get their row; further columns are left out.
     """
-    found = saved(docs.select("doc_id", "text").mapInPandas(_fingerprints(words), "doc_id long, fingerprint long"), "fingerprints")
+    found = saved(with_whole_ids(docs).mapInPandas(_fingerprints(words), "doc_id long, fingerprint long")
+                  .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))), "fingerprints")
     distinct = saved(found.groupBy("fingerprint").agg(F.min("doc_id").alias("lead")), "distinct-fingerprints")
     links = linked_fingerprints(distinct.select("fingerprint"), distance)
     groups = saved(distinct.join(links, distinct["fingerprint"] == links["node"], "left")
