@@ -28,7 +28,7 @@ TEXTS = 1_000
 #: Documents in a block.
 BLOCK = 32
 #: Numbers in the table of documents and terms from which a task builds blocks.
-CELLS = 20_000_000
+CELLS = 10_000_000
 #: Postings of rare terms that each text looks at first.
 FIRST_LOOK = 1_000
 #: Documents around which the others are grouped: a sample that doesn't grow with the data.
@@ -65,9 +65,12 @@ def _vectors(number: dict[bytes, int]):
     """Per document: its number of terms, and those of the texts with how often it has them."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = list(map(terms_of, batch["text"]))
-            held = [Counter(filter(number.__contains__, f)) for f in found]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": list(map(len, found)), "terms": [[number[t] for t in h] for h in held],
+            lengths, held = [], []
+            for text in batch["text"]:
+                found = terms_of(text)
+                lengths.append(len(found))
+                held.append(Counter(number[t] for t in found if t in number))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": lengths, "terms": [list(h) for h in held],
                                 "times": [list(h.values()) for h in held]})
     return run
 
