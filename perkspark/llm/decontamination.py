@@ -1,10 +1,11 @@
 """Find benchmark passages in training documents with a positional inverted index.
 
-Documents are kept as normalised word sequences. For every window of benchmark words, the
-corpus counts name the rarest terms; only these terms' postings (document, position) enter
-the index. A window's offset-adjusted posting lists are intersected, and the few starts
-that all lists share are confirmed against the whole window. Where the lists meet only nearly,
-the words around decide whether the passage is there with words changed, added or left out.
+Documents are kept as normalised word sequences. For every window of benchmark words, the corpus counts name the
+rarest terms; only these terms' postings (document, position) enter the index. They are matched to the terms'
+positions in a benchmark passage, and each match tells where the passage would begin in the document. So the lists of all
+windows of a passage are intersected at once: a begin keeps one bit for each position that it was told by, and a
+window can only be there if its rarest terms' bits are set. The few candidates are compared with the words themselves.
+Begins that differ by a few words are taken together, which also finds passages with words changed, added or left out.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ SLACK = 3
 REACH = 8
 #: The share of a window's different words that a near match holds.
 NEAR = 0.8
+#: Words in a passage, one for each bit of a number.
+BITS = 64
 
 
 def word_sequence(text: Column) -> Column:
@@ -37,9 +40,22 @@ def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     """Distinct (words, item_id): every run of ``width`` item words, or a shorter item's whole text."""
     words = benchmark.select("item_id", word_sequence(F.col("text")).alias("s")).where("s <> ''").select(
         "item_id", _words("s").alias("w"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("w") - width + 1, F.lit(1)))
-    return words.select("item_id", "w", F.explode(starts).alias("i")).select(
-        "item_id", F.slice("w", F.col("i"), F.lit(width)).alias("words")).distinct()
+    return words.select("item_id", "w", _starts("w", width)).select(
+        "item_id", F.slice("w", F.col("start") + 1, F.lit(width)).alias("words")).distinct()
+
+
+def _starts(words: str, width: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))).alias("start")
+
+
+def passages(benchmark: DataFrame, width: int) -> DataFrame:
+    """Distinct (passage, start, words): the windows of each item, in passages of at most ``BITS`` words; equal texts count once."""
+    texts = benchmark.select(word_sequence(F.col("text")).alias("s")).where("s <> ''").distinct().select(_words("s").alias("w"))
+    step = BITS - width + 1
+    cut = texts.select(F.explode(F.transform(F.sequence(F.lit(0), F.greatest(F.size("w") - width, F.lit(0)), F.lit(step)),
+                                             lambda i: F.slice("w", i + 1, F.lit(BITS)))).alias("w")).distinct()
+    return cut.select(F.xxhash64("w").alias("passage"), "w", _starts("w", width)).select(
+        "passage", "start", F.slice("w", F.col("start") + 1, F.lit(width)).alias("words"))
 
 
 def index_documents(docs: DataFrame) -> DataFrame:
@@ -48,51 +64,51 @@ def index_documents(docs: DataFrame) -> DataFrame:
     return seq.withColumn("n_words", (F.length("seq") - F.length(F.replace("seq", F.lit(" "), F.lit("")))).cast("bigint"))
 
 
-def occurrences(stored: DataFrame, windows: DataFrame, width: int, lists: int = 3) -> tuple[DataFrame, DataFrame]:
-    """Where windows occur exactly (_id, _hash, words, start), start counted from 0, and nearly (_id, _hash, words).
+def occurrences(stored: DataFrame, windows: DataFrame, width: int, lists: int = 3) -> DataFrame:
+    """Where windows occur: _id, _hash, words and ``starts``, counted from 0, of exact occurrences, none for a near match only.
 
-    ``windows`` has distinct ``words`` arrays. ``lists`` posting lists are intersected per
-    window, those of its rarest terms over all documents; a window with a term that no
-    document has cannot occur exactly. A near match has all these terms but one at most within a
-    bounded span, and most of the window's words. Windows under ``width`` words say too little for that.
+    ``windows`` are those of ``passages``. Each has ``lists`` posting lists in the index, those of its rarest terms over all
+    documents. A near match has all these terms but one at most within a bounded span, and most of the window's words. Windows
+    under ``width`` words say too little for that, and are only found exactly.
     """
-    windows = windows.withColumn("_w", F.xxhash64("words"))
-    slots = windows.select("_w", F.size("words").alias("width"), F.posexplode("words").alias("offset", "term"))
+    slots = windows.select("passage", "start", F.size("words").alias("size"), F.posexplode("words").alias("offset", "term"))
     terms = saved(slots.select("term").distinct(), "benchmark-terms")
     counts = saved(stored.where("seq <> ''").select(F.explode(_words("seq")).alias("term"))
                    .join(terms, "term").groupBy("term").agg(F.count("*").alias("n")), "term-counts")
-    ranked = slots.join(counts, "term", "left").withColumns({
-        "rank": F.row_number().over(Window.partitionBy("_w").orderBy(F.col("n").asc_nulls_last(), "offset")),
-        "missing": F.max(F.col("n").isNull()).over(Window.partitionBy("_w"))})
-    rarest = saved(ranked.where(f"n is not null and rank <= {lists} and (not missing or width = {width})")
-                   .select("_w", "term", "offset", "width", "rank", "missing", F.least("width", F.lit(lists)).alias("needed")), "rarest-terms")
-    postings = saved(stored.where("seq <> ''").select(*KEY, F.posexplode(_words("seq")).alias("pos", "term"))
-                     .join(saved(rarest.select("term").distinct(), "index-terms"), "term").distinct(), "postings")
-    starts = (postings.join(rarest.where("not missing"), "term").where("pos >= offset")
-              .groupBy(*KEY, "_w", (F.col("pos") - F.col("offset")).alias("start"), "width", "needed")
-              .agg(F.count("*").alias("met")).where("met = needed").drop("needed", "met"))
-    starts = saved(starts, "shared-starts")
-    # Starts that differ by SLACK at most share a stretch, as each one near a stretch's begin also counts for the one before.
-    shift = F.col("pos") - F.col("offset")
-    stretch = F.floor(shift / REACH)
-    near = (postings.join(rarest.where(f"width = {width}"), "term")
-            .withColumn("stretch", F.explode(F.when(F.pmod(shift, F.lit(REACH)) < SLACK, F.array(stretch, stretch - 1)).otherwise(F.array(stretch))))
-            .groupBy(*KEY, "_w", "stretch").agg(F.bit_or(F.expr("shiftleft(1, rank)")).alias("met"), F.max("needed").alias("needed"))
-            .where("bit_count(met) >= greatest(needed - 1, least(needed, 2))").select(*KEY, "_w", "stretch"))
-    near = saved(near, "near-starts")
-    texts = saved(stored.join(saved(starts.select(*KEY).union(near.select(*KEY)).distinct(), "candidates"), KEY, "left_semi")
-                  .select(*KEY, "seq").distinct(), "candidate-texts")
-    around = near.groupBy(*KEY).agg(F.collect_list(F.struct("_w", "stretch")).alias("at"))
-    begin = F.greatest(F.col("a.stretch") * REACH, F.lit(0))
-    end = F.col("a.stretch") * REACH + REACH + SLACK + width
-    held = (texts.join(around, KEY).select(*KEY, _words("seq").alias("w"), F.explode("at").alias("a"))
-            .select(*KEY, "a._w", F.slice("w", (begin + 1).cast("int"), (end - begin).cast("int")).alias("part")))
-    nearly = (held.join(windows, "_w").where(F.size(F.array_intersect("words", "part")) >= NEAR * F.size(F.array_distinct("words")))
-              .select(*KEY, "words").distinct())
-    by_text = starts.groupBy(*KEY).agg(F.collect_list(F.struct("_w", "start", "width")).alias("at"))
-    phrases = (texts.join(by_text, KEY).select(*KEY, _words("seq").alias("w"), F.explode("at").alias("a"))
-               .select(*KEY, "a._w", "a.start", F.slice("w", F.col("a.start") + 1, F.col("a.width")).alias("words")))
-    return phrases.join(windows, ["_w", "words"]).select(*KEY, "words", "start"), nearly
+    order = Window.partitionBy("passage", "start").orderBy("n", "offset")
+    rarest = saved(slots.join(counts, "term").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= lists)
+                   .withColumn("place", F.col("start") + F.col("offset")), "rarest-terms")
+    bits = F.bit_or(F.expr("shiftleft(1L, place)")).alias("bits")
+    all_terms = F.least("size", F.lit(lists))
+    # As many of a window's rarest terms as must be met.
+    least = F.when(F.col("size") == width, F.greatest(all_terms - 1, F.least(all_terms, F.lit(2)))).otherwise(all_terms)
+    wanted = saved(rarest.groupBy("passage", "start", least.alias("least")).agg(bits)
+                   .groupBy("passage").agg(F.collect_list(F.struct("start", "least", "bits")).alias("wanted")), "wanted-terms")
+    indexed = saved(rarest.groupBy("term").agg(F.collect_set(F.struct("passage", "place")).alias("at")), "index-terms")
+    # All of a document's postings meet in one task; what they are matched with there needs no further shuffle.
+    postings = (stored.where("seq <> ''").select(*KEY, F.posexplode(_words("seq")).alias("pos", "term"))
+                .join(indexed.select("term", F.xxhash64("term").alias("t")), "term").select(*KEY, "pos", "t").repartition(*KEY))
+    begin = F.col("pos") - F.col("place")
+    stretch = F.floor(begin / REACH)
+    # Begins that differ by SLACK at most share a stretch, as each one near a stretch's begin also counts for the one before.
+    near = F.explode(F.when(F.pmod(begin, F.lit(REACH)) < SLACK, F.array(stretch, stretch - 1)).otherwise(F.array(stretch)))
+    met = (postings.join(indexed.select(F.xxhash64("term").alias("t"), "at"), "t").select(*KEY, "pos", F.inline("at"))
+           .select(*KEY, "passage", "place", near.alias("stretch")).groupBy(*KEY, "passage", "stretch").agg(bits))
+    open_windows = F.filter("wanted", lambda w: F.bit_count(w["bits"].bitwiseAND(F.col("bits"))) >= w["least"])
+    found = saved(met.join(wanted, "passage").select(*KEY, "passage", "stretch", F.explode(open_windows).alias("w"))
+                  .select(*KEY, "passage", "w.start", (F.col("stretch") * REACH + F.col("w.start")).alias("from")), "candidate-windows")
+
+    asked = found.join(windows, ["passage", "start"]).groupBy(*KEY).agg(F.collect_set(F.struct("from", "words")).alias("asked"))
+    first = F.greatest(F.col("a.from"), F.lit(0)).cast("int")
+    part = F.slice("w", first + 1, (F.col("a.from") + REACH + SLACK + width - first).cast("int"))
+    here = (stored.join(asked, KEY).select(*KEY, _words("seq").alias("w"), F.explode("asked").alias("a"))
+            .select(*KEY, "a.words", first.alias("first"), part.alias("part")))
+    size = F.size("words")
+    exact = F.when(F.size("part") >= size, F.filter(F.sequence(F.lit(0), F.greatest(F.size("part") - size, F.lit(0))),
+                                                    lambda i: F.slice("part", i + 1, size) == F.col("words")))
+    like = (size == width) & (F.size(F.array_intersect("words", "part")) >= NEAR * F.size(F.array_distinct("words")))
+    return (here.select(*KEY, "words", F.transform(F.coalesce(exact, F.array().cast("array<int>")), lambda i: i + F.col("first")).alias("starts"),
+                        like.alias("like")).where("like or size(starts) > 0").drop("like"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
@@ -102,18 +118,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
     document word inside any occurrence of a window is hit. Null and empty texts have no
     words; items without words match nothing; an item without id can hit words but is not
     listed. Repeated documents each get their row. ``near_item_ids`` are the items with a window that
-    the text holds exactly or with a few words changed, added or left out; null without such a window.
+    the text holds exactly or with a few words changed, added or left out; null without such a window. Further columns are
+    left out.
     """
+    if not 0 < width <= BITS:
+        raise ValueError(f"a window has 1 to {BITS} words")
     stored = saved(index_documents(docs), "word-sequences")
     windows = saved(benchmark_windows(benchmark, width), "windows")
-    exact, nearly = occurrences(stored, windows.select("words").distinct(), width)
-    found = saved(exact, "occurrences")
+    held = saved(occurrences(stored, saved(passages(benchmark, width), "passages"), width), "occurrences")
+    found = held.select(*KEY, "words", F.explode("starts").alias("start"))
     covered = F.explode(F.sequence(F.col("start"), F.col("start") + F.size("words") - 1))
     hits = found.select(*KEY, covered.alias("pos")).distinct().groupBy(*KEY).agg(F.count("*").alias("n_hit"))
     listed = lambda df, name: (df.select(*KEY, "words").distinct().join(windows, "words")
                                .groupBy(*KEY).agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias(name)))
     items = listed(found, "item_ids")
-    near = saved(listed(found.select(*KEY, "words").union(nearly), "near_item_ids"), "near-items")
+    near = saved(listed(held, "near_item_ids"), "near-items")
     return (stored.select("doc_id", *KEY, "n_words").join(hits.join(items, KEY), KEY, "left").join(near, KEY, "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
@@ -121,7 +140,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents hold benchmark passages, and how many of their words."""
+    """Which documents hold benchmark passages, how many of their words, and which passages they nearly hold."""
     found = find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
-                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated", "near_item_ids")
