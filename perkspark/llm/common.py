@@ -45,15 +45,15 @@ def row_key(docs: DataFrame) -> DataFrame:
                        F.xxhash64("text").alias("_hash"))
 
 
-def without(docs: DataFrame, unwanted: DataFrame, keys: list[str], broadcast_rows: int = 2_000_000) -> DataFrame:
-    """``docs`` without the rows whose ``keys`` are in ``unwanted``; null keys match null ones.
+def small(keys: DataFrame, name: str, broadcast_rows: int = 2_000_000) -> DataFrame:
+    """``keys`` saved, and broadcast in joins if there are few enough; more are joined by a shuffle."""
+    keys = saved(keys, name)
+    return F.broadcast(keys) if keys.count() <= broadcast_rows else keys
 
-    Up to ``broadcast_rows`` unwanted rows are broadcast, so that texts need no shuffle; more are
-    joined by one.
-    """
-    unwanted = saved(unwanted.select(keys).distinct(), "unwanted")
-    if unwanted.count() <= broadcast_rows:
-        unwanted = F.broadcast(unwanted)
+
+def without(docs: DataFrame, unwanted: DataFrame, keys: list[str]) -> DataFrame:
+    """``docs`` without the rows whose ``keys`` are in ``unwanted``; null keys match null ones."""
+    unwanted = small(unwanted.select(keys).distinct(), "unwanted")
     same = F.lit(True)
     for k in keys:
         same = same & docs[k].eqNullSafe(unwanted[k])

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perkspark.llm.common import ascii_lower, row_key, saved, table
+from perkspark.llm.common import ascii_lower, row_key, saved, small, table
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 KEY = ["_id", "_hash"]
@@ -24,6 +24,9 @@ REACH = 8
 NEAR = 0.8
 #: Words in a passage, one for each bit of a number.
 BITS = 64
+#: Every ``PIECE`` words of a sequence begin a piece, which also holds as many of the words that follow.
+PIECE = 128
+PIECES = rf"(?=((?:[^ ]++ ){{1,{2 * PIECE}}}+))(?:[^ ]++ ){{1,{PIECE}}}+"
 
 
 def word_sequence(text: Column) -> Column:
@@ -98,11 +101,15 @@ def occurrences(stored: DataFrame, windows: DataFrame, width: int, lists: int =
     found = saved(met.join(wanted, "passage").select(*KEY, "passage", "stretch", F.explode(open_windows).alias("w"))
                   .select(*KEY, "passage", "w.start", (F.col("stretch") * REACH + F.col("w.start")).alias("from")), "candidate-windows")
 
-    asked = found.join(windows, ["passage", "start"]).groupBy(*KEY).agg(F.collect_set(F.struct("from", "words")).alias("asked"))
-    first = F.greatest(F.col("a.from"), F.lit(0)).cast("int")
-    part = F.slice("w", first + 1, (F.col("a.from") + REACH + SLACK + width - first).cast("int"))
-    here = (stored.join(asked, KEY).select(*KEY, _words("seq").alias("w"), F.explode("asked").alias("a"))
-            .select(*KEY, "a.words", first.alias("first"), part.alias("part")))
+    # A long document's words are cut into pieces, of which only those with candidates are compared.
+    first = F.greatest("from", F.lit(0))
+    found = found.join(windows, ["passage", "start"]).select(*KEY, "from", "words", F.expr(f"greatest(`from`, 0) div {PIECE}").alias("piece")).distinct()
+    pieces = (stored.select(*KEY, F.posexplode(F.regexp_extract_all("seq", F.lit(PIECES), F.lit(1))).alias("piece", "text"))
+              .join(small(found.select(*KEY, "piece").distinct(), "pieces"), [*KEY, "piece"], "left_semi"))
+    at = (first - F.col("piece") * PIECE + 1).cast("int")
+    part = F.slice(F.split(F.rtrim("text"), " "), at, (F.col("from") + REACH + SLACK + width - first).cast("int"))
+    # The explode keeps Spark from cutting the part out again wherever it is used below.
+    here = pieces.join(found, [*KEY, "piece"]).select(*KEY, "words", first.cast("int").alias("first"), F.explode(F.array(part)).alias("part"))
     size = F.size("words")
     exact = F.when(F.size("part") >= size, F.filter(F.sequence(F.lit(0), F.greatest(F.size("part") - size, F.lit(0))),
                                                     lambda i: F.slice("part", i + 1, size) == F.col("words")))
