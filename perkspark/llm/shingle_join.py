@@ -1,14 +1,14 @@
 """Join documents whose word shingles are nearly the same sets, without missing a pair.
 
-The signatures follow PartEnum. Sets in one band of sizes that reach the wanted similarity differ in
-at most k shingles. The shingle domain is split by hash into more than k parts, so such sets agree
-wholly on several parts; each part's content is a signature, and only sets with a common
-one can match. A set also takes part in the next band if a larger partner could lie there.
-
-Groups of many near copies never become all pairs. Shingles that no other candidate has bound
-the similarity from above, which rules most candidates out at once. In each bucket, the others
-are compared with its most typical member, and only members that are still unconnected
-with each other.
+The signatures follow PartEnum. Sets in one band of sizes that reach the wanted similarity differ in at most k shingles.
+The shingle domain is split by hash into so many parts that such sets differ by one shingle at most in some of them.
+Each part has three sub-parts, and every two of those make a signature: the one shingle can spoil only one sub-part, so the
+other two agree. Only sets with a common signature can match. A set also takes part in the next band if a larger partner
+could lie there.
+
+Groups of many near copies never become all pairs. Shingles that no other candidate has bound the similarity from
+above, and so does a sketch of the others, which rules most candidates out at once. In each bucket, the others are
+compared with its most typical member, and only members that are still unconnected with each other.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ MEMORY = 500_000
 BROADCAST_ROWS = 2_000_000
 #: Signatures keep this many values for the band's number; sizes grow by half from band to band.
 BANDS = 64
-#: The bit of a signature that marks a part with at most one shingle.
-WEAK = BANDS
+#: Sub-parts of a part; a signature leaves one of them out.
+SUBS = 3
+#: Bits of a set's sketch, a multiple of 64.
+CELLS = 256
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -75,37 +77,30 @@ def bands(limit: int) -> np.ndarray:
     return np.array(out)
 
 
-def signatures(h: np.ndarray, percent: int, tops: np.ndarray) -> tuple[np.ndarray, list[int], list[int]]:
-    """The PartEnum signatures of a set of shingles, and how many a partner shares at least.
-
-    The low bits of a signature tell its band and whether its part is weak. The numbers are for the first and,
-    if there, the second band: all shared signatures if the partner shows its weak parts too, and the strong ones.
-    """
-    size, out, least, strong = len(h), [], [], []
-    if not size:
-        return np.empty(0, np.int64), [], []
+def signatures(h: np.ndarray, percent: int, tops: np.ndarray) -> np.ndarray:
+    """The PartEnum signatures of a set of shingles; their low bits tell the band."""
+    size, out = len(h), [np.empty(0, np.uint64)]
     home = int(np.searchsorted(tops, size))
-    for band in (home, home + 1):
+    for band in (home, home + 1) if size else ():
         if band > home and size * 100 // percent <= tops[home]:
             break
         k = int(2 * tops[band] * (100 - percent) // (100 + percent))
-        spare = 1 + k // 6
-        parts = k + 1 + spare
-        part = ((h >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-        held = np.bincount(part, minlength=parts)
-        total = np.zeros(parts, np.uint64)
-        np.add.at(total, part, _mixed(h))
-        # Sets that match agree on spare + 1 parts. Parts with at most one shingle tell little, and
-        # are needed only where so many of them could be all the agreement there is.
-        weak = held < 2
-        mark = (_mixed(total + np.arange(parts, dtype=np.uint64)) & ~np.uint64(2 * BANDS - 1)
-                | weak * np.uint64(WEAK) | np.uint64(band))
-        needed = weak.sum() > spare
-        out.append(mark if needed else mark[~weak])
-        # A partner with few weak parts doesn't show them, and so shares strong ones only.
-        strong.append(spare + 1 - min(int(weak.sum()), int(spare)))
-        least.append(spare + 1 if needed else strong[-1])
-    return np.concatenate(out).view(np.int64), least, strong
+        if not k:
+            continue  # only equal sets match, and those are one set already
+        # At most k // 2 parts differ by two shingles or more, so sets that match agree on spare + 1 parts.
+        spare = k // 16
+        parts = k // 2 + 1 + spare
+        place = ((h >> np.uint64(32)) % np.uint64(parts * SUBS)).astype(np.int64)
+        held = np.bincount(place, minlength=parts * SUBS).reshape(parts, SUBS)
+        total = np.zeros(parts * SUBS, np.uint64)
+        np.add.at(total, place, _mixed(h))
+        total = total.reshape(parts, SUBS)
+        rest = total.sum(axis=1, keepdims=True, dtype=np.uint64) - total
+        mark = _mixed(rest + np.arange(parts * SUBS, dtype=np.uint64).reshape(parts, SUBS)) & ~np.uint64(BANDS - 1) | np.uint64(band)
+        # Signatures of one shingle or none tell little. They are needed only where more parts have one than may be spared.
+        strong = held.sum(axis=1, keepdims=True) - held > 1
+        out.append(mark.ravel() if (~strong.all(axis=1)).sum() > spare else mark[strong])
+    return np.concatenate(out).view(np.int64)
 
 
 def _sign(words: int, percent: int):
@@ -117,22 +112,27 @@ def _sign(words: int, percent: int):
             for doc, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"], strict=True):
                 h = shingles(text, words, known)
                 set_id = int(np.bitwise_xor.reduce(_mixed(h * MIX)).view(np.int64)) if len(h) else 0
-                marks, least, strong = ([], [], []) if set_id in seen else signatures(h, percent, tops)
+                rows.append((doc, text_hash, len(h), set_id, [] if set_id in seen else signatures(h, percent, tops)))
                 seen.add(set_id)
-                rows.append((doc, text_hash, len(h), set_id, marks, least, strong))
             if len(seen) > MEMORY:
                 seen.clear()
-            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "n_shingles", "set_id", "marks", "least", "strong"])
+            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "n_shingles", "set_id", "marks"])
     return run
 
 
+def sketch(h: np.ndarray) -> np.ndarray:
+    """Whether each of ``CELLS`` cells has an odd number of the shingles; sets differ by one shingle at least for each cell that differs."""
+    odd = np.bincount((h >> np.uint64(8)) % np.uint64(CELLS), minlength=CELLS) % 2 == 1
+    return np.packbits(odd, bitorder="little").view(np.int64)
+
+
 def _hash(words: int):
-    """Per document: set_id and the shingles' hashes."""
+    """Per document: set_id, the shingles' hashes and their sketch."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _Words()
         for batch in batches:
-            yield pd.DataFrame({"set_id": batch["set_id"], "hashes": [
-                shingles(t, words, known).view(np.int64) for t in batch["text"]]})
+            hashes = [shingles(t, words, known) for t in batch["text"]]
+            yield pd.DataFrame({"set_id": batch["set_id"], "hashes": [h.view(np.int64) for h in hashes], "odd": list(map(sketch, hashes))})
     return run
 
 
@@ -146,10 +146,12 @@ def _matching(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_match(percent: int) -> Column:
-    """Whether two members' sizes and unshared shingles leave room for the similarity."""
+    """Whether two members' sizes, unshared shingles and sketches of the others leave room for the similarity."""
     most = F.least(F.expr("x.size - x.own"), F.expr("y.size - y.own"))
     union = F.greatest(most + F.expr("x.own + y.own"), F.expr("x.size"), F.expr("y.size"))
-    return 100 * most >= percent * union
+    apart = sum((F.bit_count(F.col(f"x.odd{i}").bitwiseXOR(F.col(f"y.odd{i}"))) for i in range(CELLS // 64)), F.expr("x.own + y.own"))
+    sizes = F.expr("x.size + y.size")
+    return (100 * most >= percent * union) & (100 * (sizes - apart) >= percent * (sizes + apart))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -163,34 +165,28 @@ def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -
     shared = saved(signed.select(F.explode("marks").alias("mark"), "set_id").repartition("mark")
                    .withColumns({"low": F.min("set_id").over(by_mark), "high": F.max("set_id").over(by_mark)})
                    .where("low < high").select("mark", "set_id").distinct(), "shared-signatures")
-    # A set without a partner may share a signature by chance, but rarely as many as partners do.
-    band = F.col("mark").bitwiseAND(BANDS - 1)
-    held = shared.groupBy("set_id", band.alias("band")).agg(
-        F.count("*").alias("n"), F.count_if(F.col("mark").bitwiseAND(WEAK) == 0).alias("n_strong"))
-    least = (signed.where("size(least) > 0")
-             .select("set_id", F.element_at("marks", 1).bitwiseAND(BANDS - 1).alias("home"), F.arrays_zip("least", "strong").alias("both"))
-             .distinct().select("set_id", "home", F.posexplode("both").alias("next", "both"))
-             .select("set_id", (F.col("home") + F.col("next")).alias("band"), "both.*"))
-    close = saved(held.join(least, ["set_id", "band"]).where("n >= least or n_strong >= strong")
-                  .select("set_id", "band", "least", "strong"), "close-sets")
-    shared = saved(shared.withColumn("band", band).join(close, ["set_id", "band"])
-                   .select("mark", "set_id", "least", "strong"), "close-signatures")
-    members = saved(signed.where("n_shingles > 0").join(close.select("set_id").distinct(), "set_id", "left_semi")
+    members = saved(signed.where("n_shingles > 0").join(shared.select("set_id").distinct(), "set_id", "left_semi")
                     .groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("key")).select("set_id", "key.*"), "candidates")
     n_sets = members.count()
     if n_sets <= BROADCAST_ROWS:
         members = F.broadcast(members)
     texts = _keyed(docs).join(members, ["doc_id", "text_hash"])
-    sets = saved(texts.select("set_id", "text").mapInPandas(_hash(words), "set_id long, hashes array<long>"), "shingle-sets")
+    sets = saved(texts.select("set_id", "text").mapInPandas(_hash(words), "set_id long, hashes array<long>, odd array<long>"), "shingle-sets")
     if sets.count() > n_sets:  # rows that repeat both id and text
         sets = saved(sets.dropDuplicates(["set_id"]), "distinct-sets")
+    odd = [f"odd{i}" for i in range(CELLS // 64)]
+    cell = F.shiftrightunsigned("h", 8) % CELLS
+    own_odd = [F.bit_xor(F.when(F.floor(cell / 64) == i, F.expr("shiftleft(1L, cast(shiftrightunsigned(h, 8) % 64 as int))")).otherwise(F.lit(0))).alias(c)
+               for i, c in enumerate(odd)]
     own = (sets.select("set_id", F.explode("hashes").alias("h")).groupBy("h")
            .agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
-           .groupBy("set_id").agg(F.count("*").cast("int").alias("own")))
-    able = (sets.select("set_id", F.size("hashes").alias("size")).join(own, "set_id", "left")
-            .withColumn("own", F.coalesce("own", F.lit(0))).where(f"100 * (size - own) >= {percent} * size").distinct())
-    buckets = saved(shared.join(saved(able, "able"), "set_id").select(
-        "mark", F.struct("own", "set_id", "size", "least", "strong").alias("x")), "buckets")
+           .groupBy("set_id").agg(F.count("*").cast("int").alias("own"), *own_odd))
+    # The sketch is left with the shingles that other candidates have too.
+    others_odd = [F.get("odd", F.lit(i)).bitwiseXOR(F.coalesce(c, F.lit(0))).alias(c) for i, c in enumerate(odd)]
+    able = (sets.select("set_id", F.size("hashes").alias("size"), "odd").join(own, "set_id", "left")
+            .select("set_id", "size", F.coalesce("own", F.lit(0)).alias("own"), *others_odd)
+            .where(f"100 * (size - own) >= {percent} * size").distinct())
+    buckets = saved(shared.join(saved(able, "able"), "set_id").select("mark", F.struct("own", "set_id", "size", *odd).alias("x")), "buckets")
     stars = (buckets.withColumn("y", F.min("x").over(by_mark)).where("x.set_id <> y.set_id").where(_may_match(percent))
              .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
     links = saved(_matching(stars, sets, percent), "star-links")
@@ -204,10 +200,7 @@ def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -
     others = placed.select("mark", F.col("x").alias("y"), F.col("part").alias("ypart"), F.col("out").alias("yout"))
     rest = (outside.join(others, (outside["mark"] == others["mark"]) & (F.col("part") != F.col("ypart"))
                          & (~F.col("yout") | (F.col("x.set_id") < F.col("y.set_id"))) & _may_match(percent))
-            # Which of the two is outside differs from bucket to bucket.
-            .groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"),
-                     outside["mark"].bitwiseAND(BANDS - 1))
-            .agg(F.count("*").alias("n"), F.max(F.greatest("x.strong", "y.strong", F.least("x.least", "y.least"))).alias("least")).where("n >= least"))
+            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")))
     return components(links.union(_matching(rest, sets, percent)))
 
 
@@ -228,8 +221,7 @@ def link_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     the smallest text_hash. Rows that repeat both are first together.
     """
     signed = saved(_keyed(docs).mapInPandas(
-        _sign(words, percent), "doc_id long, text_hash long, n_shingles long, set_id long, marks array<long>, "
-        "least array<long>, strong array<long>"), "signatures")
+        _sign(words, percent), "doc_id long, text_hash long, n_shingles long, set_id long, marks array<long>"), "signatures")
     links = _linked_sets(signed, docs, words, percent)
     key = F.struct((F.col("doc_id") == NO_ID).alias("no_id"), "doc_id", "text_hash")
     leads = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("lead"))
