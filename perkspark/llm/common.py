@@ -23,7 +23,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    _saved[id(out)] = out, path
+    return out
+
+
+#: Tables that this process saved.
+_saved: dict[int, tuple[DataFrame, str]] = {}
+
+
+def discard(df: DataFrame) -> None:
+    """Delete a table that ``saved`` returned, once nothing reads it any more."""
+    _, path = _saved.pop(id(df))
+    spark = df.sparkSession
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def with_whole_ids(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perkspark.llm.common import NO_ID, saved, table
+from perkspark.llm.common import NO_ID, discard, saved, table
 from perkspark.llm.components import components
 
 MEMORY = 500_000
@@ -103,20 +103,27 @@ def signatures(h: np.ndarray, percent: int, tops: np.ndarray) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 1_000) -> Iterator[pd.DataFrame]:
+    """The batches in slices, so that a task has the shingles of few texts in memory."""
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.iloc[i:i + rows]
+
+
 def _sign(words: int, percent: int):
-    """Per document: its key, n_shingles, set_id and signatures (those only once for each set in a task's memory)."""
+    """Per document: its key, n_shingles, set_id, signatures (only once for each set in a task's memory) and sketch."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, seen, tops = _Words(), set(), bands(1 << 30)
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for doc, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"], strict=True):
                 h = shingles(text, words, known)
                 set_id = int(np.bitwise_xor.reduce(_mixed(h * MIX)).view(np.int64)) if len(h) else 0
-                rows.append((doc, text_hash, len(h), set_id, [] if set_id in seen else signatures(h, percent, tops)))
+                rows.append((doc, text_hash, len(h), set_id, [] if set_id in seen else signatures(h, percent, tops), sketch(h)))
                 seen.add(set_id)
             if len(seen) > MEMORY:
                 seen.clear()
-            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "n_shingles", "set_id", "marks"])
+            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "n_shingles", "set_id", "marks", "odd"])
     return run
 
 
@@ -127,12 +134,12 @@ def sketch(h: np.ndarray) -> np.ndarray:
 
 
 def _hash(words: int):
-    """Per document: set_id, the shingles' hashes and their sketch."""
+    """Per document: set_id and the shingles' hashes."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _Words()
-        for batch in batches:
-            hashes = [shingles(t, words, known) for t in batch["text"]]
-            yield pd.DataFrame({"set_id": batch["set_id"], "hashes": [h.view(np.int64) for h in hashes], "odd": list(map(sketch, hashes))})
+        for batch in _slices(batches):
+            yield pd.DataFrame({"set_id": batch["set_id"], "hashes": [
+                shingles(t, words, known).view(np.int64) for t in batch["text"]]})
     return run
 
 
@@ -150,6 +157,7 @@ def _may_match(percent: int) -> Column:
     most = F.least(F.expr("x.size - x.own"), F.expr("y.size - y.own"))
     union = F.greatest(most + F.expr("x.own + y.own"), F.expr("x.size"), F.expr("y.size"))
     apart = sum((F.bit_count(F.col(f"x.odd{i}").bitwiseXOR(F.col(f"y.odd{i}"))) for i in range(CELLS // 64)), F.expr("x.own + y.own"))
+    apart = F.greatest(apart, F.abs(F.expr("x.size - y.size")))
     sizes = F.expr("x.size + y.size")
     return (100 * most >= percent * union) & (100 * (sizes - apart) >= percent * (sizes + apart))
 
@@ -159,22 +167,24 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
 
 
-def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _linked_sets(signed: DataFrame, marks: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) of all sets that link with a different set."""
     by_mark = Window.partitionBy("mark")
-    shared = saved(signed.select(F.explode("marks").alias("mark"), "set_id").repartition("mark")
+    shared = saved(marks.select(F.explode("marks").alias("mark"), "set_id").repartition("mark")
                    .withColumns({"low": F.min("set_id").over(by_mark), "high": F.max("set_id").over(by_mark)})
                    .where("low < high").select("mark", "set_id").distinct(), "shared-signatures")
-    members = saved(signed.where("n_shingles > 0").join(shared.select("set_id").distinct(), "set_id", "left_semi")
-                    .groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("key")).select("set_id", "key.*"), "candidates")
+    discard(marks)
+    odd = [f"odd{i}" for i in range(CELLS // 64)]
+    every = saved(signed.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("key"), F.first(
+        F.struct(F.lit(0).alias("own"), "set_id", F.col("n_shingles").alias("size"), *[F.get("odd", F.lit(i)).alias(c) for i, c in enumerate(odd)])).alias("s")), "sets")
+    members = saved(every.join(shared.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "key.*"), "candidates")
     n_sets = members.count()
     if n_sets <= BROADCAST_ROWS:
         members = F.broadcast(members)
     texts = _keyed(docs).join(members, ["doc_id", "text_hash"])
-    sets = saved(texts.select("set_id", "text").mapInPandas(_hash(words), "set_id long, hashes array<long>, odd array<long>"), "shingle-sets")
+    sets = saved(texts.select("set_id", "text").mapInPandas(_hash(words), "set_id long, hashes array<long>"), "shingle-sets")
     if sets.count() > n_sets:  # rows that repeat both id and text
         sets = saved(sets.dropDuplicates(["set_id"]), "distinct-sets")
-    odd = [f"odd{i}" for i in range(CELLS // 64)]
     cell = F.shiftrightunsigned("h", 8) % CELLS
     own_odd = [F.bit_xor(F.when(F.floor(cell / 64) == i, F.expr("shiftleft(1L, cast(shiftrightunsigned(h, 8) % 64 as int))")).otherwise(F.lit(0))).alias(c)
                for i, c in enumerate(odd)]
@@ -182,10 +192,10 @@ def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -
            .agg(F.count("*").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
            .groupBy("set_id").agg(F.count("*").cast("int").alias("own"), *own_odd))
     # The sketch is left with the shingles that other candidates have too.
-    others_odd = [F.get("odd", F.lit(i)).bitwiseXOR(F.coalesce(c, F.lit(0))).alias(c) for i, c in enumerate(odd)]
-    able = (sets.select("set_id", F.size("hashes").alias("size"), "odd").join(own, "set_id", "left")
+    others_odd = [F.col(f"s.{c}").bitwiseXOR(F.coalesce(own[c], F.lit(0))).alias(c) for c in odd]
+    able = (every.select("set_id", "s.size", "s").join(members, "set_id", "left_semi").join(own, "set_id", "left")
             .select("set_id", "size", F.coalesce("own", F.lit(0)).alias("own"), *others_odd)
-            .where(f"100 * (size - own) >= {percent} * size").distinct())
+            .where(f"100 * (size - own) >= {percent} * size"))
     buckets = saved(shared.join(saved(able, "able"), "set_id").select("mark", F.struct("own", "set_id", "size", *odd).alias("x")), "buckets")
     stars = (buckets.withColumn("y", F.min("x").over(by_mark)).where("x.set_id <> y.set_id").where(_may_match(percent))
              .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
@@ -220,9 +230,10 @@ def link_rows(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     ``first`` tells the row that can stand for its component: the one with the smallest doc_id, then
     the smallest text_hash. Rows that repeat both are first together.
     """
-    signed = saved(_keyed(docs).mapInPandas(
-        _sign(words, percent), "doc_id long, text_hash long, n_shingles long, set_id long, marks array<long>"), "signatures")
-    links = _linked_sets(signed, docs, words, percent)
+    marks = saved(_keyed(docs).mapInPandas(
+        _sign(words, percent), "doc_id long, text_hash long, n_shingles long, set_id long, marks array<long>, odd array<long>"), "signatures")
+    signed = saved(marks.drop("marks"), "set-ids")
+    links = _linked_sets(signed, marks, docs, words, percent)
     key = F.struct((F.col("doc_id") == NO_ID).alias("no_id"), "doc_id", "text_hash")
     leads = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min(key).alias("lead"))
     groups = saved(leads.join(links, leads["set_id"] == links["node"], "left")
