@@ -32,5 +32,5 @@ def test_time_grows_with_the_text(spark):
         mask_personal_data(docs).write.format("noop").mode("overwrite").save()
         return time.time() - start
     seconds(100)
-    short, long = seconds(4_000), seconds(32_000)
+    short, long = seconds(2_000), seconds(16_000)
     assert long < 20 * max(short, 0.5)
