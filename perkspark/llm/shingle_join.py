@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from perkspark.llm.common import NO_ID, saved, table
 from perkspark.llm.components import components
 
-MEMORY = 500_000
+MEMORY = 150_000
 #: Candidates up to this number are broadcast (16 bytes each); more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 #: Signatures keep this many values for the band's number; sizes grow by half from band to band.
