@@ -26,19 +26,24 @@ def round_half_up(c, places: int, out_type: str | None = None) -> Column:
     return r.cast(out_type) if out_type else r
 
 
-def mean_half_up(c, places: int, out_type: str, scale: int = 6, divisor: int = 1) -> Column:
-    """The mean of a column divided by ``divisor``, rounded half-up once; NULL over no values.
+def ratio_half_up(total, count, places: int, out_type: str, scale: int = 6, divisor: int = 1) -> Column:
+    """``total`` (at most ``scale`` decimals) / (``count`` * ``divisor``), rounded half-up once; NULL over no values.
 
-    Sum and count are compared as whole numbers, so a mean just below a half is never rounded up.
+    Both are compared as whole numbers, so a mean just below a half is never rounded up.
     """
-    v = as_decimal(c, 28, scale)
     whole = lambda x: x.cast("decimal(38,0)")
-    total = whole(F.sum(v) * F.lit(10 ** scale))
-    unit = whole(F.count(v) * F.lit(divisor * 10 ** (scale - places)))
+    total, count = whole(_c(total) * F.lit(10 ** scale)), _c(count)
+    unit = whole(count * F.lit(divisor * 10 ** (scale - places)))
     twice = whole(F.abs(total) * 2 + unit)
     steps = whole((twice - twice % whole(unit * 2)) / whole(unit * 2)).cast("decimal(20,0)")
     mean = F.when(total < 0, -steps).otherwise(steps) * F.lit(Decimal(1).scaleb(-places))
-    return F.when(F.count(v) > 0, mean).cast(out_type)
+    return F.when(count > 0, mean).cast(out_type)
+
+
+def mean_half_up(c, places: int, out_type: str, scale: int = 6, divisor: int = 1) -> Column:
+    """The mean of a column divided by ``divisor``, rounded half-up once; NULL over no values."""
+    v = as_decimal(c, 28, scale)
+    return ratio_half_up(F.sum(v), F.count(v), places, out_type, scale, divisor)
 
 
 def count_true(cond: Column) -> Column:

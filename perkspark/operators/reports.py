@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from perkspark.functions import labels as L
 from perkspark.functions.clean import is_null_token
-from perkspark.functions.numeric import count_true, mean_half_up
+from perkspark.functions.numeric import count_true, mean_half_up, ratio_half_up
 from perkspark.operators.gold import unique_activities
 from perkspark.operators.joins import salted_left_join
 from perkspark.operators.silver import commute_eligible
@@ -294,16 +294,14 @@ def monthly_groups(acts: DataFrame) -> DataFrame:
 def monthly_from_groups(groups: DataFrame, employees: DataFrame) -> DataFrame:
     e = employees.select(F.col("id").alias("_eid"), "nom", "prenom", "bu")
     j = groups.join(e, groups["employee_id"] == e["_eid"], "left")
-    mean_km = F.try_divide(F.col("sum_m"), (F.col("n_m") * 1000).cast("decimal(20,0)"))
-    mean_min = F.try_divide(F.col("sum_s").cast("decimal(28,6)"), (F.col("n_s") * 60).cast("decimal(20,0)"))
     return (j.select(
         F.col("employee_id").alias("id_salarie"), "nom", "prenom", "bu",
         F.col("sport_type").alias("sport"), "mois",
         F.year("mois").alias("annee"), F.month("mois").alias("num_mois"),
         L.month_label("mois").alias("label_mois"), "source",
         F.col("nb_activites").cast("bigint").alias("nb_activites"),
-        F.round(mean_km, 2).cast("decimal(12,2)").alias("distance_moy_km"),
-        F.round(mean_min, 1).cast("decimal(12,1)").alias("duree_moy_min"),
+        ratio_half_up("sum_m", "n_m", 2, "decimal(12,2)", scale=4, divisor=1000).alias("distance_moy_km"),
+        ratio_half_up(F.col("sum_s").cast("decimal(28,0)"), "n_s", 1, "decimal(12,1)", scale=0, divisor=60).alias("duree_moy_min"),
         F.round(F.col("sum_m") / F.lit(1000), 2).cast("decimal(14,2)").alias("distance_tot_km"))
         .orderBy("mois", "sport", "id_salarie", F.asc_nulls_last("source")))
 

@@ -8,7 +8,7 @@ hours, with distance and duration drawn uniformly in the sport's range.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkspark.functions.clean import strip
@@ -39,6 +39,8 @@ OTHER_SPORT_SECONDS = (3600, 5400)
 # Start hours of generated activities.
 START_HOURS = [6, 7, 8, 12, 17, 18, 19, 20]
 MAX_PER_MONTH = 5
+# Blocks in which roster rows are numbered.
+NUMBER_BLOCKS = 4096
 COMMENT_SHARE = 0.2
 # Comments of generated activities (this library's own wording).
 COMMENTS = [
@@ -60,13 +62,28 @@ def _between(u: Column, lo: Column, hi: Column) -> Column:
     return (lo + F.floor(u * (hi - lo + 1))).cast("bigint")
 
 
+def _numbered(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` with ``_number``, from 0 without gaps, the same under any partitioning.
+
+    Rows are dealt into blocks by a hash of their keys and numbered within each; a block starts where
+    those before it end. Only the table of block sizes passes through one task.
+    """
+    blocked = df.withColumn("_block", F.pmod(F.xxhash64(*keys), F.lit(NUMBER_BLOCKS)))
+    sizes = blocked.groupBy("_block").agg(F.count("*").alias("_size"))
+    starts = sizes.select("_block", (F.sum("_size").over(Window.orderBy("_block")) - F.col("_size")).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_block").orderBy(*keys)) - 1
+    return (blocked.withColumn("_within", within).join(F.broadcast(starts), "_block")
+            .withColumn("_number", F.col("_start") + F.col("_within")).drop("_block", "_within", "_start"))
+
+
 def generate_activities(roster: DataFrame, year: int = 2025, seed: int = 0, id_base: int = 0) -> DataFrame:
     """Activities of one year for every roster row (``sport_row_id``, ``rh_row_id`` keys).
 
-    The id packs (roster row, month, slot) so it is unique without any global
-    numbering: ``id_base + ((sport_row_id * 2^20 + rh_slot) * 12 + month - 1) * 5 + slot``.
+    Roster rows are numbered without gaps, whatever their own ids, so that activity ids are unique:
+    ``id_base + (roster number * 12 + month - 1) * 5 + slot``.
     """
     spark = roster.sparkSession
+    roster = _numbered(roster, ["sport_row_id", "rh_row_id", "id_salarie", "sport_type"])
     ranges = spark.createDataFrame(
         [(k, v[0], v[1], v[2], v[3]) for k, v in SPORT_RANGES.items()],
         "_sport string, d_lo int, d_hi int, s_lo int, s_hi int")
@@ -98,8 +115,7 @@ def generate_activities(roster: DataFrame, year: int = 2025, seed: int = 0, id_b
     comment = F.when(_u(seed, "c", *k) < COMMENT_SHARE,
                      F.element_at(F.array(*[F.lit(c) for c in COMMENTS]),
                                   (F.floor(_u(seed, "ct", *k) * len(COMMENTS)) + 1).cast("int")))
-    act_id = (F.lit(id_base) + ((F.col("sport_row_id") * (1 << 27) + F.col("_rh")) * 12 + F.col("m") - 1)
-              * MAX_PER_MONTH + F.col("k")).cast("bigint")
+    act_id = (F.lit(id_base) + (F.col("_number") * 12 + F.col("m") - 1) * MAX_PER_MONTH + F.col("k")).cast("bigint")
     out = slots.select(
         act_id.alias("id"), F.col("id_salarie").alias("employee_id"), start.alias("date_debut"),
         (start + F.make_dt_interval(secs=secs)).alias("date_fin"), F.col("sport_type"),
