@@ -9,6 +9,7 @@ the best labelling of the whole page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from html.parser import HTMLParser
@@ -34,6 +35,10 @@ class Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, frozenset[str]]] = []
+        # How many open elements have each tag and each feature, and the open tags that aren't inline.
+        self.tags: Counter[str] = Counter()
+        self.around: Counter[str] = Counter()
+        self.outer: list[str] = []
         self.blocks: list[tuple[list[str], str]] = []
         self.text: list[str] = []
         self.linked = self.hidden = 0
@@ -41,11 +46,10 @@ class Blocks(HTMLParser):
     def finish_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            around = set().union(*(names for _, names in self.stack))
-            leaf = next((t for t, _ in reversed(self.stack) if t not in INLINE), "none")
+            leaf = self.outer[-1] if self.outer else "none"
             links = min(self.linked * 4 // max(len(text), 1), 3)
             self.blocks.append((["bias", f"leaf={leaf}", f"links={links}", f"size={min(len(text).bit_length(), 9)}",
-                                 f"sentence={text[-1] in '.!?'}", *around], text))
+                                 f"sentence={text[-1] in '.!?'}", *self.around], text))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -62,21 +66,34 @@ class Blocks(HTMLParser):
         names = {f"tag={tag}"} if tag not in INLINE else set()
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
-                names |= {f"name={n.rstrip('s')}" for n in NAME.findall(value.lower())}
+                # Beginnings, so that "commentlist" counts as "comment".
+                names |= {f"name={n[:6].rstrip('s')}" for n in NAME.findall(value.lower())}
         self.hidden += tag in HIDDEN
         self.stack.append((tag, frozenset(names)))
+        self.tags[tag] += 1
+        self.around.update(names)
+        if tag not in INLINE:
+            self.outer.append(tag)
 
     def handle_startendtag(self, tag, attrs):
         if tag in VOID:
             self.handle_starttag(tag, attrs)
 
     def pop(self) -> None:
-        self.hidden -= self.stack.pop()[0] in HIDDEN
+        tag, names = self.stack.pop()
+        self.hidden -= tag in HIDDEN
+        self.tags[tag] -= 1
+        if tag not in INLINE:
+            self.outer.pop()
+        for n in names:
+            self.around[n] -= 1
+            if not self.around[n]:
+                del self.around[n]
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.finish_block()
-        if any(t == tag for t, _ in self.stack):
+        if self.tags[tag]:
             while self.stack[-1][0] != tag:
                 self.pop()
             self.pop()
@@ -84,7 +101,7 @@ class Blocks(HTMLParser):
     def handle_data(self, data):
         if not self.hidden:
             self.text.append(data)
-            if any(t == "a" for t, _ in self.stack):
+            if self.tags["a"]:
                 self.linked += len(data)
 
 
@@ -101,25 +118,32 @@ ARTICLE = [("article", ""), ("main", ""), ("div", "content"), ("div", "article b
 OTHER = [("nav", ""), ("div", "menu"), ("ul", "nav"), ("header", ""), ("div", "header"), ("footer", ""), ("div", "footer"),
          ("aside", ""), ("div", "sidebar"), ("div", "widget related"), ("div", "cookie notice"), ("div", "banner consent"),
          ("div", "ad"), ("div", "advert sponsored"), ("div", "promo"), ("form", ""), ("div", "newsletter signup"),
-         ("section", "comments"), ("div", "comment reply"), ("div", "share social"), ("div", "breadcrumb")]
+         ("section", "comments"), ("div", "comment"), ("ol", "commentlist"), ("ul", "comments"), ("div", "discussion"), ("div", "reply"), ("div", "disqus"),
+         ("div", "respond"), ("div", "share social"), ("div", "breadcrumb")]
 
 
 @cache
 def labelled_pages() -> list[tuple[str, list[int]]]:
-    """Small labelled pages: every article container with every other one before, inside and after it."""
+    """Small labelled pages: every article container with every other one before, inside or after it."""
     words = "they walked along the river and spoke about work that had to be done before winter came"
-    prose = lambda n: (words + ", ").capitalize() * n + "so it was."
+    prose = lambda times: (words + ", ").capitalize() * times + "so it was."
     pages = []
-    for i, ((tag, name), (other, label)) in enumerate(product(ARTICLE, OTHER)):
+    for n, ((tag, name), (other, label)) in enumerate(product(ARTICLE, OTHER)):
+        # Every container meets all forms of text.
+        i = n + n // len(OTHER)
         link = f'<a href="/x">{words[:9 + i % 20]}</a>'
-        forms = [f"<p>{prose(1 + i % 2)}</p>", prose(1 + i % 2), f"<li>{link}</li>"]
-        head, foot = '<nav><ul><li><a href="/">Home</a></li></ul></nav>', "<footer>All rights reserved.</footer>"
-        body = [f"<h1>{words[:40]}</h1>", f"<p>{prose(1 + i % 4)}</p>", "<p>Short one.</p>", f"<p>{prose(2)}</p>"]
-        for place in range(3):
-            noise = f'<{other} class="{label}">{forms[(i + place) % 3]}</{other}>'
-            inner = body[:3] + [noise] * (place == 1) + body[3:]
+        forms = [f"<p>{prose(1 + i % 2)}</p>", prose(1 + i % 2), f"<li>{link}</li>", f"<li>{prose(1)}</li>", f"<p>{prose(1)}</p>"]
+        head, foot = '<nav><ul><li><a href="/">Home</a></li></ul></nav>', "<footer>All rights reserved.</footer>" + "Top" * (i % 4 == 0)
+        # Articles also hold lists, quotes and tables, with items from one word to several sentences.
+        part = (words[:3 + i * 7 % 80], prose(1 + i % 3))[i // 5 % 2]
+        parts = [f"<p>{part}</p>", f"<ul><li>{part}</li></ul>", f"<ol><li>{part}</li></ol>", f"<blockquote>{part}</blockquote>",
+                 f"<table><tr><td>{part}</td></tr></table>"][i % 5]
+        body = [f"<h1>{words[:40]}</h1>", f"<p>{prose(1 + i % 4)}</p>", parts, f"<p>{prose(2)}</p>"]
+        for place in (n % 2, 2, 3):
+            noise = f'<{other} class="{label}">{forms[(i + place) % 5]}</{other}>'
+            inner = body[:3] + [noise] * (place == 1) + body[3:] + [noise] * (place == 3)
             pages.append((head + noise * (place == 0) + f'<{tag} class="{name}">{"".join(inner)}</{tag}>' + noise * (place == 2) + foot,
-                          [0] + [0] * (place == 0) + [1] * 3 + [0] * (place == 1) + [1] + [0] * (place == 2) + [0]))
+                          [0] + [0] * (place == 0) + [1] * 3 + [0] * (place == 1) + [1] + [0] * (place >= 2) + [0] * (1 + (i % 4 == 0))))
     return pages
 
 
@@ -145,7 +169,7 @@ class Tagger:
         return out[::-1] if features else []
 
 
-def train_tagger(pages: list[tuple[str, list[int]]], rounds: int = 40, rate: float = 1.0, shrink: float = 1e-4) -> Tagger:
+def train_tagger(pages: list[tuple[str, list[int]]], rounds: int = 60, rate: float = 1.0, shrink: float = 1e-4) -> Tagger:
     """Fits the model to labelled pages: gradients from the forward-backward recursion."""
     chains = [([f for f, _ in leaf_blocks(html)], np.array(labels)) for html, labels in pages]
     names = {n: i for i, n in enumerate(sorted({n for fs, _ in chains for f in fs for n in f}))}

@@ -146,16 +146,18 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, per_task: int = PER_TAS
     return pieces.repartition(tasks, key).sortWithinPartitions(key, *pieces.columns).mapInPandas(pack, schema)
 
 
+def tokenizer_path(folder: str | None = None) -> str:
+    """``byte_bpe_50k.json`` in ``folder``, which defaults to the environment's TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
-    packed = pack_documents(table(spark, data_dir, "documents"), tokenizer_dir)
-    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    # Only the checksums travel to where the sequences are filled.
+    pieces = cut_documents(table(spark, data_dir, "documents"), tokenizer_path(tokenizer_dir))
+    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pieces of all documents with their ids, their sequence and their offset in it.
-
-    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; it defaults to the environment's TOKENIZER_DIR.
-    """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_pieces(cut_documents(docs, path))
+    """Pieces of all documents with their ids, their sequence and their offset in it."""
+    return pack_pieces(cut_documents(docs, tokenizer_path(tokenizer_dir)))

@@ -2,15 +2,19 @@
 
 Common words ("the", "of") are spread over running prose but rare in menus and lists. Each
 place where one occurs is an anchor: the next content words form a chain, and the hashed
-chains are the document's spots. Two documents are as alike as their sets of spots.
+chains are the document's spots. Two documents are as alike as their sets of spots, and a
+search by set size and rare spots finds all that are nearly the same.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perkspark.llm.common import NO_ID, table
+from perkspark.llm.common import NO_ID, saved, small, table
+from perkspark.llm.components import components
 
 #: Common words of English, German, French and Spanish.
 COMMON = (
@@ -19,6 +23,8 @@ COMMON = (
     "le la les un une de du et est que qui dans pour par sur au avec pas "
     "el los las del y en se por con una para su no lo es").split()
 CHAIN = 3
+#: Slots in which spots are counted.
+SLOTS = 1 << 16
 
 
 def spots(docs: DataFrame, text: str, name: str, common: list[str] = COMMON, chain: int = CHAIN) -> DataFrame:
@@ -55,6 +61,79 @@ def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
             .otherwise(common / (F.size(a) + F.size(b) - common)))
 
 
+def _rarest_first(sets: DataFrame, name: str) -> Column:
+    """The column's spots, rare ones first.
+
+    Spots are counted over all sets in ``SLOTS`` slots, and a slot's rank is the logarithm of its count in one
+    byte. So the table of ranks has a fixed size. The order decides only how fast the search is.
+    """
+    slot = lambda s: F.pmod(s, F.lit(SLOTS))
+    ranks = bytearray(SLOTS)
+    for place, n in sets.select(F.explode(name).alias("s")).groupBy(slot(F.col("s"))).count().collect():
+        ranks[place] = min(255, int(8 * math.log2(n)))
+    table_of_ranks = F.lit(bytes(ranks))
+    return F.transform(F.sort_array(F.transform(name, lambda s: F.struct(
+        F.substring(table_of_ranks, slot(s) + 1, F.lit(1)).alias("rank"), F.hash(s).alias("mix"), s.alias("spot")))), lambda x: x["spot"])
+
+
+def linked_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
+    """(node, component) of the sets (set_id, spots; all different) that reach a Jaccard similarity with another one.
+
+    Sets are partitioned by size, so that partners lie in one partition or in neighbouring ones. Similar sets share one
+    of their rarest spots, which are the keys of the search. Sets with a common key are compared with the first of
+    them; after that, only those that aren't connected yet are compared with each other.
+    """
+    size = F.size("spots")
+    sets = saved(sets.select("set_id", size.alias("n"), _rarest_first(sets, "spots").alias("spots")), "spot-sets")
+    # The widening keeps rounding errors from moving partners two partitions apart.
+    part = F.floor(F.log("n") / (math.log(100 / percent) + 1e-9))
+    rare = F.slice("spots", F.lit(1), F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1)
+    keys = (sets.select("set_id", "n", F.explode(F.array(part, part + 1)).alias("part"), rare.alias("rare"))
+            .select("set_id", "n", "part", F.posexplode("rare").alias("place", "spot"))
+            .select("set_id", "n", "place", (F.shiftleft("part", 32) + F.col("spot")).alias("key")))
+    heads = small(keys.groupBy("key").agg(F.min("set_id").alias("head"), F.count("*").alias("holders"))
+                  .where("holders > 1").select("key", "head"), "shared-spots")
+    shared = saved(keys.join(heads, "key"), "spot-holders")
+
+    def matching(pairs: DataFrame) -> DataFrame:
+        left = sets.select(F.col("set_id").alias("a"), F.col("spots").alias("sa"))
+        right = sets.select(F.col("set_id").alias("b"), F.col("spots").alias("sb"))
+        return (pairs.select("a", "b").distinct().join(left, "a").join(right, "b")
+                .where(likeness(F.col("sa"), F.col("sb"), percent / 100) * 100 >= percent - 1e-9).select("a", "b"))
+
+    links = saved(matching(shared.where("set_id <> head").select(F.col("head").alias("a"), F.col("set_id").alias("b"))), "spot-links")
+    joined = small(components(links), "spot-components")
+    placed = saved(shared.join(joined, shared["set_id"] == joined["node"], "left")
+                   .select("key", "set_id", "n", "place", F.coalesce("component", "set_id").alias("group")), "grouped-holders")
+    split = small(placed.groupBy("key").agg(F.min("group").alias("main"), F.max("group").alias("last"))
+                  .where("main < last").select("key", "main"), "split-spots")
+    left = placed.join(split, "key").select("key", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "n", "place", "group")], "main")
+    right = left.select("key", *[F.col(f"{c}_a").alias(f"{c}_b") for c in ("set_id", "n", "place", "group")])
+    # What follows the common spot in both sets bounds what they share, if it is the first common one.
+    most = F.least(F.expr("n_a - place_a"), F.expr("n_b - place_b"))
+    rest = (left.where("group_a <> main").join(right, "key").where("group_a <> group_b and (group_b = main or set_id_a < set_id_b)")
+            .groupBy(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))
+            .agg(F.max(most).alias("most"), F.first(F.expr("n_a + n_b")).alias("total"))
+            .where(F.col("most") * (100 + percent) >= F.col("total") * percent))
+    return components(saved(links.union(matching(rest)), "all-spot-links"))
+
+
+def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """(set_id, class_id) for the spot sets that several rows of ``docs`` (doc_id, text) have or that link with others.
+
+    ``set_id`` is the hash of the sorted spots. The class is the smallest doc_id that links reach, null only if no
+    linked row has an id. Texts without spots link with nothing, and repeated rows are copies of each other.
+    """
+    found = saved(spots(docs.select("doc_id", "text"), "text", "spots").where(F.size("spots") > 0)
+                  .groupBy(F.xxhash64("spots").alias("set_id"))
+                  .agg(F.first("spots").alias("spots"), F.min("doc_id").alias("lead"), F.count("*").alias("rows")), "documents-spots")
+    links = small(linked_sets(found.select("set_id", "spots"), percent), "linked-spot-sets")
+    grouped = saved(found.select("set_id", "lead", "rows").join(links, found["set_id"] == links["node"], "left")
+                    .where("rows > 1 or component is not null")
+                    .select("set_id", "lead", F.coalesce("component", "set_id").alias("group")), "similar-sets")
+    return grouped.drop("lead").join(grouped.groupBy("group").agg(F.min("lead").alias("class_id")), "group").select("set_id", "class_id")
+
+
 def _blocks(docs: DataFrame, n: int, bins: int = 32) -> Column:
     """A block number that grows with ``_id``: about ``n`` blocks of similar row counts.
 
@@ -107,12 +186,15 @@ def edited_text(text: Column, following: Column) -> Column:
 
 
 def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's fingerprint, how it reacts to an edit of half the text, and to another document."""
+    """Every document's fingerprint, how it reacts to an edit of half the text and to another document, and its class of similar documents."""
     docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = with_next_document(docs, lambda d: spots(d, "text", "spots"), ["text", "spots"])
     rows = spots(rows.withColumn("edited", edited_text(F.col("text"), F.col("next_text"))), "edited", "edited_spots")
+    classes = small(similar_documents(docs), "document-classes")
+    rows = rows.withColumn("set_id", F.xxhash64("spots")).join(classes, "set_id", "left")
     return rows.select(
         "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint(F.col("spots")).alias("fingerprint"), fingerprint(F.col("edited_spots")).alias("edited_fingerprint"),
         likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
-        likeness(F.col("spots"), F.col("next_spots")).alias("near_next"))
+        likeness(F.col("spots"), F.col("next_spots")).alias("near_next"),
+        F.coalesce("class_id", "doc_id").alias("class_id"))
