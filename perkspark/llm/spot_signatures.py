@@ -124,9 +124,10 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``set_id`` is the hash of the sorted spots. The class is the smallest doc_id that links reach, null only if no
     linked row has an id. Texts without spots link with nothing, and repeated rows are copies of each other.
     """
-    found = saved(spots(docs.select("doc_id", "text"), "text", "spots").where(F.size("spots") > 0)
-                  .groupBy(F.xxhash64("spots").alias("set_id"))
-                  .agg(F.first("spots").alias("spots"), F.min("doc_id").alias("lead"), F.count("*").alias("rows")), "documents-spots")
+    # A filter before the grouping would be moved below the spots and find them again for every word.
+    found = saved(spots(docs.select("doc_id", "text"), "text", "spots").groupBy(F.xxhash64("spots").alias("set_id"))
+                  .agg(F.first("spots").alias("spots"), F.min("doc_id").alias("lead"), F.count("*").alias("rows"))
+                  .where(F.size("spots") > 0), "document-spots")
     links = small(linked_sets(found.select("set_id", "spots"), percent), "linked-spot-sets")
     grouped = saved(found.select("set_id", "lead", "rows").join(links, found["set_id"] == links["node"], "left")
                     .where("rows > 1 or component is not null")
