@@ -8,6 +8,8 @@ State, under one folder:
 - ``anchor``: the greatest start seen so far.
 - ``batches``: markers of the processed batch keys, so a rerun of a processed
   batch changes nothing and a restart resumes at the next one.
+- ``employees``: what gold needs of the employees, written once by each refresh
+  object, so that no batch builds the employees table again.
 
 After each batch the gold table is recomputed from the store for the current
 anchor, reading only the month partitions inside the trailing window; its rows
@@ -17,12 +19,14 @@ equal a full recomputation over all activities processed so far.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkspark.functions.labels import month_start
-from perkspark.operators.gold import compute_benefits, trailing_activity_counts
+from perkspark.operators.gold import compute_benefits, in_window, unique_activities, with_anchor
 from perkspark.operators.params import Params
 from perkspark.sources import layers
 
@@ -37,6 +41,13 @@ class IncrementalGold:
         self.store = f"{self.state_dir}/store"
         self.gold_path = f"{self.state_dir}/gold"
 
+    @cached_property
+    def _paid(self) -> DataFrame:
+        """The employees with their salary and eligibility, read back from storage."""
+        path = f"{self.state_dir}/employees/{uuid.uuid4().hex}"
+        layers.write_layer(self.employees.select("id", "salaire_brut", "eligible_prime"), path)
+        return layers.read_layer(self.spark, path)
+
     def _marker(self, key: str) -> str:
         return f"{self.state_dir}/batches/{key}"
 
@@ -60,8 +71,7 @@ class IncrementalGold:
         """Add one batch of arrived activities (once per key) and rewrite gold."""
         if self.processed(key):
             return self.gold()
-        new = (batch.select("id", "employee_id", "date_debut").dropDuplicates(["id"])
-               .withColumn("mois", month_start("date_debut")))
+        new = unique_activities(batch, "employee_id", "date_debut").withColumn("mois", month_start("date_debut"))
         # one small job: latest start, latest arrival and the (calendar-bounded) months of the batch
         info = batch.agg(F.max("date_debut").alias("start"), F.max("created_at").alias("arrived"),
                          F.collect_set(month_start("date_debut")).alias("months")).first()
@@ -87,8 +97,10 @@ class IncrementalGold:
         if anchor is not None:
             first_month = (anchor - dt.timedelta(days=window)).date().replace(day=1)
             store = store.where(F.col("mois") >= F.lit(first_month))
-        counts = trailing_activity_counts(store, window, anchor)
-        gold = compute_benefits(self.employees, store, self.params, self.run_at.date(), self.run_at,
+        # The store holds each id once, so its rows are counted as they are.
+        counts = (with_anchor(store, anchor).where(in_window(window))
+                  .groupBy("employee_id").agg(F.count("*").alias("nb_activites_12m")))
+        gold = compute_benefits(self._paid, store, self.params, self.run_at.date(), self.run_at,
                                 counts=counts)
         gold.write.mode("overwrite").parquet(self.gold_path)
 

@@ -86,6 +86,24 @@ def test_incremental_refresh_matches_full_rebuild(spark, scratch):
     assert sorted(before) == sorted(inc.gold().collect())
 
 
+def test_incremental_refresh_builds_the_employees_once(spark, scratch):
+    builds = spark.sparkContext.accumulator(0)
+
+    def built(rows):
+        builds.add(1)
+        yield from rows
+
+    p = Pipeline(spark, sf("sf0.001"))
+    people = p.employees.coalesce(1)
+    counted = people.select("id", "salaire_brut", "eligible_prime").mapInArrow(
+        built, "id string, salaire_brut decimal(12,2), eligible_prime boolean")
+    inc = IncrementalGold(spark, scratch, counted, p.params, RUN_AT)
+    for key, rows in {"even": p.activities.where("id % 2 = 0"), "odd": p.activities.where("id % 2 = 1")}.items():
+        inc.refresh(rows, key)
+    assert builds.value == 1
+    assert same(inc.gold(), p.gold)
+
+
 def test_bronze_snapshot_keeps_old_on_empty_input(spark, scratch):
     acts = Pipeline(spark, sf("sf0.001")).activities
     path = f"{scratch}/bronze"
