@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perkspark.functions.clean import strip
-from perkspark.operators.gold import bonus_amount, unique_activities
+from perkspark.operators.gold import bonus_amount, counts_at, month_ends, unique_activities
 from perkspark.operators.params import Params
 from perkspark.operators.routes import attach_distances
 from perkspark.operators.series import count_sessions, with_next_start, with_series
@@ -35,11 +35,6 @@ def employee_history(raw_rh: DataFrame) -> DataFrame:
                         *[F.col(f"last.{c}").alias(c) for c in VERSIONED], F.col("next").isNull().alias("actuel"))
 
 
-def month_ends(year: int) -> list[dt.datetime]:
-    """The last microsecond of each month."""
-    return [dt.datetime(year + m // 12, m % 12 + 1, 1) - dt.timedelta(microseconds=1) for m in range(1, 13)]
-
-
 def _known_at(raw_rh: DataFrame, ends: list[dt.datetime]) -> DataFrame:
     """(id, first, last, salary, address, mode): the latest HR row known in months ``first`` to ``last``, from one scan."""
     months = F.array(*[F.lit(e).cast("timestamp_ntz") for e in ends])
@@ -86,19 +81,9 @@ def bonus_cost_by_month(raw_rh: DataFrame, cache: DataFrame, routes: DataFrame,
 
 
 def _monthly_counts(activities: DataFrame, ends: list[dt.datetime], window_days: int) -> DataFrame:
-    """(employee_id, month, n): activities in the window that ends with each month.
-
-    Activities are counted by the range of months that they belong to before they are spread over the months.
-    """
-    times = [F.lit(e).cast("timestamp_ntz") for e in ends]
-    first = 13 - F.size(F.filter(F.array(*times), lambda e: F.col("date_debut") <= e))
-    last = F.size(F.filter(F.array(*times), lambda e: F.col("date_debut") >= e - F.make_dt_interval(F.lit(window_days))))
-    rows = activities.where((F.col("date_debut") <= times[-1])
-                            & (F.col("date_debut") >= F.lit(ends[0] - dt.timedelta(days=window_days)).cast("timestamp_ntz")))
-    return (unique_activities(rows, "employee_id", "date_debut")
-            .groupBy("employee_id", first.alias("first"), last.alias("last")).agg(F.count("*").alias("n")).where("first <= last")
-            .select("employee_id", "n", F.explode(F.sequence("first", "last")).alias("month"))
-            .groupBy("employee_id", "month").agg(F.sum("n").alias("n")))
+    """(employee_id, month, n): activities in the window that ends with each month."""
+    counts = F.array(*[F.struct(F.lit(i + 1).alias("month"), F.col(f"n{i}").alias("n")) for i in range(len(ends))])
+    return counts_at(activities, ends, window_days).select("employee_id", F.inline(counts)).where("n is not null")
 
 
 def wellbeing_overlap_audit(employees: DataFrame, activities: DataFrame, params: Params) -> DataFrame:

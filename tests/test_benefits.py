@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from perkspark.operators.gold import compute_benefits, trailing_activity_counts
+from perkspark.operators.gold import compute_benefits, eligibility_by_month_end, trailing_activity_counts
 from perkspark.operators.params import Params
 from perkspark.operators.silver import commute_eligible, latest_sport_declaration
 from perkspark.schemas import ACTIVITIES, EMPLOYEES
@@ -76,3 +76,16 @@ def test_activities_of_unknown_employees_add_no_gold_row(spark):
     g = compute_benefits(emp, acts, Params(), dt.date(2026, 1, 1), dt.datetime(2026, 1, 1))
     assert [r["employee_id"] for r in g.collect()] == ["1"]
     assert g.where(F.col("employee_id") == "1").first()["nb_activites_12m"] == 1
+
+
+def test_month_end_counts_copy_no_activity(spark):
+    at = dt.datetime
+    made_up = [(1, "1", at(2025, 1, 31, 23), at(2025, 2, 1)), (1, "1", at(2025, 1, 31, 23), at(2025, 2, 1)),
+               (2, "1", at(2025, 3, 1), None), (3, "1", at(2024, 2, 2), at(2024, 2, 2)), (4, "2", at(2025, 5, 1), at(2025, 5, 1)),
+               (5, "9", at(2025, 5, 1), at(2025, 5, 1))]
+    acts = spark.createDataFrame(made_up, "id long, employee_id string, date_debut timestamp_ntz, created_at timestamp_ntz")
+    emp = _employee(spark, [("1", Decimal("1000"), False), ("2", None, False)])
+    got = eligibility_by_month_end(emp, acts, Params(min_activites_be=1), 2025)
+    assert [(r["nb_eligibles"], r["nb_eligibles_connus"]) for r in got.collect()] == [(1, 1), (1, 1), (1, 1), (1, 1)] + [(2, 2)] * 8
+    # Spread over the month ends, a task's activities would take several times the memory.
+    assert "explode" not in got._jdf.queryExecution().optimizedPlan().toString()
