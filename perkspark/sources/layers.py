@@ -38,6 +38,15 @@ def read_layer(spark: SparkSession, path: str, fmt: str = "parquet", schema: Str
     return r.load(path)
 
 
+def filed_by_month(activities: DataFrame) -> DataFrame:
+    """Activities with ``mois``, dealt out for files partitioned by it.
+
+    Each task sorts its rows by month before it writes them. Spark deals them out in parts of an even size first,
+    so that this sort stays small whatever the size of the input files.
+    """
+    return activities.withColumn("mois", month_start("date_debut")).hint("rebalance", "mois")
+
+
 def snapshot_bronze_activities(activities: DataFrame, path: str, mode: str = "overwrite",
                                fmt: str = "parquet") -> int:
     """Write activities untransformed plus ``mois``, partitioned by month.
@@ -46,8 +55,7 @@ def snapshot_bronze_activities(activities: DataFrame, path: str, mode: str = "ov
     """
     if activities.isEmpty():
         return 0
-    return write_layer(activities.withColumn("mois", month_start("date_debut")), path, mode, fmt,
-                       partition_by=["mois"])
+    return write_layer(filed_by_month(activities), path, mode, fmt, partition_by=["mois"])
 
 
 def write_gold_version(gold: DataFrame, path: str, fmt: str = "parquet") -> int:

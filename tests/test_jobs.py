@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from perkspark.operators import reports as R
@@ -115,6 +116,27 @@ def test_bronze_snapshot_keeps_old_on_empty_input(spark, scratch):
     assert back.where(F.col("mois") != F.trunc(F.col("date_debut").cast("date"), "month")).count() == 0
 
 
+def writers(spark, path):
+    """How many tasks wrote the files of a folder."""
+    return spark.read.parquet(path).select(F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1)).distinct().count()
+
+
+@pytest.fixture()
+def one_large_file(spark, scratch):
+    """One file of activities, read while Spark may not merge small parts into one."""
+    path, name = f"{scratch}/source", "spark.sql.adaptive.coalescePartitions.enabled"
+    Pipeline(spark, sf("sf0.001")).activities.coalesce(1).write.parquet(path)
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield path
+    spark.conf.set(name, before)
+
+
+def test_snapshot_of_one_large_file_is_written_by_several_tasks(spark, scratch, one_large_file):
+    layers.snapshot_bronze_activities(spark.read.schema(ACTIVITIES).parquet(one_large_file), f"{scratch}/bronze")
+    assert writers(spark, f"{scratch}/bronze") > 1
+
+
 def test_export_files_have_bom_and_read_back(spark, scratch):
     p = Pipeline(spark, sf("sf0.001"))
     sets = J.bi_datasets(p)
