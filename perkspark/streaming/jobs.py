@@ -15,6 +15,7 @@ from perkspark.operators import reports as R
 from perkspark.operators.quality import DEFAULT_WINDOW
 from perkspark.operators.submissions import VALIDATED_COLUMNS, validate_submissions
 from perkspark.schemas import ACTIVITIES
+from perkspark.sources.layers import filed_by_month
 from perkspark.streaming.common import read_batches, run, write_batch
 
 # ---------------------------------------------------------------- intake of form posts
@@ -54,8 +55,7 @@ def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
 
 def stream_bronze_activities(activities: DataFrame, bronze_path: str, checkpoint: str, available_now: bool = True):
     """Land rows untransformed (copies included) with ``mois``, in the exactly-once file sink."""
-    out = activities.withColumn("mois", month_start("date_debut"))
-    writer = out.writeStream.format("parquet").option("path", bronze_path).partitionBy("mois")
+    writer = filed_by_month(activities).writeStream.format("parquet").option("path", bronze_path).partitionBy("mois")
     return run(writer, checkpoint, available_now)
 
 

@@ -18,6 +18,7 @@ from perkspark.plans.pipeline import RUN_AT, Pipeline
 from perkspark.schemas import ACTIVITIES
 from perkspark.sources import layers
 from perkspark.sources import workbooks as W
+from perkspark.streaming.jobs import stream_bronze_activities
 
 from conftest import sf
 
@@ -137,6 +138,12 @@ def test_snapshot_of_one_large_file_is_written_by_several_tasks(spark, scratch,
     assert writers(spark, f"{scratch}/bronze") > 1
 
 
+def test_stream_of_one_large_file_is_written_by_several_tasks(spark, scratch, one_large_file):
+    arriving = spark.readStream.schema(ACTIVITIES).parquet(one_large_file)
+    stream_bronze_activities(arriving, f"{scratch}/landed", f"{scratch}/checkpoint").awaitTermination()
+    assert writers(spark, f"{scratch}/landed") > 1
+
+
 def test_export_files_have_bom_and_read_back(spark, scratch):
     p = Pipeline(spark, sf("sf0.001"))
     sets = J.bi_datasets(p)
