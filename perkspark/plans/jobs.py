@@ -369,7 +369,9 @@ def nightly_benefits_refresh_job(spark: SparkSession, data_dir: str, out_root: s
         # A rerun replaces this run's partition, so a stop before the step is marked repeats no row.
         n = layers.write_layer(res.drop("ordre"), f"{root}/data_quality_results", partition_by=["run_id"],
                                dynamic_partitions=True)
-        gate = Q.quality_gate(res).first()
+        # The verdict comes from the stored results, so that no rule is evaluated twice.
+        stored = layers.read_layer(spark, f"{root}/data_quality_results").where(F.col("run_id") == log.run_id)
+        gate = Q.quality_gate(stored).first()
         return bool(gate["pipeline_ok"]), n
 
     def notify():
@@ -452,7 +454,8 @@ def run_quality_suite_job(spark: SparkSession, data_dir: str, out_root: str | No
                               gold=p.gold, keep_order=True)
     n = Q.persist_quality_results(res, f"{root}/data_quality_results")
     stored = spark.read.parquet(f"{root}/data_quality_results").where(F.col("run_id") == run_id)
-    gate = Q.quality_gate(stored.join(res.select("regle", "ordre"), "regle"), fail_fast).first()
+    order = spark.createDataFrame([(r.name, o) for o, r in Q.suite_rules(suite)], "regle string, ordre int")
+    gate = Q.quality_gate(stored.join(order, "regle"), fail_fast).first()
     log = RunLog(spark, f"{root}/pipeline_runs", "quality_check", run_id=run_id)
     log.log("scan", "SUCCESS" if gate["pipeline_ok"] else "FAILED", run_at, n,
             metadata={"suite": suite, "pipeline_ok": bool(gate["pipeline_ok"]), "verdict": gate["verdict"]})

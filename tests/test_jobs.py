@@ -362,3 +362,11 @@ def test_workbook_with_shared_strings_and_sparse_cells(spark, scratch):
     assert rows[1]["kind"] == "sport" and rows[1]["id_salarie"] == "10000001" and rows[1]["pratique_sport"] == "Judo"
     assert rows[3]["id_salarie"] is None and rows[3]["pratique_sport"] == "Voile"
     assert rows[1]["source_file"] == "declarations_test.xlsx"
+
+
+def test_nightly_verdict_reads_the_stored_rule_results(spark, scratch, monkeypatch):
+    judged, gate = [], J.Q.quality_gate
+    monkeypatch.setattr(J.Q, "quality_gate", lambda results, *rest: judged.append(results) or gate(results, *rest))
+    J.nightly_benefits_refresh_job(spark, sf("sf0.001"), scratch)
+    files = judged[0].inputFiles()
+    assert files and all("/data_quality_results/" in f for f in files)
