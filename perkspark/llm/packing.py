@@ -29,12 +29,37 @@ GRAIN = 256
 END_ID = 1
 #: Pieces that one task packs; the last sequences of a task may stay partly empty.
 PER_TASK = 50_000
-#: Words whose ids a worker remembers, some 200 bytes each.
-MEMORY = 1_000_000
+#: Words whose ids a worker remembers, some 200 bytes each. Workers outlive a task, so this stays beside whatever runs next.
+MEMORY = 300_000
 #: A space between white space belongs to a longer run, which the tokenizer splits as a whole.
-RUN = re.compile(r"\s \s|\s \Z|\A \s")
+RUN = re.compile(r" (?:(?<=\s )(?:\s|\Z)|(?<=\A )\s)")
 #: Inside a word, the tokenizer always splits before punctuation that follows a letter, and around a single line break.
 BREAK = re.compile(r"(?<=[^\W\d_])(?=[^\w\s'])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+#: Letters that are never split, with or without a space before them: ASCII and Latin ones.
+LETTERS = re.compile("[ A-Za-zÀ-ÖØ-öø-ɏ][A-Za-zÀ-ÖØ-öø-ɏ]*")
+
+
+class Vocabulary(dict):
+    """The ids of words as little-endian 32-bit numbers, found when a word is first asked for."""
+
+    def __init__(self, tokenizer):
+        from tokenizers import pre_tokenizers
+        self.tokenizer, self.merged = tokenizer, tokenizer.model.tokenize
+        # The tokenizer spells each byte as one visible character.
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelled = {c: spell(chr(c))[0][0] for c in range(0x20, 0x250)}
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if LETTERS.fullmatch(word):
+            ids = array("I", [t.id for t in self.merged(word.translate(self.spelled))]).tobytes()
+        else:
+            parts = BREAK.split(word)
+            ids = b"".join(map(self.__getitem__, parts)) if len(parts) > 1 else self.whole(word)
+        self[word] = ids
+        return ids
 
 
 @cache
@@ -50,24 +75,14 @@ def encoder(path: str) -> Callable[[str], bytes]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    whole = lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-    known: dict[str, bytes] = {}
-
-    def learn(words: list[str]) -> None:
-        parts = {w: BREAK.split(w) for w in words}
-        new = [p for p in {p for ps in parts.values() for p in ps} if p not in known]
-        known.update(zip(new, (array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        known.update({w: b"".join(map(known.__getitem__, ps)) for w, ps in parts.items() if len(ps) > 1})
+    known = Vocabulary(tokenizer)
 
     def encode(text: str) -> bytes:
         if "\0" in text or RUN.search(text) or any(s in text for s in special):
-            return whole(text)
-        words = text.replace(" ", "\0 ").split("\0")
+            return known.whole(text)
         if len(known) > MEMORY:
             known.clear()
-        if new := [w for w in set(words) if w not in known]:
-            learn(new)
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(known.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
     return encode
 
