@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perkspark.llm.common import NO_ID, saved, table
@@ -100,6 +100,13 @@ def _find_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                     "context": np.repeat(mine[:, 0], size), "times": np.repeat(mine[:, 3], size)})
 
 
+def _runs(steps: str) -> Column:
+    """The first and last of each run of consecutive numbers in a sorted array."""
+    starts = F.filter(steps, lambda s, i: (i == 0) | (F.get(F.col(steps), i - 1) < s - 1))
+    ends = F.filter(steps, lambda s, i: (i == F.size(steps) - 1) | (F.get(F.col(steps), i + 1) > s + 1))
+    return F.arrays_zip(starts.alias("first"), ends.alias("last"))
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(_id, _hash, ranges): the byte ranges of each text in ``docs`` that repeated windows cover."""
     found = saved(docs.select(*KEY, "text").mapInPandas(_find_contexts, "_id long, _hash long, " + ", ".join(
@@ -122,10 +129,10 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         "text", "wanted.context", "wanted.first", "wanted.last", "wanted.times").mapInPandas(
         _find_windows, "window long, step long, context long, times long"), "windows")
     again = saved(windows.groupBy("window").agg(F.sum("times").alias("n")).where("n > 1").select("window"), "repeated-windows")
-    steps = saved(windows.join(again, "window").groupBy("context").agg(F.sort_array(F.collect_list("step")).alias("steps")), "steps")
-    single = (rows.where("mixed").join(steps, "context")
-              .select(*KEY, F.explode(F.transform("steps", lambda s: F.col("first") + s)).alias("first"))
-              .select(*KEY, "first", (F.col("first") + WINDOW).alias("end")))
+    steps = windows.join(again, "window").groupBy("context").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    runs = saved(steps.select("context", _runs("steps").alias("runs")), "repeated-runs")
+    single = (rows.where("mixed").join(runs, "context").select(*KEY, F.col("first").alias("at"), F.explode("runs").alias("run"))
+              .select(*KEY, (F.col("at") + F.col("run.first")).alias("first"), (F.col("at") + F.col("run.last") + WINDOW).alias("end")))
     return settled.union(single).groupBy(*KEY).agg(F.collect_set(F.struct("first", "end")).alias("ranges"))
 
 
