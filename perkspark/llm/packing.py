@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from perkspark.llm.common import saved, table
+from perkspark.llm.common import in_slices, saved, table
 
 LENGTH = 2048
 GRAIN = 256
@@ -101,7 +101,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> Data
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(tokenizer)
         end = np.array([END_ID], "<u4").tobytes()
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = encode(text or "") + end

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkspark.llm.common import saved, table
+from perkspark.llm.common import in_slices, saved, table
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6, 7)
@@ -85,7 +85,7 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, count: np.ndarray, prior: np.n
 
 
 def _term_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in batches:
+    for b in in_slices(batches):
         yield pd.DataFrame({"toxic": b["toxic"], "row": b["row"], "terms": [list(terms_of(words_of(t))) for t in b["text"]]})
 
 
