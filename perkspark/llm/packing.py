@@ -29,8 +29,11 @@ GRAIN = 256
 END_ID = 1
 #: Pieces that one task packs; the last sequences of a task may stay partly empty.
 PER_TASK = 50_000
+#: Characters that a task cuts and packs at least, where it does both: some thousand sequences, of which about two stay partly empty.
+TASK_CHARS = 8_000_000
 #: Words whose ids a worker remembers, some 200 bytes each. Workers outlive a task, so this stays beside whatever runs next.
 MEMORY = 300_000
+PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
 #: A space between white space belongs to a longer run, which the tokenizer splits as a whole.
 RUN = re.compile(r" (?:(?<=\s )(?:\s|\Z)|(?<=\A )\s)")
 #: Inside a word, the tokenizer always splits before punctuation that follows a letter, and around a single line break.
@@ -92,12 +95,8 @@ def cuts(tokens: int, length: int = LENGTH, grain: int = GRAIN) -> list[int]:
     return sorted({*range(0, tokens, length), tokens - tokens % grain, tokens})
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
-    """``docs`` (doc_id and text) as pieces: doc_id, start, length, ids and doc_tokens.
-
-    A document's tokens end with the id 1; ``ids`` are little-endian 32-bit numbers. Every
-    piece has at most ``length`` tokens. Null and empty texts are one piece of one token.
-    """
+def _cutter(tokenizer: str, length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Turns batches of documents into batches of pieces."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(tokenizer)
         end = np.array([END_ID], "<u4").tobytes()
@@ -109,7 +108,16 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> Data
                 rows += [(doc, a, b - a, ids[4 * a:4 * b], len(ids) // 4) for a, b in zip(limits, limits[1:])]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens"]).astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, start long, length long, ids binary, doc_tokens long")
+    return cut
+
+
+def cut_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
+    """``docs`` (doc_id and text) as pieces: doc_id, start, length, ids and doc_tokens.
+
+    A document's tokens end with the id 1; ``ids`` are little-endian 32-bit numbers. Every
+    piece has at most ``length`` tokens. Null and empty texts are one piece of one token.
+    """
+    return docs.select("doc_id", "text").mapInPandas(_cutter(tokenizer, length), PIECE)
 
 
 class Packer:
@@ -141,6 +149,14 @@ class Packer:
         return sequence, level
 
 
+def _fill(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """The pieces of one task with their places; no other task uses the same sequences."""
+    packer = Packer(length, TaskContext.get().partitionId() << 40)
+    for b in batches:
+        b["sequence_id"], b["offset"] = zip(*map(packer.place, b["length"]), strict=True) if len(b) else ([], [])
+        yield b
+
+
 def pack_pieces(pieces: DataFrame, length: int = LENGTH, per_task: int = PER_TASK) -> DataFrame:
     """``pieces`` (a column ``length``, any others) with sequence_id and offset.
 
@@ -149,16 +165,9 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH, per_task: int = PER_TAS
     """
     pieces = saved(pieces, "pieces")
     tasks = max(1, round(pieces.count() / per_task))
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packer = Packer(length, TaskContext.get().partitionId() << 40)
-        for b in batches:
-            b["sequence_id"], b["offset"] = zip(*map(packer.place, b["length"]), strict=True) if len(b) else ([], [])
-            yield b
-
     key = F.xxhash64(*pieces.columns)
     schema = StructType(pieces.schema.fields + [StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return pieces.repartition(tasks, key).sortWithinPartitions(key, *pieces.columns).mapInPandas(pack, schema)
+    return pieces.repartition(tasks, key).sortWithinPartitions(key, *pieces.columns).mapInPandas(lambda b: _fill(b, length), schema)
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -173,6 +182,14 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pieces of all documents with their ids, their sequence and their offset in it."""
-    return pack_pieces(cut_documents(docs, tokenizer_path(tokenizer_dir)))
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, length: int = LENGTH, task_chars: int = TASK_CHARS) -> DataFrame:
+    """Pieces of all documents with their ids, their sequence and their offset in it.
+
+    Token ids take more room than the text, so they are neither stored on the way nor shuffled: each task packs the
+    pieces that it cuts. Small partitions are read together, ``task_chars`` characters to a task. ``docs`` are read twice, once
+    for their length. If they keep their order, as stored tables do, a lost task gives the same result again.
+    """
+    cut = _cutter(tokenizer_path(tokenizer_dir), length)
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    return (docs.select("doc_id", "text").coalesce(max(1, chars // task_chars))
+            .mapInPandas(lambda b: _fill(cut(b), length), f"{PIECE}, sequence_id long, offset long"))
