@@ -23,8 +23,9 @@ COMMON = (
     "le la les un une de du et est que qui dans pour par sur au avec pas "
     "el los las del y en se por con una para su no lo es").split()
 CHAIN = 3
-#: Slots in which spots are counted.
-SLOTS = 1 << 16
+#: Bits of a set's sketch, in columns of 64.
+CELLS = 256
+SKETCH = [f"odd{i}" for i in range(CELLS // 64)]
 
 
 def spots(docs: DataFrame, text: str, name: str, common: list[str] = COMMON, chain: int = CHAIN) -> DataFrame:
@@ -61,60 +62,65 @@ def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
             .otherwise(common / (F.size(a) + F.size(b) - common)))
 
 
-def _rarest_first(sets: DataFrame, name: str) -> Column:
-    """The column's spots, rare ones first.
+def _search_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """(set_id, n, own, left, sketch, key) for the rarest spots of the sets (set_id, n, spots) under which partners are found.
 
-    Spots are counted over all sets in ``SLOTS`` slots, and a slot's rank is the logarithm of its count in one
-    byte. So the table of ranks has a fixed size. The order decides only how fast the search is.
+    Spots are ordered by the number of sets that hold them. ``left`` counts the set's spots from this one on, so if it is the
+    first that two sets share, they share ``left`` at most. Spots of a single set come first in the order and are never keys:
+    a set with too many of them has no partner, and no key. ``own`` is their number; the sketch tells for each cell whether an
+    odd number of the other spots falls into it.
     """
-    slot = lambda s: F.pmod(s, F.lit(SLOTS))
-    ranks = bytearray(SLOTS)
-    for place, n in sets.select(F.explode(name).alias("s")).groupBy(slot(F.col("s"))).count().collect():
-        ranks[place] = min(255, int(8 * math.log2(n)))
-    table_of_ranks = F.lit(bytes(ranks))
-    return F.transform(F.sort_array(F.transform(name, lambda s: F.struct(
-        F.substring(table_of_ranks, slot(s) + 1, F.lit(1)).alias("rank"), F.hash(s).alias("mix"), s.alias("spot")))), lambda x: x["spot"])
+    spot = sets.select("set_id", "n", F.explode("spots").alias("spot"))
+    repeated = small(spot.groupBy("spot").agg(F.count("*").alias("holders")).where("holders > 1"), "repeated-spots")
+    # The most frequent come first, so that a place tells how many follow in the order.
+    held = F.sort_array(F.collect_list(F.struct("holders", F.hash("spot").alias("mix"), "spot")), asc=False)
+    odd = [F.expr(f"bit_xor(if(pmod(hash(spot), {CELLS}) div 64 = {i}, shiftleft(1L, pmod(hash(spot), 64)), 0L))").alias(c)
+           for i, c in enumerate(SKETCH)]
+    # Similar sets lie in one part or in neighbouring ones. The widening keeps rounding errors from moving them further apart.
+    part = F.floor(F.log("n") / (math.log(100 / percent) + 1e-9))
+    return (spot.join(repeated, "spot").groupBy("set_id", "n").agg(held.alias("held"), *odd)
+            .select("set_id", "n", (F.col("n") - F.size("held")).alias("own"), *SKETCH, F.posexplode("held").alias("place", "held"))
+            .select("set_id", "n", "own", *SKETCH, (F.col("place") + 1).alias("left"), "held.spot").where(F.col("left") * 100 >= F.col("n") * percent)
+            .withColumn("part", F.explode(F.array(part, part + 1)))
+            .select("set_id", "n", "own", "left", *SKETCH, (F.shiftleft("part", 32) + F.col("spot")).alias("key")))
 
 
 def linked_sets(sets: DataFrame, percent: int = 80) -> DataFrame:
     """(node, component) of the sets (set_id, spots; all different) that reach a Jaccard similarity with another one.
 
     Sets are partitioned by size, so that partners lie in one partition or in neighbouring ones. Similar sets share one
-    of their rarest spots, which are the keys of the search. Sets with a common key are compared with the first of
-    them; after that, only those that aren't connected yet are compared with each other.
+    of their rarest spots, which are the keys of the search. Sets with a common key are compared with the most typical of
+    them; after that, only those that aren't connected yet are compared with each other, if what follows the key in
+    both, and the spots that their sketches tell apart, leave room for the similarity.
     """
-    size = F.size("spots")
-    sets = saved(sets.select("set_id", size.alias("n"), _rarest_first(sets, "spots").alias("spots")), "spot-sets")
-    # The widening keeps rounding errors from moving partners two partitions apart.
-    part = F.floor(F.log("n") / (math.log(100 / percent) + 1e-9))
-    rare = F.slice("spots", F.lit(1), F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1)
-    keys = (sets.select("set_id", "n", F.explode(F.array(part, part + 1)).alias("part"), rare.alias("rare"))
-            .select("set_id", "n", "part", F.posexplode("rare").alias("place", "spot"))
-            .select("set_id", "n", "place", (F.shiftleft("part", 32) + F.col("spot")).alias("key")))
-    heads = small(keys.groupBy("key").agg(F.min("set_id").alias("head"), F.count("*").alias("holders"))
-                  .where("holders > 1").select("key", "head"), "shared-spots")
-    shared = saved(keys.join(heads, "key"), "spot-holders")
+    sets = saved(sets.select("set_id", F.size("spots").alias("n"), "spots"), "spot-sets")
+    keys = saved(_search_keys(sets, percent), "spot-keys")
+    member = F.struct("set_id", "n", "own", "left", *SKETCH)
+    heads = small(keys.groupBy("key").agg(F.min_by(member, F.struct(F.col("n") - F.col("left"), "set_id")).alias("y"), F.count("*").alias("holders"))
+                  .where("holders > 1").select("key", "y"), "shared-spots")
+    shared = saved(keys.join(heads, "key").select("key", member.alias("x"), "y"), "spot-holders")
+    sizes = F.expr("x.n + y.n")
+    apart = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in SKETCH), F.expr("x.own + y.own"))
+    room = (F.least("x.left", "y.left") * (100 + percent) >= sizes * percent) & (apart * (100 + percent) <= sizes * (100 - percent))
+    pair = [F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")]
 
     def matching(pairs: DataFrame) -> DataFrame:
         left = sets.select(F.col("set_id").alias("a"), F.col("spots").alias("sa"))
         right = sets.select(F.col("set_id").alias("b"), F.col("spots").alias("sb"))
-        return (pairs.select("a", "b").distinct().join(left, "a").join(right, "b")
+        return (pairs.select(*pair).distinct().join(left, "a").join(right, "b")
                 .where(likeness(F.col("sa"), F.col("sb"), percent / 100) * 100 >= percent - 1e-9).select("a", "b"))
 
-    links = saved(matching(shared.where("set_id <> head").select(F.col("head").alias("a"), F.col("set_id").alias("b"))), "spot-links")
+    links = saved(matching(shared.where("x.set_id <> y.set_id").where(room)), "spot-links")
     joined = small(components(links), "spot-components")
-    placed = saved(shared.join(joined, shared["set_id"] == joined["node"], "left")
-                   .select("key", "set_id", "n", "place", F.coalesce("component", "set_id").alias("group")), "grouped-holders")
+    placed = saved(shared.join(joined, F.col("x.set_id") == joined["node"], "left")
+                   .select("key", "x", F.coalesce("component", "x.set_id").alias("group")), "grouped-holders")
     split = small(placed.groupBy("key").agg(F.min("group").alias("main"), F.max("group").alias("last"))
                   .where("main < last").select("key", "main"), "split-spots")
-    left = placed.join(split, "key").select("key", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "n", "place", "group")], "main")
-    right = left.select("key", *[F.col(f"{c}_a").alias(f"{c}_b") for c in ("set_id", "n", "place", "group")])
-    # What follows the common spot in both sets bounds what they share, if it is the first common one.
-    most = F.least(F.expr("n_a - place_a"), F.expr("n_b - place_b"))
-    rest = (left.where("group_a <> main").join(right, "key").where("group_a <> group_b and (group_b = main or set_id_a < set_id_b)")
-            .groupBy(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))
-            .agg(F.max(most).alias("most"), F.first(F.expr("n_a + n_b")).alias("total"))
-            .where(F.col("most") * (100 + percent) >= F.col("total") * percent))
+    others = placed.join(split, "key")
+    outside = others.where("group <> main").select(F.col("key").alias("outside_key"), "x", F.col("group").alias("outside_group"))
+    others = others.select("key", F.col("x").alias("y"), "group", "main")
+    rest = outside.join(others, (F.col("outside_key") == F.col("key")) & (F.col("outside_group") != F.col("group")) & room
+                        & ((F.col("group") == F.col("main")) | (F.col("x.set_id") < F.col("y.set_id"))))
     return components(saved(links.union(matching(rest)), "all-spot-links"))
 
 
