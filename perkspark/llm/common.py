@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +45,21 @@ def in_slices(batches: Iterator[pd.DataFrame], rows: int = 250) -> Iterator[pd.D
             yield batch.iloc[at:at + rows]
 
 
+def tidy(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run`` on a task's batches; afterwards, freed memory goes back to the system.
+
+    Spark keeps its Python workers for later tasks. What they don't return stays beside whatever runs next.
+    """
+    @wraps(run)
+    def tidied(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    return tidied
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-cases A-Z and leaves every other character as it is."""
     return F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, UPPER, UPPER.lower())).otherwise(F.lower(text))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from perkspark.llm.common import in_slices, saved, table
+from perkspark.llm.common import in_slices, saved, table, tidy
 
 LENGTH = 2048
 GRAIN = 256
@@ -97,6 +97,7 @@ def cuts(tokens: int, length: int = LENGTH, grain: int = GRAIN) -> list[int]:
 
 def _cutter(tokenizer: str, length: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Turns batches of documents into batches of pieces."""
+    @tidy
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(tokenizer)
         end = np.array([END_ID], "<u4").tobytes()

@@ -3,7 +3,8 @@
 The signatures follow PartEnum. Sets in one band of sizes that reach the wanted similarity differ in
 at most k shingles. The shingle domain is split by hash into more than k parts, so such sets agree
 wholly on several parts; each part's content is a signature, and only sets with a common
-one can match. A set also takes part in the next band if a larger partner could lie there.
+one can match. A set also takes part in the next band if a larger partner could lie there. As partners
+share many signatures, each set leaves out its most frequent ones, which come from passages that many texts hold.
 
 Groups of many near copies never become all pairs. Shingles that no other candidate has bound the similarity from
 above, and so does a sketch of the others, which rules most candidates out at once. In each bucket, the others are
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from perkspark.llm.common import NO_ID, saved, table
+from perkspark.llm.common import NO_ID, saved, table, tidy
 from perkspark.llm.components import components
 
 MEMORY = 150_000
@@ -124,6 +125,7 @@ def _slices(batches: Iterator[pd.DataFrame], rows: int = 1_000) -> Iterator[pd.D
 
 def _sign(words: int, percent: int):
     """Per document: its key, n_shingles, set_id and signatures (those only once for each set in a task's memory)."""
+    @tidy
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, seen, tops = _Words(), set(), bands(1 << 30)
         for batch in _slices(batches):
@@ -142,6 +144,7 @@ def _sign(words: int, percent: int):
 
 def _hash(words: int):
     """Per document: set_id, the shingles' hashes and their sketch."""
+    @tidy
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _Words()
         for batch in _slices(batches):
@@ -169,6 +172,15 @@ def _may_match(percent: int) -> Column:
     return (100 * most >= percent * union) & (100 * (sizes - apart) >= percent * (sizes + apart))
 
 
+def _rarest(marks: str, least: str) -> Column:
+    """The signatures of a set by which it meets every partner that shares ``least`` of them; ``marks`` has the rarest first.
+
+    Of the signatures that two partners share, the rarest has ``least - 1`` others behind it in both lists. So the last ones
+    can go, which are those of passages that many texts hold. Sets with fewer than ``least`` signatures keep none.
+    """
+    return F.slice(marks, F.lit(1), F.greatest(F.size(marks) - F.col(least) + 1, F.lit(0)))
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """doc_id (never null), text_hash and text."""
     return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
@@ -178,20 +190,17 @@ def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -
     """(node, component) of all sets that link with a different set."""
     by_mark = Window.partitionBy("mark")
     shared = saved(signed.select(F.explode("marks").alias("mark"), "set_id").repartition("mark")
-                   .withColumns({"low": F.min("set_id").over(by_mark), "high": F.max("set_id").over(by_mark)})
-                   .where("low < high").select("mark", "set_id").distinct(), "shared-signatures")
-    # A set without a partner may share a signature by chance, but rarely as many as partners do.
-    band = F.col("mark").bitwiseAND(BANDS - 1)
-    held = shared.groupBy("set_id", band.alias("band")).agg(
-        F.count("*").alias("n"), F.count_if(F.col("mark").bitwiseAND(WEAK) == 0).alias("n_strong"))
+                   .withColumns({"low": F.min("set_id").over(by_mark), "high": F.max("set_id").over(by_mark), "often": F.count("*").over(by_mark)})
+                   .where("low < high").select("mark", "set_id", "often").distinct(), "shared-signatures")
+    held = (shared.groupBy("set_id", F.col("mark").bitwiseAND(BANDS - 1).alias("band"))
+            .agg(F.sort_array(F.collect_list(F.struct("often", "mark")))["mark"].alias("all"))
+            .withColumn("firm", F.filter("all", lambda m: m.bitwiseAND(WEAK) == 0)))
     least = (signed.where("size(least) > 0")
              .select("set_id", F.element_at("marks", 1).bitwiseAND(BANDS - 1).alias("home"), F.arrays_zip("least", "strong").alias("both"))
              .distinct().select("set_id", "home", F.posexplode("both").alias("next", "both"))
              .select("set_id", (F.col("home") + F.col("next")).alias("band"), "both.*"))
-    close = saved(held.join(least, ["set_id", "band"]).where("n >= least or n_strong >= strong")
-                  .select("set_id", "band", "least", "strong"), "close-sets")
-    shared = saved(shared.withColumn("band", band).join(close, ["set_id", "band"])
-                   .select("mark", "set_id", "least", "strong"), "close-signatures")
+    close = saved(held.join(least, ["set_id", "band"])
+                  .select("set_id", F.explode(F.array_union(_rarest("all", "least"), _rarest("firm", "strong"))).alias("mark")), "close-signatures")
     members = saved(signed.where("n_shingles > 0").join(close.select("set_id").distinct(), "set_id", "left_semi")
                     .groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("key")).select("set_id", "key.*"), "candidates")
     n_sets = members.count()
@@ -213,8 +222,7 @@ def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -
     able = (sets.select("set_id", F.size("hashes").alias("size"), "odd").join(own, "set_id", "left")
             .select("set_id", "size", F.coalesce("own", F.lit(0)).alias("own"), *others_odd)
             .where(f"100 * (size - own) >= {percent} * size").distinct())
-    buckets = saved(shared.join(saved(able, "able"), "set_id").select(
-        "mark", F.struct("own", "set_id", "size", "least", "strong", *odd).alias("x")), "buckets")
+    buckets = saved(close.join(saved(able, "able"), "set_id").select("mark", F.struct("own", "set_id", "size", *odd).alias("x")), "buckets")
     stars = (buckets.withColumn("y", F.min("x").over(by_mark)).where("x.set_id <> y.set_id").where(_may_match(percent))
              .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))
     links = saved(_matching(stars, sets, percent), "star-links")
@@ -229,9 +237,7 @@ def _linked_sets(signed: DataFrame, docs: DataFrame, words: int, percent: int) -
     rest = (outside.join(others, (outside["mark"] == others["mark"]) & (F.col("part") != F.col("ypart"))
                          & (~F.col("yout") | (F.col("x.set_id") < F.col("y.set_id"))) & _may_match(percent))
             # Which of the two is outside differs from bucket to bucket.
-            .groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"),
-                     outside["mark"].bitwiseAND(BANDS - 1))
-            .agg(F.count("*").alias("n"), F.max(F.greatest("x.strong", "y.strong", F.least("x.least", "y.least"))).alias("least")).where("n >= least"))
+            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")))
     return components(links.union(_matching(rest, sets, percent)))
 
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perkspark.llm.common import in_slices, saved, table
+from perkspark.llm.common import in_slices, saved, table, tidy
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5, 6, 7)
@@ -84,6 +84,7 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, count: np.ndarray, prior: np.n
     return w, first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))])
 
 
+@tidy
 def _term_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in in_slices(batches):
         yield pd.DataFrame({"toxic": b["toxic"], "row": b["row"], "terms": [list(terms_of(words_of(t))) for t in b["text"]]})
@@ -135,6 +136,7 @@ def grade_texts(docs: DataFrame, model: SeverityModel, limit: float = 0.5) -> Da
     and empty ones score like any text without a known term.
     """
     @F.pandas_udf("severity double, chance double")
+    @tidy
     def judge(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             over = np.array([model.exceeds(t) for t in batch]).reshape(len(batch), -1)
