@@ -40,6 +40,9 @@ RUN = re.compile(r" (?:(?<=\s )(?:\s|\Z)|(?<=\A )\s)")
 BREAK = re.compile(r"(?<=[^\W\d_])(?=[^\w\s'])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 #: Letters that are never split, with or without a space before them: ASCII and Latin ones.
 LETTERS = re.compile("[ A-Za-zÀ-ÖØ-öø-ɏ][A-Za-zÀ-ÖØ-öø-ɏ]*")
+#: What is looked up at once: such letters, common punctuation and single line breaks by themselves, else all up to the next space.
+#: The tokenizer splits at each of these places too.
+WORDS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?![^\W\d_])| ?[.,;:!?]++(?=[ \nA-Za-z]|\Z)|\n(?=\S)| ?[^ ]+| ")
 
 
 class Vocabulary(dict):
@@ -81,11 +84,11 @@ def encoder(path: str) -> Callable[[str], bytes]:
     known = Vocabulary(tokenizer)
 
     def encode(text: str) -> bytes:
-        if "\0" in text or RUN.search(text) or any(s in text for s in special):
+        if RUN.search(text) or any(s in text for s in special):
             return known.whole(text)
         if len(known) > MEMORY:
             known.clear()
-        return b"".join(map(known.__getitem__, text.replace(" ", "\0 ").split("\0")))
+        return b"".join(map(known.__getitem__, WORDS.findall(text)))
 
     return encode
 
